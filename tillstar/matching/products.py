@@ -106,7 +106,7 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
 
     family = ["product_id", "brand"]
     agreed = F.when(F.min(PRODUCT.key) == F.max(PRODUCT.key), F.min(PRODUCT.key))
-    siblings = by_name.groupBy(*family).agg(agreed.alias("sibling_key"))
+    siblings = by_name.where("product_name != ''").groupBy(*family).agg(agreed.alias("sibling_key"))
     fallback = F.when(F.col("sibling_key").isNull(), "new").otherwise("same_source_id")
     matched = look_up(by_name, Lookup(siblings, family, "left"), spread_by="row_no").withColumns(
         {PRODUCT.key: F.coalesce(PRODUCT.key, "sibling_key"), "match_type": F.coalesce("match_type", fallback)}

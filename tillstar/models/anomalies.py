@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import with_attributes
-from tillstar.functions.money import line_amount, sale_count, total_sales
+from tillstar.functions.money import ratio, sale_count, total_sales
 from tillstar.operators.joins import union_all
 from tillstar.schema import PRODUCTS, Star
 
@@ -14,10 +14,14 @@ SERIES = ("scope", "retailer_id", "category")
 
 # A series departs from the market's pattern only as far as its own sales outweigh this many.
 PRIOR_SALES = 10
+# A longer pause is a closure, or ends in a misdated sale. Its days are not part of the series.
+LONGEST_PAUSE_DAYS = 365
+# Even where the ticket never varies, a change of a few percent is no event.
+LEAST_TICKET_SCATTER = 0.05
 
 
 def _daily_series(star: Star) -> DataFrame:
-    measures = sale_count(), total_sales(), F.sum(F.pow(line_amount(), 2)).alias("squares")
+    measures = sale_count(), total_sales()
     outlets = star.facts.dropna(subset="retailer_id").groupBy("retailer_id", "sale_date").agg(*measures)
     categories = with_attributes(star, PRODUCTS).groupBy("category", "sale_date").agg(*measures)
     both = [outlets.withColumn("scope", F.lit("outlet")), categories.withColumn("scope", F.lit("category"))]
@@ -31,17 +35,15 @@ def _with_idle_days(daily: DataFrame) -> DataFrame:
     For any other series a day without sales is never unusual.
     """
     series = Window.partitionBy(*SERIES)
-    span = F.datediff(F.max("sale_date").over(series), F.min("sale_date").over(series)) + 1
+    until_next = F.datediff(F.lead("sale_date").over(series.orderBy("sale_date")), "sale_date")
     sales, revenue = F.sum("sale_count").over(series), F.sum("total_sales").over(series).cast("double")
-    described = daily.withColumns(
-        {
-            "level": sales / span,
-            "ticket": revenue / sales,
-            "lumpiness": F.try_divide(F.sum("squares").over(series), revenue),
-            "next_sale": F.lead("sale_date").over(series.orderBy("sale_date")),
-        }
-    ).withColumn("busy", F.col("level") >= 0.5)
-    last_covered = F.coalesce(F.when(F.col("busy"), F.date_sub("next_sale", 1)), "sale_date")
+    traits = {"level": sales / F.sum("covers").over(series), "ticket": revenue / sales}
+    described = (
+        daily.withColumn("covers", F.when(until_next <= LONGEST_PAUSE_DAYS, until_next).otherwise(1))
+        .withColumns(traits)
+        .withColumn("busy", F.col("level") >= 0.5)
+    )
+    last_covered = F.date_add("sale_date", F.when(F.col("busy"), F.col("covers") - 1).otherwise(0))
     days = described.select("*", F.posexplode(F.sequence("sale_date", last_covered)).alias("idle", "day"))
     zeroed = {name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0) for name in ("sale_count", "total_sales")}
     return days.withColumns({**zeroed, "sale_date": F.col("day")})
@@ -56,52 +58,62 @@ def _market_pattern(facts: DataFrame) -> DataFrame:
     return typical.select("month", "weekday", (F.col("typical") / average).alias("pattern"))
 
 
-def _surprise(observed: Column, expected: Column) -> Column:
-    """The signed Poisson deviance, which reads like standard deviations even for small counts."""
-    observed = F.greatest(observed, F.lit(0.0))
-    deviance = 2 * (F.coalesce(observed * F.log(observed / expected), F.lit(0.0)) - observed + expected)
-    return F.when(expected > 0, F.signum(observed - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0))))
-
-
-def unusual_days(star: Star, threshold: float = 4.0) -> DataFrame:
-    """The days of each outlet and category whose ``score`` is at least ``threshold`` in either direction.
-
-    The expected number of sales starts from the series' level and the market's pattern; a busy series
-    then corrects it by its own season, weekdays and years. Both the number of sales and the revenue are
-    scored, against the series' usual scatter, and ``measure`` names the more surprising one.
-    """
-    days = _with_idle_days(_daily_series(star)).withColumns(
-        {"month": F.month("sale_date"), "weekday": F.weekday("sale_date")}
+def _with_expected_count(days: DataFrame, market_pattern: DataFrame) -> DataFrame:
+    """Start from the series' level and the market's pattern; correct a busy series by its own season, week and year."""
+    days = (
+        days.withColumns({"month": F.month("sale_date"), "weekday": F.weekday("sale_date")})
+        .join(F.broadcast(market_pattern), ["month", "weekday"], "left")
+        .withColumn("expected_count", F.expr("level * coalesce(pattern, 1)"))
     )
-    days = days.join(F.broadcast(_market_pattern(star.facts)), ["month", "weekday"], "left")
-    days = days.withColumn("expected_count", F.expr("level * coalesce(pattern, 1)"))
     for cell in (F.weekofyear("sale_date"), F.col("weekday"), F.year("sale_date")):
         peers = Window.partitionBy(*SERIES, cell)
         sold, expected = (F.sum(name).over(peers) + PRIOR_SALES for name in ("sale_count", "expected_count"))
         correction = F.when(F.col("busy"), sold / expected).otherwise(1)
         days = days.withColumn("expected_count", F.col("expected_count") * correction)
+    return days
+
+
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Score the number of sales and the average ticket in standard deviations of the series.
 
-    # Revenue varies like a count of lumps, each the size of the revenue-weighted average sale.
-    in_lumps = (F.try_divide(name, "lumpiness") for name in ("total_sales", "expected_sales"))
-    surprises = {
-        "count_score": _surprise(F.col("sale_count"), F.col("expected_count")),
-        "revenue_score": _surprise(*in_lumps),
-    }
-    # The median absolute score times 1.4826 estimates the standard deviation, unmoved by the outliers.
+    Counts are scored by their signed Poisson deviance, which holds for small counts too. Its median size
+    times 1.4826 shows, unmoved by the outliers, how much more than chance a busy series scatters.
+    """
     series = Window.partitionBy(*SERIES)
-    scatter = {name: 1.4826 * F.median(F.when(F.col("busy"), F.abs(name))).over(series) for name in surprises}
-    scored = (
-        days.withColumn("expected_sales", F.expr("expected_count * ticket"))
-        .withColumns(surprises)
-        .withColumns({name: F.col(name) / F.greatest(usual, F.lit(1)) for name, usual in scatter.items()})
+    sold, expected = F.col("sale_count"), F.col("expected_count")
+    deviance = 2 * (F.coalesce(sold * F.log(sold / expected), F.lit(0.0)) - sold + expected)
+    scatter = 1.4826 * F.median(F.when(F.col("busy"), F.abs("surprise"))).over(series)
+    # An average over fewer sales than usual scatters more.
+    thinness = F.sqrt(F.greatest(F.try_divide("level", sold), F.lit(1.0)))
+    ticket_scatter = thinness * F.greatest(F.stddev("log_ticket").over(series), F.lit(LEAST_TICKET_SCATTER))
+    return days.withColumns(
+        {
+            "surprise": F.signum(sold - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0))),
+            "log_ticket": F.log(ratio("total_sales", "sale_count")),
+        }
+    ).withColumns(
+        {
+            "count_score": F.col("surprise") / F.greatest(scatter, F.lit(1.0)),
+            "ticket_score": (F.col("log_ticket") - F.avg("log_ticket").over(series)) / ticket_scatter,
+        }
     )
-    by_revenue = F.abs("revenue_score") > F.abs("count_score")
+
+
+def unusual_days(star: Star, threshold: float = 4.0) -> DataFrame:
+    """The days of each outlet and category whose ``score`` is at least ``threshold`` in either direction.
+
+    Revenue is the number of sales times the average ticket. Both are scored, and ``measure`` names the
+    more surprising: lost or doubled deliveries show in ``sale_count``, misread prices in ``ticket``.
+    """
+    days = _with_scores(_with_expected_count(_with_idle_days(_daily_series(star)), _market_pattern(star.facts)))
+    by_ticket = F.abs("ticket_score") > F.abs("count_score")
     return (
-        scored.select(
+        days.select(
             *SERIES,
-            *("sale_date", "sale_count", "expected_count", "total_sales", "expected_sales"),
-            F.when(by_revenue, "total_sales").otherwise("sale_count").alias("measure"),
-            F.when(by_revenue, F.col("revenue_score")).otherwise(F.col("count_score")).alias("score"),
+            *("sale_date", "sale_count", "expected_count", "total_sales"),
+            F.expr("expected_count * ticket AS expected_sales"),
+            F.when(by_ticket, "ticket").otherwise("sale_count").alias("measure"),
+            F.when(by_ticket, F.col("ticket_score")).otherwise(F.col("count_score")).alias("score"),
         )
         .where(F.abs("score") >= threshold)
         .withColumn("direction", F.when(F.col("score") > 0, "high").otherwise("low"))

@@ -16,42 +16,50 @@ from tillstar.scratch import materialize
 
 # A pause in which an outlet would on average make fewer sales than this is ordinary.
 FEWEST_MISSED_SALES = 5
+# A price this many times its product's usual one is not extrapolated.
+MISREAD_FACTOR = 10
 
 
 def _outlet_days(star: Star) -> DataFrame:
-    categories = Lookup(star.products.select("product_id", "category"), ["product_id"], "left")
-    sales = look_up(star.facts.dropna(subset="sale_date"), categories, spread_by="sale_id")
-    return sales.groupBy("retailer_id", "category", "sale_date").agg(sale_count(), total_sales())
-
-
-def _market_clock(days: DataFrame) -> DataFrame:
-    """Per category and calendar ``day``, the market's sales ``before`` that day and ``through`` it."""
-    first, last = (days.agg(extreme("sale_date")).scalar() for extreme in (F.min, F.max))
-    sold = days.groupBy("category", F.col("sale_date").alias("day")).agg(*sums("sale_count"))
-    calendar = sold.select("category").distinct().withColumn("days", F.sequence(first, last))
-    idle = calendar.select("category", F.explode("days").alias("day"), F.lit(0).alias("sale_count"))
-    through = F.sum("sale_count").over(Window.partitionBy("category").orderBy("day"))
-    return (
-        sold.unionByName(idle)
-        .groupBy("category", "day")
-        .agg(*sums("sale_count"))
-        .select("category", "day", (through - F.col("sale_count")).alias("before"), through.alias("through"))
+    """Sales per outlet, category and day. ``plausible_sales`` mends the prices that look misread."""
+    usual_prices = star.facts.groupBy("product_id").agg(F.exp(F.avg(F.log("price"))).alias("usual_price"))
+    products = materialize(usual_prices.join(star.products.select("product_id", "category"), "product_id", "left"))
+    dated = star.facts.dropna(subset="sale_date")
+    sales = look_up(dated, Lookup(products, ["product_id"], "left"), spread_by="sale_id")
+    plausible = F.expr(f"sum(quantity * if(price > {MISREAD_FACTOR} * usual_price, usual_price, price))")
+    return sales.groupBy("retailer_id", "category", "sale_date").agg(
+        sale_count(), total_sales(), plausible.alias("plausible_sales")
     )
 
 
-def _with_market_sales(periods: DataFrame, clock: DataFrame, name: str) -> DataFrame:
-    """Add the market's number of sales in the row's category from its ``first_day`` to its ``last_day``."""
-    ends = (
-        Lookup(clock.select("category", F.col("day").alias(day), reading), ["category", day], nulls_match=True)
-        for day, reading in (("first_day", "before"), ("last_day", "through"))
+def _with_market_sales(pieces: DataFrame, market: DataFrame) -> DataFrame:
+    """Add how many sales the market made in the row's category ``in_span`` and ``in_pause``.
+
+    Each is the difference of two readings of a running total, however long the period.
+    """
+    bounds = {"span_start": "before", "span_end": "through", "first_day": "before", "last_day": "through"}
+    asked = pieces.select("category", F.explode(F.array(*bounds)).alias("sale_date"), F.lit(0).alias("sale_count"))
+    readings = materialize(
+        market.select(*asked.columns)
+        .unionByName(asked)
+        .groupBy("category", "sale_date")
+        .agg(*sums("sale_count"))
+        .withColumn("through", F.sum("sale_count").over(Window.partitionBy("category").orderBy("sale_date")))
+        .withColumn("before", F.expr("through - sale_count"))
+    )
+    tables = (readings.selectExpr("category", f"sale_date {day}", f"{side} at_{day}") for day, side in bounds.items())
+    lookups = (Lookup(table, table.columns[:2], nulls_match=True) for table in tables)
+    return look_up(pieces, *lookups, spread_by="retailer_id").selectExpr(
+        *pieces.columns, "at_span_end - at_span_start AS in_span", "at_last_day - at_first_day AS in_pause"
     )
-    timed = look_up(periods, *ends, spread_by="retailer_id")
-    return timed.select(*periods.columns, F.expr("through - before").alias(name))
 
 
-def _pauses_by_month(days: DataFrame, spans: DataFrame, min_days: int) -> DataFrame:
-    """Each outlet's longer pauses, cut at the ends of months."""
-    missed = F.col("sale_count") * F.col("gap_days") / (F.datediff("last_day", "first_day") + 1 - F.col("gap_days"))
+def _pause_pieces(days: DataFrame, min_days: int) -> DataFrame:
+    """Each outlet's longer pauses, cut by month and category, beside all that it reported in that category."""
+    spans = days.groupBy("retailer_id").agg(
+        F.min("sale_date").alias("span_start"), F.max("sale_date").alias("span_end"), F.sum("sale_count").alias("sales")
+    )
+    missed = F.expr("sales * gap_days / (datediff(span_end, span_start) + 1 - gap_days)")
     months = F.sequence(F.trunc("gap_start", "month"), "gap_end", F.expr("INTERVAL 1 MONTH"))
     return (
         reporting_gaps(days, min_days)
@@ -59,40 +67,41 @@ def _pauses_by_month(days: DataFrame, spans: DataFrame, min_days: int) -> DataFr
         .where(missed >= FEWEST_MISSED_SALES)
         .withColumn("month_start", F.explode(months))
         .select(
-            "retailer_id",
-            "gap_start",
+            *("retailer_id", "span_start", "span_end", "gap_start"),
             F.greatest("gap_start", "month_start").alias("first_day"),
             F.least("gap_end", F.last_day("month_start")).alias("last_day"),
         )
+        .join(days.groupBy("retailer_id", "category").agg(*sums("sale_count", "plausible_sales")), "retailer_id")
     )
 
 
-def _missing_revenue(days: DataFrame, min_days: int, false_alarm_rate: float) -> DataFrame:
-    """``unreported_sales`` per silent outlet, category and month."""
-    clock = materialize(_market_clock(days))
-    spans = days.dropna(subset="retailer_id").groupBy("retailer_id").agg(
-        F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"), *sums("sale_count")
-    )
-    ranges = days.groupBy("retailer_id", "category").agg(*sums("sale_count", "total_sales"))
-    ranges = _with_market_sales(ranges.join(spans.drop("sale_count"), "retailer_id"), clock, "in_span")
-    ranges = ranges.withColumn("rivals", F.expr("in_span - sale_count")).drop("first_day", "last_day")
-    pieces = _pauses_by_month(days, spans, min_days).join(ranges, "retailer_id")
-    pieces = materialize(_with_market_sales(pieces, clock, "in_pause"))
-
-    # The log of the chance that every one of the outlet's sales misses the pause by luck. An outlet has
-    # about as many pauses as sales, so it has that many tries.
+def _silences(pieces: DataFrame, days: DataFrame, false_alarm_rate: float) -> DataFrame:
+    """The pieces of those pauses that luck doesn't explain."""
     pause = ["retailer_id", "gap_start"]
-    silences = (
-        pieces.groupBy(*pause, "category", "sale_count", "rivals")
+    # The log of the chance that every one of the outlet's sales misses the pause. An outlet has about as
+    # many pauses as sales, so luck has that many tries.
+    luck = F.expr("sum(sale_count * ln(1 - in_pause / (in_span - sale_count + 1))) + ln(sum(sale_count))")
+    unlikely = (
+        _with_market_sales(pieces, days)
+        .groupBy(*pause, "category", "sale_count", "in_span")
         .agg(*sums("in_pause"))
         .groupBy(*pause)
-        .agg(F.expr("sum(sale_count * ln(1 - in_pause / (rivals + 1))) + ln(sum(sale_count)) AS luck"))
+        .agg(luck.alias("luck"))
         .where(F.col("luck") <= math.log(false_alarm_rate))
     )
-    while_reporting = F.col("rivals") - F.sum("in_pause").over(Window.partitionBy("retailer_id", "category"))
-    estimate = F.col("total_sales").cast("double") * F.col("in_pause") / F.greatest(while_reporting, F.lit(1))
-    silent = pieces.join(silences, pause, "left_semi")
-    return silent.select("retailer_id", "category", *year_and_month("first_day"), estimate.alias("unreported_sales"))
+    return pieces.join(unlikely, pause, "left_semi")
+
+
+def _missing_revenue(days: DataFrame, min_days: int, false_alarm_rate: float) -> DataFrame:
+    """``unreported_sales`` per silent outlet, category and month."""
+    silent = materialize(_silences(materialize(_pause_pieces(days, min_days)), days, false_alarm_rate))
+    # Only outlets that never fell silent set the pace, or one silence would shrink the estimate of another.
+    paced = _with_market_sales(silent, days.join(silent.select("retailer_id").distinct(), "retailer_id", "left_anti"))
+    while_reporting = F.col("in_span") - F.sum("in_pause").over(Window.partitionBy("retailer_id", "category"))
+    estimate = F.col("plausible_sales") * F.col("in_pause") / F.greatest(while_reporting, F.lit(1))
+    return paced.where("in_pause > 0").select(
+        "retailer_id", "category", *year_and_month("first_day"), estimate.alias("unreported_sales")
+    )
 
 
 def completed_market(star: Star, min_days: int = 7, false_alarm_rate: float = 0.01) -> DataFrame:

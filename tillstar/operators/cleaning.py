@@ -26,9 +26,12 @@ OPTIONAL_FIELDS = ("brand", "category", "channel", "location")
 class FeedRules:
     """What may differ between senders: the fields that must be digits, and whether a minus counts."""
 
-    id_fields: tuple[str, ...] = ID_FIELDS
+    id_fields: Sequence[str] = ID_FIELDS
     keep_sign: bool = False
 
+    def __hash__(self) -> int:
+        return hash((*self.id_fields, self.keep_sign))
+
 
 STANDARD_RULES = FeedRules()
 
