@@ -1,7 +1,6 @@
 """Column expressions on edge values."""
 
 import datetime
-import itertools
 from decimal import Decimal
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import date_row, day, in_order
 from tillstar.functions.calendar import calendar_attributes, iso_year, week_start
 from tillstar.functions.parsing import blank_to_null, is_digits, parse_date, parse_date_as, parse_price, parse_quantity
-from tillstar.functions.text import one_edit_patterns, plain_words, squeeze
+from tillstar.functions.text import plain_words, squeeze
 
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
@@ -72,20 +71,6 @@ def test_name_forms(check):
     check(plain_words, {"Crème  SYRUP #2": ["creme", "syrup", "2"], "Crème": ["creme"], None: [], "—": []})
 
 
-def edits(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
-
-
-def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
-    words = ["".join(letters) for size in range(4) for letters in itertools.product("ab😀", repeat=size)]
-    texts = spark.createDataFrame([(word,) for word in words], "text string")
-    patterns = {text: set(found) for text, found in texts.select("text", one_edit_patterns(F.col("text"))).collect()}
-    for a, b in itertools.combinations(words, 2):
-        assert bool(patterns[a] & patterns[b]) == (edits(a, b) == 1), (a, b)
-
-
 def test_calendar_agrees_with_python_in_any_time_zone(spark, configure):
     # Samoa skipped 30 December 2011.
     configure({"spark.sql.session.timeZone": "Pacific/Apia"})

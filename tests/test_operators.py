@@ -16,7 +16,7 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.joins import Lookup, join_null_safe, look_up
 from tillstar.operators.ordering import number_rows, rank_within, running_totals
 from tillstar.operators.picking import highest, latest, most_frequent
-from tillstar.operators.similarity import similar_sets
+from tillstar.operators.similarity import similar_sets, with_edit_patterns
 
 ROWS = 12_000
 TASKS = 16
@@ -100,6 +100,20 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, edges_per_task
     assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, partition_by_flooding(edges)))
 
 
+def edits(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a + b)
+    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
+
+
+def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
+    words = ["".join(letters) for size in range(4) for letters in itertools.product("ab😀", repeat=size)]
+    found = rows_of(with_edit_patterns(spark.createDataFrame([(word,) for word in words], "text string"), "text"))
+    patterns = {word: {row[1:] for row in found if row[0] == word} for word in words}
+    for a, b in itertools.combinations(words, 2):
+        assert bool(patterns[a] & patterns[b]) == (edits(a, b) == 1), (a, b)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_similar_sets_are_exactly_those_of_comparing_all_pairs(spark, as_if_large, threshold):
     rng = random.Random(4)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import WEEKDAYS, iso_year, week_start, year_and_month
@@ -75,10 +75,14 @@ def moving_sales(facts: DataFrame) -> DataFrame:
     """Each outlet's revenue per trading day, with trailing 7-day and 28-day totals and a running total."""
     outlet_day = ["retailer_id", "sale_date"]
     by_day = Window.partitionBy("retailer_id").orderBy(F.unix_date("sale_date"))
-    first_days = {"sales_7d": -6, "sales_28d": -27, "running_sales": Window.unboundedPreceding}
     daily = facts.dropna(subset=outlet_day).groupBy(*outlet_day).agg(total_sales().alias("day_sales"))
+
+    # Spark adds a sliding frame up anew for every row, but a growing one only once.
+    def until(days_ago: int) -> Column:
+        return F.coalesce(F.sum("day_sales").over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago)), F.lit(0))
+
     return daily.withColumns(
-        {name: F.sum("day_sales").over(by_day.rangeBetween(first, 0)) for name, first in first_days.items()}
+        {"sales_7d": until(0) - until(7), "sales_28d": until(0) - until(28), "running_sales": until(0)}
     )
 
 

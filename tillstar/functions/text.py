@@ -21,20 +21,3 @@ def plain_words(name: Column | str) -> Column:
     """The name's words, without case, accents or punctuation. A null name has none."""
     folded = F.translate(F.lower(F.coalesce(name, F.lit(""))), _ACCENTED, _UNACCENTED)
     return F.regexp_extract_all(F.regexp_replace(folded, r"\p{M}+", ""), F.lit(r"([\p{L}\p{N}]+)"))
-
-
-def one_edit_patterns(text: Column) -> Column:
-    """Every way to put one wildcard into the text, in place of a character or between two.
-
-    Two texts share a pattern exactly if one insertion, deletion or replacement, or none, separates them.
-    So near-equal texts are found by grouping, and no pair of texts is ever compared.
-    """
-    length = F.length(text)
-
-    def patterns(width: int) -> Column:
-        return F.transform(
-            F.array_repeat(F.lit(0), length + 1 - width),
-            lambda _, at: F.struct(F.left(text, at).alias("before"), F.right(text, length - at - width).alias("after")),
-        )
-
-    return F.concat(patterns(1), patterns(0))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sums, total_sales
-from tillstar.functions.text import one_edit_patterns, plain_words
+from tillstar.functions.text import plain_words
 from tillstar.operators.components import group_by_shared_keys
-from tillstar.operators.joins import Lookup, look_up
+from tillstar.operators.joins import Lookup, look_up, union_all
+from tillstar.operators.similarity import spread_out, with_edit_patterns
 from tillstar.operators.star import PRODUCT
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, materialize_all
 
 # A typo is assumed only in names of at least this many letters and digits: "pan" is not "pen".
 SHORTEST_NAME_WITH_TYPO = 8
@@ -30,33 +31,53 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     return products.select("product_id", "group_id", "group_size", "group_sales")
 
 
-def _with_plain_forms(products: DataFrame) -> DataFrame:
-    return products.withColumns(
-        {"words": plain_words("product_name"), "maker": F.array_join(plain_words("brand"), "")}
-    ).withColumn("plain", F.array_join("words", ""))
+def _with_plain_forms(products: DataFrame, key: str) -> DataFrame:
+    forms = {"words": plain_words("product_name"), "maker": F.array_join(plain_words("brand"), "")}
+    return spread_out(products, key).withColumns(forms).withColumn("plain", F.array_join("words", ""))
 
 
-def _typo_keys() -> Column:
-    """Keys shared by names one typo apart. Their digits must agree, since those tell models apart."""
-    digits = F.regexp_replace("plain", "[^0-9]+", "")
-    keys = F.transform(one_edit_patterns(F.col("plain")), lambda pattern: F.xxhash64(pattern, digits))
-    return F.when(F.length("plain") >= SHORTEST_NAME_WITH_TYPO, keys).otherwise(F.array())
+def _name_keys(products: DataFrame, *columns: str) -> DataFrame:
+    """The ``key`` values under which spellings of a product meet, with their ``match_type`` and ``doubt``."""
 
+    def keyed(rows: DataFrame, match_type: str, doubt: Column, *parts: Column | str) -> DataFrame:
+        labels = F.xxhash64(*parts).alias("key"), F.lit(match_type).alias("match_type"), doubt.alias("doubt")
+        return rows.select(*columns, *labels)
 
-def _exact_key() -> Column:
-    return F.xxhash64(F.to_json(F.struct(*PRODUCT.attributes)))
+    # Digits tell models apart, so a typo must leave them alone.
+    long_names = products.where(F.length("plain") >= SHORTEST_NAME_WITH_TYPO)
+    patterns = with_edit_patterns(long_names.withColumn("digits", F.regexp_replace("plain", "[^0-9]+", "")), "plain")
+    return union_all(
+        [
+            keyed(products, "exact", F.lit(0), F.to_json(F.struct(*PRODUCT.attributes))),
+            keyed(products.where("plain != ''"), "spelling", F.lit(1), "plain"),
+            keyed(patterns, "typo", F.size("words") + 1, "digits", "before", "after"),
+        ]
+    )
+
+
+def _probes(offered: DataFrame) -> DataFrame:
+    """The name keys and brands to try for each feed product, including its name without its last words."""
+    shortened = offered.where("size(words) > 2").withColumn("kept", F.expr("explode(sequence(2, size(words) - 1))"))
+    stems = shortened.selectExpr(
+        "row_no",
+        "maker",
+        "xxhash64(array_join(slice(words, 1, kept), '')) AS key",
+        "'extended_name' AS match_type",
+        "size(words) - kept + 1 AS doubt",
+    )
+    makers = F.posexplode(F.array("maker", F.when(F.col("maker") == "", "*").otherwise("")))
+    keys = _name_keys(offered, "row_no", "maker").unionByName(stems)
+    return keys.select("row_no", "key", "match_type", "doubt", makers.alias("brand_doubt", "maker"))
 
 
-def _catalogue_index(products: DataFrame) -> DataFrame:
-    """The warehouse product that each name key and brand leads to, if it leads to only one.
+def _catalogue_index(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
+    """The warehouse product that each probed key and brand leads to, unless they lead to different ones.
 
     Every product is also filed under the brand ``*``, for feed rows that name none.
     """
-    keys = F.concat(F.array(_exact_key(), F.xxhash64("plain")), _typo_keys())
     return (
-        _with_plain_forms(PRODUCT.from_stored(products))
-        .withColumn("spelling", F.xxhash64("plain", "maker"))
-        .select(PRODUCT.key, "spelling", "maker", F.explode(keys).alias("key"))
+        _name_keys(catalogue.withColumn("spelling", F.xxhash64("plain", "maker")), PRODUCT.key, "spelling", "maker")
+        .join(probes.select("key").distinct(), "key", "left_semi")
         .withColumn("maker", F.explode(F.array("maker", F.lit("*"))))
         .groupBy("key", "maker")
         .agg(F.min(PRODUCT.key).alias(PRODUCT.key), (F.min("spelling") == F.max("spelling")).alias("unique"))
@@ -65,31 +86,6 @@ def _catalogue_index(products: DataFrame) -> DataFrame:
     )
 
 
-def _probes(offered: DataFrame) -> DataFrame:
-    """The keys to try for each feed product, with the kind of match each would be. Low ``doubt`` is best."""
-
-    def probe(key: Column, match_type: str, doubt: Column | int) -> Column:
-        return F.struct(key.alias("key"), F.lit(match_type).alias("match_type"), F.lit(doubt).alias("doubt"))
-
-    def without_added_words(_: Column, index: Column) -> Column:
-        stem = F.array_join(F.slice("words", 1, F.size("words") - index - 1), "")
-        return probe(F.xxhash64(stem), "extended_name", index + 2)
-
-    inexact = F.concat(
-        F.array(probe(F.xxhash64("plain"), "spelling", 1)),
-        F.transform(F.array_repeat(F.lit(0), F.size("words") - 2), without_added_words),
-        F.transform(_typo_keys(), lambda key: probe(key, "typo", F.size("words") + 1)),
-    )
-    exact = F.array(probe(_exact_key(), "exact", 0))
-    probes = F.when(F.col("plain") == "", exact).otherwise(F.concat(exact, inexact))
-    makers = F.array("maker", F.when(F.col("maker") == "", "*").otherwise(""))
-    return (
-        _with_plain_forms(offered)
-        .select("row_no", "maker", F.inline(probes))
-        .select("row_no", "key", "match_type", "doubt", F.posexplode(makers).alias("brand_doubt", "maker"))
-    )
-
-
 def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     """Find the warehouse ``product_key`` of each distinct feed product, and say how in ``match_type``.
 
@@ -98,15 +94,19 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     of its source id and brand agree); else ``new``. Brands must agree unless one side has none. Each key
     leads to at most one warehouse product, so the work grows with the number of names, not of pairs.
     """
-    offered = materialize(sound_rows.groupBy(*PRODUCT.identity).agg(F.min("row_no").alias("row_no")))
-    index = materialize(_catalogue_index(products))
-    hits = look_up(_probes(offered), Lookup(index, ["key", "maker"]), spread_by="row_no")
+    members = sound_rows.groupBy(*PRODUCT.identity).agg(F.min("row_no").alias("row_no"))
+    offered, catalogue = materialize_all(
+        _with_plain_forms(members, "row_no"), _with_plain_forms(PRODUCT.from_stored(products), PRODUCT.key)
+    )
+    probes = _probes(offered)
+    index = materialize(_catalogue_index(catalogue, probes))
+    hits = look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no")
     best = hits.groupBy("row_no").agg(F.min(F.struct("doubt", "brand_doubt", PRODUCT.key, "match_type")).alias("hit"))
     by_name = materialize(offered.join(best.select("row_no", "hit.*"), "row_no", "left"))
 
     family = ["product_id", "brand"]
     agreed = F.when(F.min(PRODUCT.key) == F.max(PRODUCT.key), F.min(PRODUCT.key))
-    siblings = by_name.where("product_name != ''").groupBy(*family).agg(agreed.alias("sibling_key"))
+    siblings = by_name.where("plain != ''").groupBy(*family).agg(agreed.alias("sibling_key"))
     fallback = F.when(F.col("sibling_key").isNull(), "new").otherwise("same_source_id")
     matched = look_up(by_name, Lookup(siblings, family, "left"), spread_by="row_no").withColumns(
         {PRODUCT.key: F.coalesce(PRODUCT.key, "sibling_key"), "match_type": F.coalesce("match_type", fallback)}

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import one_edit_patterns, squeeze
+from tillstar.functions.text import squeeze
 from tillstar.operators.components import group_by_shared_keys
 from tillstar.operators.joins import Lookup, look_up
-from tillstar.operators.similarity import similar_sets
+from tillstar.operators.similarity import similar_sets, spread_out, with_edit_patterns
 from tillstar.scratch import materialize
 
 
@@ -23,9 +23,8 @@ def name_groups(retailers: DataFrame) -> DataFrame:
         .withColumn("plain", squeeze("name"))
         .where("plain != ''")
     )
-    spellings = names.select("plain").distinct()
-    patterns = spellings.select("plain", F.inline(one_edit_patterns(F.col("plain"))))
-    grouped = group_by_shared_keys(names, "plain", patterns)
+    spellings = spread_out(names.select("plain"), "plain").distinct()
+    grouped = group_by_shared_keys(names, "plain", with_edit_patterns(spellings, "plain"))
     groups = grouped.groupBy("component").agg(
         F.min("first_outlet").alias("group_id"),
         F.sum("outlets").alias("group_size"),

@@ -10,7 +10,7 @@ from tillstar.functions.money import ratio, sale_count, total_sales
 from tillstar.operators.joins import union_all
 from tillstar.schema import PRODUCTS, Star
 
-SERIES = ("scope", "retailer_id", "category")
+SERIES = ("retailer_id", "category")
 
 # A series departs from the market's pattern only as far as its own sales outweigh this many.
 PRIOR_SALES = 10
@@ -24,8 +24,7 @@ def _daily_series(star: Star) -> DataFrame:
     measures = sale_count(), total_sales()
     outlets = star.facts.dropna(subset="retailer_id").groupBy("retailer_id", "sale_date").agg(*measures)
     categories = with_attributes(star, PRODUCTS).groupBy("category", "sale_date").agg(*measures)
-    both = [outlets.withColumn("scope", F.lit("outlet")), categories.withColumn("scope", F.lit("category"))]
-    return union_all(both).dropna(subset="sale_date")
+    return union_all([outlets, categories]).dropna(subset="sale_date")
 
 
 def _with_idle_days(daily: DataFrame) -> DataFrame:
@@ -109,6 +108,7 @@ def unusual_days(star: Star, threshold: float = 4.0) -> DataFrame:
     by_ticket = F.abs("ticket_score") > F.abs("count_score")
     return (
         days.select(
+            F.when(F.col("retailer_id").isNull(), "category").otherwise("outlet").alias("scope"),
             *SERIES,
             *("sale_date", "sale_count", "expected_count", "total_sales"),
             F.expr("expected_count * ticket AS expected_sales"),

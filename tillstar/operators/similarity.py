@@ -1,4 +1,4 @@
-"""Find all pairs of similar sets, exactly, without comparing every set with every other."""
+"""Find similar texts and similar sets, exactly, without comparing each with every other."""
 
 from __future__ import annotations
 
@@ -12,6 +12,22 @@ from tillstar.operators.ordering import running_totals
 from tillstar.scratch import materialize
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to multiply, which Spark would size by their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
+    """One row per way to put a wildcard into the text, in place of a character or between two.
+
+    ``before`` and ``after`` hold the text around it. Two texts share such a pattern exactly if at most
+    one insertion, deletion or replacement separates them, so near-equal texts are found by grouping.
+    """
+    return rows.withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).selectExpr(
+        *rows.columns, f"left({text}, _step >> 1) AS before", f"substring({text}, (_step + 3) >> 1) AS after"
+    )
+
+
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """The owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least the threshold.
 

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.concurrency import concurrently
 from tillstar.sources.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -70,3 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, [functools.partial(materialize, rows) for rows in frames])
