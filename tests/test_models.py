@@ -8,16 +8,18 @@ import pandas as pd
 import pytest
 
 from tests.support import data_dir, day, in_order, make_feed, make_star, query, rows_of, values_of
-from tillstar.matching.products import match_products
+from tillstar.matching.products import match_products, with_catalogue_spelling
 from tillstar.models.anomalies import unusual_days
 from tillstar.models.categories import predict_categories
-from tillstar.models.demand import backtest_demand
+from tillstar.models.demand import backtest_demand, coming_demand
 from tillstar.models.prices import category_price_index
 from tillstar.models.segments import retailer_segments
 from tillstar.models.unreported import completed_market
 from tillstar.operators.cleaning import sound_rows
 from tillstar.plans import JOBS
 from tillstar.sources.tables import read_star
+from tillstar.warehouse.loads import append_sales
+from tillstar.warehouse.publish import publish_star
 
 
 @pytest.fixture(params=["shared", "awkward"])
@@ -97,6 +99,17 @@ def test_the_forecast_covers_complete_weeks_and_cannot_see_them(spark, last_sale
     assert units == pytest.approx([10] * 8)
 
 
+def test_the_coming_weeks_continue_the_season(spark):
+    def units(week):
+        return int(1000 * math.exp(math.sin(2 * math.pi * week * 7 / 365.25)))
+
+    sundays = [day("2020-01-05") + datetime.timedelta(weeks=week) for week in range(130)]
+    facts = [(week, 1, None, sunday, units(week), 1) for week, sunday in enumerate(sundays)]
+    _, weeks, forecasts = zip(*rows_of(coming_demand(make_star(spark, products=[(1, "", None, "Toys")], facts=facts))))
+    assert weeks[0] == sundays[-1] + datetime.timedelta(days=1)
+    assert forecasts == pytest.approx([units(week) for week in range(130, 138)], rel=0.02)
+
+
 def test_outlets_lie_nearest_to_their_own_segments_mean(spark, folder):
     outlets = JOBS["retailer_segments"](spark, folder).toPandas().set_index("retailer_id").sort_index()
     sql = """
@@ -178,6 +191,16 @@ def test_misspelt_copies_of_the_catalogue_are_matched_back(spark):
     assert (matches["matched_name"].str.lower().str.split() == matches["name"].str.lower().str.split()).mean() >= 0.95
 
 
+def test_respelt_sales_add_only_the_products_that_are_really_new(spark, store):
+    star = publish_star(store, make_star(spark, products=[(5, "Steel Kettle", "Acme", None)])).star()
+    names = {"1": "STEEL kettle", "2": "Steel Kettle Mk2", "3": "Lamp"}
+    feed = make_feed(spark, *({"product_id": source_id, "product_name": name} for source_id, name in names.items()))
+    with store.draft() as draft:
+        append_sales(draft, star, with_catalogue_spelling(sound_rows(feed), star.products))
+        assert rows_of(draft.star().products, "product_id", "name") == [(5, "Steel Kettle"), (6, "Lamp")]
+        assert values_of(draft.star().facts, "product_id") == [5, 5, 6]
+
+
 def seasonal_market(spark, leave_out=lambda outlet, date: False, extra=()):
     """Two years of one large, eight medium and two tiny outlets that sell most on Saturdays and in summer."""
     rng = np.random.default_rng(2)

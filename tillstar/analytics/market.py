@@ -80,13 +80,14 @@ def product_distribution(facts: DataFrame) -> DataFrame:
         .select("*", *year_and_month())
     )
     outlets = materialize(sold.groupBy("retailer_id", *month).agg(total_sales().alias("outlet_sales")))
+    # One row per calendar month, so safe to broadcast.
     markets = outlets.groupBy(*month).agg(F.count("*").alias("all_outlets"), F.sum("outlet_sales").alias("all_sales"))
     listings = sold.select("product_id", "retailer_id", *month).distinct()
     return (
         listings.join(outlets, ["retailer_id", *month])
         .groupBy("product_id", *month)
         .agg(F.count("*").alias("retailer_count"), *sums("outlet_sales"))
-        .join(markets, month)
+        .join(F.broadcast(markets), month)
         .select(
             "product_id",
             *month,
@@ -95,3 +96,39 @@ def product_distribution(facts: DataFrame) -> DataFrame:
             ratio("outlet_sales", "all_sales").alias("weighted_distribution"),
         )
     )
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """Explain each category's change in revenue from one year to the next.
+
+    Products sold in both years give ``volume_effect`` (their change in units at last year's average
+    price) and ``price_effect`` (the rest of their change). The others give ``new_products`` and
+    ``lost_products``. The four add up to ``total_sales - prior_sales``. Only sales with a positive
+    quantity count, and a category appears for the years in which it sold both then and the year before.
+    """
+    yearly = (
+        star.facts.where("sale_date IS NOT NULL AND quantity > 0")
+        .groupBy("product_id", F.year("sale_date").alias("sold_in"))
+        .agg(F.struct(total_sales(), total_quantity()).alias("sold"))
+    )
+    side_by_side = (
+        yearly.withColumn("year", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
+        .groupBy("product_id", "year")
+        .agg(F.expr("max(if(year = sold_in, sold, NULL)) AS now"), F.expr("max(if(year > sold_in, sold, NULL)) AS old"))
+    )
+    kept_change = F.expr("now.total_sales - old.total_sales")
+    volume = F.expr("double(old.total_sales) * (now.total_quantity - old.total_quantity) / old.total_quantity")
+    return (
+        side_by_side.join(star.products, "product_id")
+        .groupBy("category", "year")
+        .agg(
+            F.sum("old.total_sales").alias("prior_sales"),
+            F.sum(volume).alias("volume_effect"),
+            F.sum(kept_change - volume).alias("price_effect"),
+            F.expr("sum(now.total_sales) FILTER (WHERE old IS NULL) AS new_products"),
+            F.expr("sum(0 - old.total_sales) FILTER (WHERE now IS NULL) AS lost_products"),
+            F.sum("now.total_sales").alias("total_sales"),
+        )
+        .dropna(subset=["prior_sales", "total_sales"])
+        .fillna(0)
+    )

@@ -1,4 +1,4 @@
-"""Sales over the calendar. Every window here runs over days or months, so the calendar bounds its size."""
+"""Sales over the calendar. Every window or list here runs over days, weeks or months, which bounds its size."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import WEEKDAYS, iso_year, week_start, year_and_month
 from tillstar.functions.money import ratio, sums, total_quantity, total_sales
-from tillstar.operators.joins import join_null_safe
 from tillstar.schema import Star
 
 
@@ -40,11 +39,14 @@ def weekly_category_sales(star: Star) -> DataFrame:
         .groupBy("category", "week_start")
         .agg(*sums("total_sales", "total_quantity"))
     )
-    weeks = star.dates.agg(F.collect_set(week_start("sale_date"))).scalar()
-    grid = sold.select("category").distinct().withColumn("weeks", weeks)
-    grid = grid.select("category", F.explode("weeks").alias("week_start"))
+    by_week = F.collect_list(F.struct("week_start", F.struct("total_sales", "total_quantity")))
     return (
-        join_null_safe(grid, sold, ["category", "week_start"], "left")
+        sold.groupBy("category")
+        .agg(F.map_from_entries(by_week).alias("sold"))
+        .withColumn("weeks", star.dates.agg(F.collect_set(week_start("sale_date"))).scalar())
+        .select("category", "sold", F.explode("weeks").alias("week_start"))
+        .withColumn("sold", F.try_element_at("sold", "week_start"))
+        .select("category", "week_start", "sold.*")
         .fillna(0)
         .withColumns({"iso_year": iso_year("week_start"), "iso_week": F.weekofyear("week_start")})
         .select("category", "week_start", "iso_year", "iso_week", "total_sales", "total_quantity")

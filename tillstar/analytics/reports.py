@@ -1,7 +1,7 @@
 """The three standard reports, and their close relatives.
 
-Facts are summed per key before they meet a dimension. The joins then see one row per key, so a product
-or outlet with a third of all sales weighs no more than any other, and no dimension has to fit in memory.
+Facts are summed per key, or pair of keys, before they meet a dimension. A product or outlet with a third
+of all sales has thus shrunk before the first shuffle, and no dimension has to fit in memory.
 """
 
 from __future__ import annotations

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import sums, total_sales
 from tillstar.functions.text import plain_words
 from tillstar.operators.components import group_by_shared_keys
-from tillstar.operators.joins import Lookup, look_up, union_all
-from tillstar.operators.similarity import spread_out, with_edit_patterns
+from tillstar.operators.joins import Lookup, look_up, spread_out, union_all
+from tillstar.operators.similarity import with_edit_patterns
 from tillstar.operators.star import PRODUCT
 from tillstar.scratch import materialize, materialize_all
 
@@ -114,3 +114,20 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     names = products.select(F.col("product_id").alias(PRODUCT.key), F.col("name").alias("matched_name"))
     named = look_up(matched, Lookup(names, [PRODUCT.key], "left"), spread_by="row_no")
     return named.select(*PRODUCT.identity, PRODUCT.key, "matched_name", "match_type")
+
+
+def with_catalogue_spelling(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each sale of a matched product the warehouse's name, brand and category for it.
+
+    Appending such sales then reuses the warehouse's product rather than adding a variant of it.
+    """
+    sales = materialize(sales)
+    spellings = PRODUCT.from_stored(products).select(PRODUCT.key, F.struct(*PRODUCT.attributes).alias("known"))
+    matches = match_products(sales, products).select(*PRODUCT.identity, PRODUCT.key)
+    known = materialize(look_up(matches, Lookup(spellings, [PRODUCT.key]), spread_by=F.struct(*PRODUCT.identity)))
+    respelt = F.coalesce("known", F.struct(*PRODUCT.attributes))
+    return (
+        look_up(sales, Lookup(known, PRODUCT.identity, "left", nulls_match=True), spread_by="row_no")
+        .withColumns({name: respelt[name] for name in PRODUCT.attributes})
+        .select(*sales.columns)
+    )

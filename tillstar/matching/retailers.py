@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import squeeze
 from tillstar.operators.components import group_by_shared_keys
-from tillstar.operators.joins import Lookup, look_up
-from tillstar.operators.similarity import similar_sets, spread_out, with_edit_patterns
+from tillstar.operators.joins import Lookup, look_up, spread_out
+from tillstar.operators.similarity import similar_sets, with_edit_patterns
 from tillstar.scratch import materialize
 
 
@@ -39,6 +39,12 @@ def name_groups(retailers: DataFrame) -> DataFrame:
     )
 
 
+def with_chain_names(retailers: DataFrame) -> DataFrame:
+    """The retailer dimension with every outlet under the usual spelling of its chain's name."""
+    chains = name_groups(retailers).select("retailer_id", F.col("group_name").alias("name"))
+    return retailers.drop("name").join(chains, "retailer_id").select(*retailers.columns)
+
+
 def double_reporters(facts: DataFrame, threshold: float = 0.6) -> DataFrame:
     """The pairs of outlets whose distinct sales overlap by at least the threshold (Jaccard similarity)."""
     sales = facts.dropna(subset=["retailer_id", "product_id", "sale_date"]).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.segments import cluster_outlets
-from tillstar.operators.joins import Lookup, look_up
+from tillstar.operators.joins import Lookup, look_up, spread_out
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.picking import first_few
 from tillstar.scratch import materialize
@@ -16,6 +16,7 @@ from tillstar.scratch import materialize
 # A range is hashed to this many coordinates, which bounds the largest outlet's vector and the cluster centres.
 RANGE_COORDINATES = 2**15
 WHOLE_MARKET = -1
+PLACES_PER_STEP = 4096
 
 
 def _peer_groups(listings: DataFrame, groups: int, seed: int) -> DataFrame:
@@ -36,6 +37,21 @@ def _charts(listings: DataFrame, peers: DataFrame) -> DataFrame:
     return running_totals(reach, ["segment"], [F.desc("count"), "product_id"], place=F.lit(1)).drop("count")
 
 
+def _places_to_read(outlets: DataFrame, charts: DataFrame) -> DataFrame:
+    """Places 1 to ``depth`` of each outlet's own chart, and of the whole market's if its own is shorter."""
+    # One row per peer group, so safe to broadcast.
+    lengths = charts.groupBy("segment").agg(F.count("*").alias("length"))
+    needed = F.array_compact(F.array("segment", F.when(F.col("length") < F.col("depth"), WHOLE_MARKET)))
+    # The places are laid out in steps, so that many tasks share those of the largest outlets.
+    steps = (
+        outlets.join(F.broadcast(lengths), "segment")
+        .select("retailer_id", "depth", F.explode(needed).alias("segment"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_STEP))))
+    )
+    places = F.sequence("first", F.least(F.col("first") + PLACES_PER_STEP - 1, "depth"))
+    return spread_out(steps, "retailer_id", "first").select("retailer_id", "segment", F.explode(places).alias("place"))
+
+
 def recommend_products(facts: DataFrame, count: int = 10, groups: int = 16, seed: int = 0) -> DataFrame:
     """For each outlet, ``count`` products that it has not sold, best first in ``position``.
 
@@ -47,20 +63,8 @@ def recommend_products(facts: DataFrame, count: int = 10, groups: int = 16, seed
     peers = _peer_groups(listings, groups, seed)
     charts = materialize(_charts(listings, peers))
 
-    chart_lengths = charts.groupBy("segment").agg(F.count("*").alias("length"))
-    depth = F.col("count") + count
-    needed_charts = F.array("segment", F.when(F.col("length") < depth, WHOLE_MARKET))
-    places = (
-        listings.groupBy("retailer_id")
-        .count()
-        .join(peers, "retailer_id")
-        .join(F.broadcast(chart_lengths), "segment")
-        .withColumn("segment", F.explode(F.array_compact(needed_charts)))
-        .select("retailer_id", "segment", depth.alias("depth"))
-        # In steps, so that even the largest outlet's places never form one long array.
-        .withColumn("first", F.explode(F.expr("sequence(1L, depth, 4096L)")))
-        .selectExpr("retailer_id", "segment", "explode(sequence(first, least(first + 4095, depth))) AS place")
-    )
+    depths = listings.groupBy("retailer_id").agg((F.count("*") + count).alias("depth"))
+    places = _places_to_read(depths.join(peers, "retailer_id"), charts)
     candidates = (
         look_up(places, Lookup(charts, ["segment", "place"]), spread_by="retailer_id")
         .join(listings, ["retailer_id", "product_id"], "left_anti")

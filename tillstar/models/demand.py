@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import week_start
@@ -62,17 +62,19 @@ def _weeks_from_origin(star: Star, held_back: int) -> DataFrame:
     return dated.withColumn("week", (F.datediff("week_start", "origin") / 7).cast("int"))
 
 
+def _week_start(weeks: DataFrame) -> Column:
+    return F.date_add(weeks.agg(F.max("origin")).scalar(), F.col("week") * 7).alias("week_start")
+
+
+def coming_demand(star: Star, horizon: int = 8) -> DataFrame:
+    """Forecast the ``horizon`` weeks after the last complete one."""
+    weeks = _weeks_from_origin(star, held_back=0)
+    return forecast(weeks.where("week < 0"), horizon).select("category", _week_start(weeks), "forecast_units")
+
+
 def backtest_demand(star: Star, horizon: int = 8) -> DataFrame:
     """Forecast the last ``horizon`` complete weeks from the sales before them, beside what was really sold."""
     weeks = _weeks_from_origin(star, held_back=horizon)
-    origin = weeks.agg(F.max("origin")).scalar()
-    return (
-        forecast(weeks.where("week < 0"), horizon)
-        .join(weeks, ["category", "week"], "left")
-        .select(
-            "category",
-            F.date_add(origin, F.col("week") * 7).alias("week_start"),
-            F.coalesce("units", F.lit(0)).alias("actual_units"),
-            "forecast_units",
-        )
-    )
+    compared = forecast(weeks.where("week < 0"), horizon).join(weeks, ["category", "week"], "left")
+    actual_units = F.coalesce("units", F.lit(0)).alias("actual_units")
+    return compared.select("category", _week_start(weeks), actual_units, "forecast_units")

@@ -29,6 +29,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to multiply, which Spark would size by their bytes."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The keys of ``left`` are the ones returned."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -66,7 +75,7 @@ def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 def _tasks_of_hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[dict[int, int]]:
     """For each list of key columns: the hashes of the keys that fill several tasks, and how many."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     sketches = [
         F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_SALTED_KEYS)) for keys in key_lists
     ]

@@ -12,11 +12,6 @@ from tillstar.operators.ordering import running_totals
 from tillstar.scratch import materialize
 
 
-def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are about to multiply, which Spark would size by their bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     """One row per way to put a wildcard into the text, in place of a character or between two.
 

@@ -137,19 +137,16 @@ def _extend(stored: DataFrame, sales: DataFrame, dimension: Dimension) -> tuple[
     return dimension.to_stored(added), known.unionByName(added)
 
 
-def star_additions(star: Star, sales: DataFrame) -> Star:
+def star_additions(star: Star, sales: DataFrame, last_sale: int) -> Star:
     """The rows that each table of a stored star gains from more sales, which should be materialized.
 
     Sales match members on their attributes, and on the source id too where the dimension has a
-    ``source_id`` column. The lowest matching key wins. New keys continue after the highest, in feed order.
+    ``source_id`` column. The lowest matching key wins. New keys continue in feed order after the
+    dimension's highest, and those of the facts after ``last_sale``.
     """
-    (new_products, products), (new_retailers, retailers), last_sale = concurrently(
+    (new_products, products), (new_retailers, retailers) = concurrently(
         sales.sparkSession,
-        [
-            partial(_extend, star.products, sales, PRODUCT),
-            partial(_extend, star.retailers, sales, RETAILER),
-            partial(highest_key, star.facts, FACTS.key),
-        ],
+        [partial(_extend, star.products, sales, PRODUCT), partial(_extend, star.retailers, sales, RETAILER)],
     )
     return Star(
         products=new_products,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.analytics.reports import top_products
 from tillstar.matching import products, retailers
 from tillstar.models import anomalies, assortment, categories, demand, prices, segments, unreported
 from tillstar.operators.cleaning import sound_rows, valid_sales
@@ -25,6 +26,13 @@ def retailer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return retailers.name_groups(read_table(spark, data_dir, RETAILERS))
 
 
+@job
+def top_products_by_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-seller report with all spellings of a chain's name counted as one retailer."""
+    star = read_star(spark, data_dir)
+    return top_products(star._replace(retailers=retailers.with_chain_names(star.retailers)))
+
+
 @job
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's product ids grouped across renaming and renumbering, with each group's revenue."""
@@ -37,6 +45,13 @@ def match_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.match_products(sound_rows(read_feed(spark, data_dir)), read_table(spark, data_dir, PRODUCTS))
 
 
+@job
+def respell_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid sales with matched products spelt as in the warehouse, ready to be appended to it."""
+    sales = valid_sales(read_feed(spark, data_dir))
+    return products.with_catalogue_spelling(sales, read_table(spark, data_dir, PRODUCTS))
+
+
 @job
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index per category that changes in the product mix don't distort."""
@@ -64,6 +79,12 @@ def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.backtest_demand(read_star(spark, data_dir))
 
 
+@job
+def forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's expected units in the eight weeks after the last complete one."""
+    return demand.coming_demand(read_star(spark, data_dir))
+
+
 @job
 def retailer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets in six segments by the mix of categories that they sell."""

@@ -140,6 +140,12 @@ def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.product_distribution(read_table(spark, data_dir, FACTS))
 
 
+@job
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price, new products and lost products."""
+    return market.revenue_bridge(read_star(spark, data_dir))
+
+
 @job
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per channel and month, and estimate monthly and yearly product ranges from them."""

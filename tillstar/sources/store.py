@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +76,16 @@ class Release:
         schema = StructType.fromJson(self.tables[name]["schema"]) if name in self.tables else if_absent
         if schema is None:
             raise KeyError(f"{self.store.path} has no table {name} in release {self.version}")
+        wanted = [folder for folder in self.folders(name) if parts is None or _part_of(folder) in parts]
+        return self._read(wanted, schema)
+
+    def newest_first(self, name: str) -> Iterator[DataFrame]:
+        """The table's rows folder by folder, beginning with those added last."""
+        for folder in reversed(self.folders(name)):
+            yield self._read([folder], StructType.fromJson(self.tables[name]["schema"]))
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         spark = self.store.spark
-        folders = [folder for folder in self.folders(name) if parts is None or _part_of(folder) in parts]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return spark.range(0).select(*nulls).where(F.lit(False))

@@ -11,12 +11,12 @@ from tillstar.analytics.reports import save_reports
 from tillstar.concurrency import concurrently
 from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, rejected_rows, valid_sales
 from tillstar.operators.joins import union_all
-from tillstar.operators.star import absent_rows, keyed_star, star_additions
-from tillstar.schema import FEED_FIELDS, Star, Table
+from tillstar.operators.star import absent_rows, highest_key, keyed_star, star_additions
+from tillstar.schema import FACTS, FEED_FIELDS, Star, Table
 from tillstar.scratch import materialize, scratch_scope
 from tillstar.sources.catalog import star_by_name, temporary_views
 from tillstar.sources.csv_feed import Delivery, read_delivery
-from tillstar.sources.store import Release, Store
+from tillstar.sources.store import Draft, Release, Store
 from tillstar.warehouse.publish import by_name, publish_star
 
 REJECTED_ROWS = "rejected_rows"
@@ -28,10 +28,13 @@ def star_of_feed(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> Star:
     return keyed_star(materialize(valid_sales(feed, rules)))
 
 
-def full_refresh(store: Store, feed: DataFrame, rules: FeedRules = STANDARD_RULES, check: bool = True) -> Release:
-    """Replace the warehouse by the star of a feed. Keys restart at 1; a feed without valid rows empties it."""
+def full_refresh(store: Store, feed: DataFrame, rules: FeedRules = STANDARD_RULES, **publishing) -> Release:
+    """Replace the warehouse by the star of a feed. Keys restart at 1; a feed without valid rows empties it.
+
+    Further arguments are those of :func:`publish_star`.
+    """
     with scratch_scope():
-        return publish_star(store, star_of_feed(feed, rules), check)
+        return publish_star(store, star_of_feed(feed, rules), **publishing)
 
 
 def quarantine_of(store: Store) -> Store:
@@ -87,6 +90,14 @@ def feed_fingerprint(feed: DataFrame) -> str:
     return f"feed:{rows}:{checksum}"
 
 
+def append_sales(draft: Draft, star: Star, sales: DataFrame) -> None:
+    """Add valid sales to the draft's star, together with the dimension rows that it lacks for them."""
+    # Appended facts always continue the keys, so the older ones need not be read to find the highest.
+    newest = next((facts for facts in draft.newest_first(FACTS.name) if not facts.isEmpty()), None)
+    last_sale = 0 if newest is None else highest_key(newest, FACTS.key)
+    draft.write_all(append=by_name(star_additions(star, materialize(sales), last_sale)))
+
+
 def append_feed(
     store: Store, feed: DataFrame, name: str | None = None, rules: FeedRules = STANDARD_RULES
 ) -> Release:
@@ -98,7 +109,7 @@ def append_feed(
     with scratch_scope(), store.draft() as draft:
         if draft.has_applied(name):
             return store.release()
-        draft.write_all(append=by_name(star_additions(draft.star(), materialize(valid_sales(feed, rules)))))
+        append_sales(draft, draft.star(), valid_sales(feed, rules))
         return draft.commit(name)
 
 

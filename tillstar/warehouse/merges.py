@@ -34,19 +34,20 @@ def _months_of(sales: DataFrame) -> set[str]:
 
 
 def unseen_sales(release: Release, sales: DataFrame) -> DataFrame:
-    """The valid sales that equal no stored one. Only the months that they fall in are read."""
+    """The valid sales that equal no stored one, materialized. Only the months that they fall in are read."""
+    sales = materialize(sales)
     if not release.folders(SALES):
         return sales
     stored = release.table(SALES, parts=_months_of(sales)).select(*FEED_FIELDS)
     # Narrowing the stored side first lets Spark broadcast a small delivery instead of shuffling the history.
     resent = join_null_safe(stored, sales.select(*FEED_FIELDS), FEED_FIELDS, "left_semi")
-    return join_null_safe(sales, resent, FEED_FIELDS, "left_anti")
+    return materialize(join_null_safe(sales, resent, FEED_FIELDS, "left_anti"))
 
 
 def reload_months(store: Store, sales: DataFrame) -> Release:
     """Add valid sales, however late, replacing just the months that gain rows. Resent sales add nothing."""
     with scratch_scope(), store.draft() as draft:
-        added = materialize(unseen_sales(draft, sales))
+        added = unseen_sales(draft, sales)
         months = _months_of(added)
         contents = draft.table(SALES, if_absent=added.schema, parts=months).unionByName(added)
         draft.replace_parts(SALES, with_sale_month(contents), SALE_MONTH, months)
