@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
 from tests.awkward_data import awkward_rows
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 from tillstar.session import build_session
 from tillstar.sources.store import Store
 
@@ -13,7 +15,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -25,33 +26,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcasts, many partitions, split files."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 4,
-            "spark.sql.files.maxPartitionBytes": 16_384,
-            "spark.sql.files.openCostInBytes": 0,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -26,6 +27,14 @@ SCHEMAS = {
     **{table.name: table.schema for table in STAR_TABLES},
     **{STAGED_NAMES[table.name]: table.schema for table in STAR_TABLES},
 }
+# Makes small tables take the paths of large ones: no broadcasts, several partitions, split files.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 4,
+    "spark.sql.files.maxPartitionBytes": 16_384,
+    "spark.sql.files.openCostInBytes": 0,
+}
 _ORDINARY_SALE = dict(zip(FEED_FIELDS, "1,10,Kettle,Acme,Kitchen,7,North,Online,,1,15,15-01-23".split(",")))
 
 
@@ -34,6 +43,18 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 

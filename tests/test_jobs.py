@@ -1,31 +1,56 @@
 """Every ready-made job, end to end, against its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, data_dir
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, session_settings
 from tillstar.plans import JOBS
 from tillstar.plans.sql import stated_jobs, statement
 
 SORTED_JOBS = {"sales_by_product", "sales_by_month_channel", "top_products", "outlets_by_revenue", "outlet_directory"}
 
 
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, folder).toArrow(), statement(name), folder, ordered=name in SORTED_JOBS)
+class JobRuns:
+    """Runs a class's selected jobs a few at a time, since on tiny tables each keeps only one core busy."""
+
+    settings = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, folder):
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with session_settings(spark, cls.settings), ThreadPoolExecutor(4) as pool:
+            yield {name: pool.submit(lambda job=JOBS[name]: job(spark, folder).toArrow()) for name in selected}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", stated_jobs())
+    def test_job_matches_its_sql(self, results, folder, name):
+        assert_matches_sql(results[name].result(), statement(name), folder, ordered=name in SORTED_JOBS)
+
+
+class TestSharedTables(JobRuns):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls):
+        return data_dir("sf0.001")
 
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_job_on_the_shared_tables(spark, name):
-    check(spark, name, data_dir("sf0.001"))
+class TestAwkwardTablesTreatedAsLarge(JobRuns):
+    settings = AS_IF_LARGE
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, awkward_dir):
+        return awkward_dir
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_job_on_awkward_tables_treated_as_large(spark, as_if_large, awkward_dir, name):
-    check(spark, name, awkward_dir)
 
+class TestEmptyTables(JobRuns):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, empty_dir):
+        return empty_dir
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_on_empty_tables(spark, empty_dir, name):
-    if name in stated_jobs():
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - stated_jobs()))
+    def test_job_without_sql_gives_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.awkward_data import DATES
 from tests.support import data_dir, day, in_order, make_feed, make_star, query, rows_of, values_of
 from tillstar.matching.products import match_products, with_catalogue_spelling
 from tillstar.models.anomalies import unusual_days
@@ -242,3 +243,35 @@ def test_revenue_removed_from_the_market_is_estimated_back(spark):
     assert gapped["silent_outlets"][lambda count: count > 0].to_dict() == {(2022, month): 2 for month in (5, 6, 7)}
     truth = whole["reported_sales"][2022].astype(float)
     assert list(gapped["completed_sales"][2022]) == pytest.approx(list(truth), rel=0.1)
+
+
+def test_completing_the_market_keeps_all_reported_revenue(spark, folder):
+    totals = JOBS["estimate_unreported_sales"](spark, folder).toPandas()
+    sql = "SELECT sum(price::DOUBLE * quantity) FROM sales_fact WHERE sale_date IS NOT NULL"
+    ((revenue,),) = in_order(query(sql, folder))
+    assert totals["reported_sales"].sum() == pytest.approx(revenue)
+    assert not totals.duplicated(["year", "month", "channel", "category"]).any()
+    assert np.allclose(totals["completed_sales"], totals["reported_sales"] + totals["unreported_sales"])
+
+
+def test_flagged_days_are_exceptional_and_show_their_true_sales(spark, folder, awkward_dir):
+    sql = """
+        SELECT retailer_id, NULL, sale_date, count(*) FROM sales_fact WHERE retailer_id IS NOT NULL GROUP BY ALL
+        UNION ALL
+        SELECT NULL, category, sale_date, count(*) FROM sales_fact JOIN product_dim USING (product_id) GROUP BY ALL"""
+    counts = {row[:3]: row[3] for row in in_order(query(sql, folder))}
+    days = JOBS["unusual_sales_days"](spark, folder).toArrow()
+    flagged = rows_of(days, "retailer_id", "category", "sale_date", "sale_count", "score")
+    assert all(counts.get(tuple(key), 0) == count and math.isfinite(score) for *key, count, score in flagged)
+    if folder == awkward_dir:
+        # Four fifths of these sales are heaped on a few dates. Absurd prices flag tickets on other days too.
+        busy_days = {str(date) for date, measure in rows_of(days, "sale_date", "measure") if measure == "sale_count"}
+        assert busy_days == set(DATES)
+    else:
+        assert 0 < len(flagged) < 0.01 * len(counts)
+
+
+def test_respelling_loses_and_multiplies_no_sale(spark, folder):
+    unchanged = "row_no", "sale_id", "product_id", "retailer_name", "quantity", "price"
+    respelt, valid = (JOBS[name](spark, folder) for name in ("respell_feed_products", "validate_sales"))
+    assert rows_of(respelt, *unchanged) == rows_of(valid, *unchanged)

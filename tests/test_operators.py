@@ -45,6 +45,11 @@ def test_a_lookup_equals_the_plain_join_but_spreads_hot_keys(skewed, how, nulls_
     assert fullest_task(spread) < ROWS / 4 < fullest_task(plain)
 
 
+def test_a_salted_lookup_loses_no_row_to_a_narrower_key_type(spark, skewed):
+    table = spark.range(500).selectExpr("int(id) AS key").join(spark.range(500).selectExpr("int(id) AS key"), "key")
+    assert look_up(skewed, Lookup(table, ["key"]), spread_by="id").count() == ROWS * 2 / 3
+
+
 def test_row_numbers_are_dense_however_the_input_is_split(skewed):
     order = ["key", F.desc("value"), "id"]
     expected = rows_of(skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)) + 100))

@@ -88,7 +88,9 @@ def _tasks_of_hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> l
 
 def _salted_join(rows: DataFrame, lookup: Lookup, tasks: dict[int, int], spread_by: Column | str) -> DataFrame:
     tasks_by_hash = F.create_map(*(F.lit(number).cast("bigint") for pair in tasks.items() for number in pair))
-    salts = F.coalesce(F.try_element_at(tasks_by_hash, F.xxhash64(*lookup.keys)), F.lit(1))
+    # Equal numbers hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
+    salts = F.coalesce(F.try_element_at(tasks_by_hash, key_hash), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, lookup._replace(table=copied, keys=[*lookup.keys, "_salt"])).drop("_salt")

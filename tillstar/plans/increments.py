@@ -5,18 +5,21 @@ Schedulers retry, so most of these apply their last delivery twice; the result s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import compare_best_sellers
+from tillstar.concurrency import concurrently
 from tillstar.operators.cleaning import sound_rows, valid_sales
 from tillstar.operators.star import highest_key
 from tillstar.plans.base import copy_of_warehouse, job, new_store
 from tillstar.plans.star import feed_dates
 from tillstar.schema import DATES, FACTS
-from tillstar.scratch import materialize, scratch_path
+from tillstar.scratch import materialize, scratch_path, scratch_scope
 from tillstar.sources.tables import read_feed, read_table, save_table
-from tillstar.warehouse import history, loads, merges, replay
+from tillstar.warehouse import history, loads, merges, publish, replay
 
 
 def _deliveries(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +105,8 @@ def compare_published_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed as of July 2024 and then all of it, and show how the best sellers differ."""
     store = new_store(spark)
     earlier, _ = _deliveries(spark, data_dir, "2024-07-01")
-    for feed in (earlier, read_feed(spark, data_dir)):
-        loads.full_refresh(store, feed, check=False)
+    builds = [partial(loads.star_of_feed, feed) for feed in (earlier, read_feed(spark, data_dir))]
+    with scratch_scope():
+        for star in concurrently(spark, builds):
+            publish.publish_star(store, star, check=False)
     return compare_best_sellers(*(store.release(version).star() for version in store.versions()))

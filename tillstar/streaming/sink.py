@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -61,7 +63,7 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-    with _defaults(spark, STATE_SETTINGS):
+    with _starting, _defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}").start()
 
 
