@@ -264,9 +264,8 @@ def test_flagged_days_are_exceptional_and_show_their_true_sales(spark, folder, a
     flagged = rows_of(days, "retailer_id", "category", "sale_date", "sale_count", "score")
     assert all(counts.get(tuple(key), 0) == count and math.isfinite(score) for *key, count, score in flagged)
     if folder == awkward_dir:
-        # Four fifths of these sales are heaped on a few dates. Absurd prices flag tickets on other days too.
-        busy_days = {str(date) for date, measure in rows_of(days, "sale_date", "measure") if measure == "sale_count"}
-        assert busy_days == set(DATES)
+        # Four fifths of these sales are heaped on a few dates, which are thus the unusual ones.
+        assert {date.isoformat() for _, _, date, _, _ in flagged} == set(DATES)
     else:
         assert 0 < len(flagged) < 0.01 * len(counts)
 

@@ -16,6 +16,8 @@ SERIES = ("retailer_id", "category")
 PRIOR_SALES = 10
 # A longer pause is a closure, or ends in a misdated sale. Its days are not part of the series.
 LONGEST_PAUSE_DAYS = 365
+# Sales come in baskets, so two or three on one day are no event even at the quietest outlet.
+LEAST_EXPECTED_SALES = 0.1
 # Even where the ticket never varies, a change of a few percent is no event.
 LEAST_TICKET_SCATTER = 0.05
 
@@ -79,7 +81,7 @@ def _with_scores(days: DataFrame) -> DataFrame:
     times 1.4826 shows, unmoved by the outliers, how much more than chance a busy series scatters.
     """
     series = Window.partitionBy(*SERIES)
-    sold, expected = F.col("sale_count"), F.col("expected_count")
+    sold, expected = F.col("sale_count"), F.greatest("expected_count", F.lit(LEAST_EXPECTED_SALES))
     deviance = 2 * (F.coalesce(sold * F.log(sold / expected), F.lit(0.0)) - sold + expected)
     scatter = 1.4826 * F.median(F.when(F.col("busy"), F.abs("surprise"))).over(series)
     # An average over fewer sales than usual scatters more.
