@@ -7,6 +7,7 @@ import pytest
 from tests.support import data_dir, day, in_order, make_star, rows_of, values_of
 from tillstar.analytics.market import abc_classes, revenue_bridge
 from tillstar.analytics.periods import moving_sales
+from tillstar.analytics.reports import top_products
 from tillstar.plans import JOBS
 from tillstar.quality.facts import price_outliers, reporting_gaps
 
@@ -63,6 +64,26 @@ def test_best_sellers_are_narrowed_down_before_the_shuffle(spark, capsys):
     assert re.search(r"rank\(total_sales#\d+\), 1, Partial", plan)
 
 
+def test_spark_can_split_the_subtotals_of_a_hot_outlet(spark, as_if_large, configure, capsys):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        }
+    )
+    keys = spark.range(30_000, numPartitions=8)
+    star = make_star(spark)._replace(
+        products=keys.selectExpr("id AS product_id", "string(id) AS name", "'Toys' AS category"),
+        retailers=keys.selectExpr("id AS retailer_id", "string(id) AS name"),
+        facts=keys.selectExpr("id product_id", "if(id % 3 = 0, 0, id) retailer_id", "1 quantity", "id price"),
+    )
+    report = top_products(star)
+    assert len(report.collect()) == 20_001
+    assert "skew=true" in plan_of(report, capsys)
+
+
 def test_validating_parses_once_and_shuffles_once(spark, capsys):
     plan = plan_of(JOBS["validate_sales"](spark, data_dir("sf0.001")), capsys)
     assert plan.count("regexp_replace(") == plan.count("hashpartitioning(") == 1

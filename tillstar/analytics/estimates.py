@@ -41,7 +41,7 @@ def range_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def price_quantiles(
-    star: Star, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 5_000
+    star: Star, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Price quantiles per category and year. Each is a real price, off by ``1 / accuracy`` in rank at most."""
     fractions = [percent / 100 for percent in percents]

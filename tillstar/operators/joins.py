@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond this many of the most frequent hold under half a percent of the rows each, and are left
-# to Spark's adaptive skew handling.
-MOST_SALTED_KEYS = 200
+from tillstar.operators.frequency import frequent_values
+
+# Keys with a smaller share of the rows are left to Spark's adaptive skew handling.
+LEAST_SALTED_SHARE = 0.01
 
 
 class Lookup(NamedTuple):
-    """A table with one row per value of ``keys``, and how to join it (``inner`` or ``left``)."""
+    """A table with one row, or a few, per value of ``keys``, and how to join it (``inner`` or ``left``)."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -53,10 +55,10 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Column | str) -> DataF
     spread over several tasks by the hash of ``spread_by``, ideally a row id, and only the lookup rows of
     those keys are copied.
     """
-    large = {index: lookup.keys for index, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
-    hot_keys = dict(zip(large, _tasks_of_hot_keys(rows, list(large.values())))) if large else {}
-    for index, lookup in enumerate(lookups):
-        tasks = hot_keys.get(index)
+    large = {",".join(lookup.keys): F.xxhash64(*lookup.keys) for lookup in lookups if not fits_broadcast(lookup.table)}
+    hot_keys = _tasks_of_hot_keys(rows, large) if large else {}
+    for lookup in lookups:
+        tasks = hot_keys.get(",".join(lookup.keys))
         rows = _salted_join(rows, lookup, tasks, spread_by) if tasks else _join(rows, lookup)
     return rows
 
@@ -73,17 +75,18 @@ def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(lookup.table, list(lookup.keys), lookup.how)
 
 
-def _tasks_of_hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[dict[int, int]]:
-    """For each list of key columns: the hashes of the keys that fill several tasks, and how many."""
+def _tasks_of_hot_keys(rows: DataFrame, key_hashes: Mapping[str, Column]) -> dict[str, dict[int, int]]:
+    """For each named key: the hashes of its values that fill several tasks, and how many tasks."""
+    # The count of a constant is the number of rows, from the same pass.
+    counted = {**key_hashes, "": F.lit(0).cast("bigint")}
+    counts = frequent_values(rows, counted, error=LEAST_SALTED_SHARE / 2).collect()
+    total = sum(count for name, _, count in counts if not name)
     partitions = _shuffle_partitions(rows)
-    sketches = [
-        F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_SALTED_KEYS)) for keys in key_lists
-    ]
-    total, *frequent = rows.agg(F.count("*"), *sketches).first()
-    return [
-        {digest: math.ceil(count * partitions / total) for digest, count in counts if count * partitions > total}
-        for counts in frequent
-    ]
+    tasks = defaultdict(dict)
+    for name, key_hash, count in counts:
+        if count / total > max(LEAST_SALTED_SHARE, 1 / partitions):
+            tasks[name][key_hash] = math.ceil(partitions * count / total)
+    return tasks
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, tasks: dict[int, int], spread_by: Column | str) -> DataFrame:

@@ -26,9 +26,11 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], after
     in_order = _sliced(rows, order).sortWithinPartitions(*order)
     stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
 
+    # One row per slice, and so at most one per shuffle partition.
+    slices = stored.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
     shifts: list[int] = []
     numbered = after
-    for index, first_place, size in sorted(stored.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()):
+    for index, first_place, size in sorted(slices):
         shifts += [numbered + 1 - first_place] * (index + 1 - len(shifts))
         numbered += size
     shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]

@@ -15,6 +15,7 @@ from tillstar.operators.cleaning import typed_values
 from tillstar.operators.joins import Lookup, join_null_safe, look_up
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import FACTS, PRODUCTS, RETAILERS, Star, Table
+from tillstar.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -128,11 +129,14 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def _extend(stored: DataFrame, sales: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """The members that the sales add to a dimension, and all its members once they are in."""
+    """The members that the sales add to a dimension, and all the members, old and new, that they use."""
     members = dimension.from_stored(stored)
     fields = [name for name in members.columns if name != dimension.key]
-    known = members.groupBy(*fields).agg(F.min(dimension.key).alias(dimension.key))
-    unseen = join_null_safe(_first_appearances(sales, fields), known, fields, "left_anti")
+    offered = materialize(_first_appearances(sales, fields))
+    # With a small delivery Spark broadcasts the offered members, and the stored ones are never shuffled.
+    matches = join_null_safe(members, offered, fields, "left_semi")
+    known = materialize(matches.groupBy(*fields).agg(F.min(dimension.key).alias(dimension.key)))
+    unseen = join_null_safe(offered, known, fields, "left_anti")
     added = number_rows(unseen, dimension.key, ["row_no"], highest_key(members, dimension.key)).drop("row_no")
     return dimension.to_stored(added), known.unionByName(added)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +11,7 @@ from tillstar.functions.calendar import year_and_month
 from tillstar.functions.money import line_amount, ratio, sale_count, total_sales
 from tillstar.functions.parsing import is_digits
 from tillstar.operators.cleaning import clean_columns, drop_repeats, faults, is_faulty, rejection_reason, sound_rows
+from tillstar.operators.frequency import frequent_values
 from tillstar.operators.joins import union_all
 from tillstar.schema import FEED_FIELDS
 
@@ -47,16 +47,9 @@ def heavy_keys(
     The sketches miscount by less than a tenth of ``share``. The cut is made at three quarters of it,
     so no heavy value is missed and none with under half the share is reported.
     """
-    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(50 / share))
-    tops = {name: F.call_function("approx_top_k", F.col(name), reported, tracked) for name in fields}
-    sketches = (F.struct(F.lit(name).alias("column_name"), top.alias("top")) for name, top in tops.items())
-    return (
-        feed.agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches"))
-        .select("all_rows", F.inline("sketches"))
-        .select("all_rows", "column_name", F.inline("top").alias("key_value", "row_estimate"))
-        .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= F.col("all_rows") * (0.75 * share)))
-        .drop("all_rows")
-    )
+    counts = frequent_values(feed, {name: F.col(name) for name in fields}, error=share / 10)
+    all_rows = feed.agg(F.count("*")).scalar()
+    return counts.dropna(subset="key_value").where(F.col("row_estimate") >= all_rows * (0.75 * share))
 
 
 def load_reconciliation(feed: DataFrame) -> DataFrame:

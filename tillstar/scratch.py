@@ -29,6 +29,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share its process and its disk."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

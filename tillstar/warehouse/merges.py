@@ -30,6 +30,7 @@ def with_sale_month(sales: DataFrame) -> DataFrame:
 
 
 def _months_of(sales: DataFrame) -> set[str]:
+    """The labels of the months with sales; the calendar bounds their number."""
     return {month for (month,) in with_sale_month(sales).select(SALE_MONTH).distinct().collect()}
 
 
@@ -68,19 +69,21 @@ def month_changes(before: Release, after: Release) -> DataFrame:
 
 def upsert_sales(store: Store, delivery: DataFrame) -> Release:
     """Merge sound feed rows by ``sale_id``. The row received last wins, whichever delivery brought it."""
+    arrival = F.struct(*ARRIVAL_ORDER)
     with scratch_scope(), store.draft() as draft:
-        offered = latest(delivery.select(*FEED_FIELDS, *ARRIVAL_ORDER), ["sale_id"])
-        arrival = F.struct(*ARRIVAL_ORDER)
-        versions = draft.table(CURRENT_SALES, if_absent=offered.schema).select(
-            "sale_id", arrival.alias("stored_arrival"), F.col("sale_date").alias("stored_date")
+        offered = materialize(latest(delivery.select(*FEED_FIELDS, *ARRIVAL_ORDER), ["sale_id"]))
+        contested = materialize(
+            draft.table(CURRENT_SALES, if_absent=offered.schema)
+            .join(offered.select("sale_id", arrival.alias("offer")), "sale_id")
+            .select("sale_id", "sale_date", (F.col("offer") > arrival).alias("replaced"))
         )
-        is_news = F.col("stored_arrival").isNull() | (arrival > F.col("stored_arrival"))
-        changes = materialize(offered.join(versions, "sale_id", "left").where(is_news).drop("stored_arrival"))
+        accepted = offered.join(contested.where("NOT replaced"), "sale_id", "left_anti")
+        replaced = contested.where("replaced")
 
         # A corrected date moves the sale, which changes the month it leaves as well.
-        months = _months_of(changes.select(F.explode(F.array("sale_date", "stored_date")).alias("sale_date")).dropna())
+        months = _months_of(union_all([accepted, replaced]))
         stored = draft.table(CURRENT_SALES, if_absent=offered.schema, parts=months)
-        contents = stored.join(changes, "sale_id", "left_anti").unionByName(changes.drop("stored_date"))
+        contents = stored.join(replaced, "sale_id", "left_anti").unionByName(accepted)
         draft.replace_parts(CURRENT_SALES, with_sale_month(contents), SALE_MONTH, months)
         return draft.commit()
 
