@@ -10,7 +10,7 @@ from tests.support import HEADER, feed_rows, in_order, make_feed, make_star, row
 from tillstar import cli
 from tillstar.operators.constraints import broken_constraints
 from tillstar.plans import JOBS
-from tillstar.sources import catalog
+from tillstar.sources import catalog, database
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_staged_star
 from tillstar.warehouse import loads
@@ -101,6 +101,26 @@ def test_the_command_line_queries_the_warehouse(loaded, awkward_dir, tmp_path, c
         cli.main(["report", str(tmp_path / "nowhere"), "top_products"])
 
 
+def test_the_command_line_sends_the_warehouse_to_the_database_in_the_environment(spark, loaded, monkeypatch):
+    with database.embedded_database(spark) as embedded:
+        monkeypatch.setenv(database.URL_VARIABLE, embedded.url)
+        monkeypatch.delenv("PGUSER", raising=False)
+        cli.main(["send", loaded.path])
+        assert rows_of(database.read_star(spark, embedded).facts) == rows_of(loaded.release().star().facts)
+
+
+def test_the_command_line_audits_ingests_and_compacts(spark, tmp_path, capsys):
+    inbox, ingested = tmp_path / "inbox", str(tmp_path / "ingested")
+    inbox.mkdir()
+    (inbox / "sales.csv").write_text(SMALL_FILE)
+    cli.main(["audit", str(inbox)])
+    assert "sales.csv|true" in capsys.readouterr().out
+    cli.main(["watch", str(inbox), ingested, "--keep-sign", "--id-fields", "sale_id"])
+    cli.main(["compact", ingested])
+    cli.main(["sql", ingested, "SELECT sort_array(collect_list(sale_id)) FROM sales"])
+    assert "[1, 2, 3, 5, 5, 6]" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("table", "bad_row", "message"),
     [

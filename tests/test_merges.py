@@ -50,6 +50,20 @@ def test_an_outlet_keeps_its_key_and_an_old_delivery_undoes_nothing(spark, store
     assert outlets == [(1, "9", "Online"), (2, "7", None), (3, "1", "Online")]
 
 
+def test_compacting_gathers_only_what_is_scattered_and_keeps_every_row(spark, store):
+    for number, dates in enumerate([["1-1-23", "1-2-23"], ["2-2-23"]]):
+        with store.draft() as draft:
+            sales = valid_sales(make_feed(spark, *({"sale_date": date} for date in dates)))
+            draft.append("split", merges.with_sale_month(sales), merges.SALE_MONTH)
+            draft.append("plain", sales)
+            before = draft.commit("stream", number)
+    after = merges.compact(store)
+    assert months_written(before, after, "split") == ["2023-02"]
+    assert [len(after.folders(name)) for name in ("split", "plain")] == [2, 1]
+    assert all(rows_of(after.table(name)) == rows_of(before.table(name)) for name in before.tables)
+    assert after.has_applied("stream", 1)
+
+
 def test_a_replay_loads_each_recovered_sale_once(spark, store):
     slashed = {"sale_date": "15/01/2023"}
     feed = make_feed(

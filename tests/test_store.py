@@ -36,6 +36,14 @@ def test_a_failed_change_leaves_nothing_behind(spark, store):
     assert not list(Path(store.path).rglob("*.parquet"))
 
 
+def test_the_files_of_a_killed_writer_stay_unseen_and_need_no_cleaning(spark, store):
+    store.draft().replace("a", spark.range(3))
+    with store.draft() as draft:
+        draft.append("a", spark.range(7, 8))
+        draft.commit()
+    assert values_of(store.release().table("a"), "id") == [7]
+
+
 def test_an_overtaken_writer_cannot_commit(spark, store):
     slow, fast = store.draft(), store.draft()
     slow.replace("a", spark.range(1))

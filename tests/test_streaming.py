@@ -55,6 +55,16 @@ def test_a_batch_counts_once_wherever_the_job_crashes(deliver, monkeypatch, cras
     assert values_of(release.table(reports.MONTH_CHANNEL_SALES), "total_quantity") == [111]
 
 
+def test_batches_in_quick_succession_count_a_repeated_sale_once(spark, inbox, store):
+    for number in range(4):
+        rows = feed_rows({}, {"sale_id": f"2{number}"})
+        pq.write_table(arrow_table(rows, FEED_SCHEMA), inbox / f"{number}.parquet")
+    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    reports.keep_month_channel_sales(feed, store, availableNow=True).awaitTermination()
+    stored = (store.release(version).table(reports.MONTH_CHANNEL_SALES) for version in store.versions())
+    assert [values_of(report, "total_quantity") for report in stored] == [[2], [3], [4], [5]]
+
+
 def test_playback_takes_three_batches_and_leaves_the_session_as_it_was(spark):
     release = play_table(make_feed(spark, *[{}] * 30), reports.keep_month_channel_sales)
     assert release.store.versions() == [1, 2, 3]

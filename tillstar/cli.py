@@ -14,12 +14,11 @@ from tillstar.plans import JOBS
 from tillstar.schema import FEED_FIELDS, ID_FIELDS
 from tillstar.session import build_session
 from tillstar.sources import database
-from tillstar.sources.catalog import register_views
 from tillstar.sources.csv_feed import read_delivery
 from tillstar.sources.store import Release, Store
 from tillstar.sources.tables import write_table
 from tillstar.streaming.ingest import ingest_csv
-from tillstar.warehouse import loads
+from tillstar.warehouse import loads, merges
 from tillstar.warehouse.publish import ConstraintViolation, control_totals
 
 
@@ -67,14 +66,21 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_csv(options.csv, Store(spark, options.warehouse), _rules(options), **trigger).awaitTermination()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many appends or stream batches have left."""
+    merges.compact(Store(spark, options.warehouse))
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a standard report on the warehouse."""
     _deliver(STANDARD_REPORTS[options.name](_published(spark, options).star()), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Query product_dim, retailer_dim, date_dim and sales_fact with Spark SQL."""
-    register_views(_published(spark, options).star())
+    """Query the tables of a warehouse, or of its quarantine, with Spark SQL."""
+    release = _published(spark, options)
+    for name in release.tables:
+        release.table(name).createOrReplaceTempView(name)
     _deliver(spark.sql(options.query), options)
 
 
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     command(load, loading).add_argument("--reports", action="store_true", help="also save the standard reports")
     command(audit, source, result)
     command(watch, loading).add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    command(compact).add_argument("warehouse", help="the warehouse's folder")
     command(report, published, result).add_argument("name", choices=STANDARD_REPORTS)
     command(sql, published, result).add_argument("query")
     command(send, published)

@@ -83,6 +83,17 @@ def keyed_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return number_rows(_first_appearances(sales, dimension.identity), dimension.key, ["row_no"]).drop("row_no")
 
 
+def keyed_products_and_retailers(sales: DataFrame) -> list[DataFrame]:
+    """The :func:`keyed_members` of both dimensions, built side by side."""
+    return concurrently(sales.sparkSession, [partial(keyed_members, sales, kind) for kind in (PRODUCT, RETAILER)])
+
+
+def warehouse_dimensions(sales: DataFrame, products: DataFrame, retailers: DataFrame) -> list[DataFrame]:
+    """The three dimensions as the warehouse stores them, from the sales and their keyed members."""
+    members = PRODUCT.to_stored(products), RETAILER.to_stored(retailers)
+    return [*(rows.drop("source_id") for rows in members), date_dimension(sales)]
+
+
 def rekey(sales: DataFrame, products: DataFrame, retailers: DataFrame, after: int = 0) -> DataFrame:
     """Replace each sale's attributes by ``product_key`` and ``retailer_key``, and number it in ``sale_key``.
 
@@ -107,15 +118,8 @@ def keyed_star(sales: DataFrame) -> Star:
 
     The sales are read several times, so pass them materialized.
     """
-    products, retailers = concurrently(
-        sales.sparkSession, [partial(keyed_members, sales, dimension) for dimension in (PRODUCT, RETAILER)]
-    )
-    return Star(
-        products=PRODUCT.to_stored(products).drop("source_id"),
-        retailers=RETAILER.to_stored(retailers).drop("source_id"),
-        dates=date_dimension(sales),
-        facts=_stored_facts(sales, products, retailers),
-    )
+    members = keyed_products_and_retailers(sales)
+    return Star(*warehouse_dimensions(sales, *members), _stored_facts(sales, *members))
 
 
 def highest_key(stored: DataFrame, key: str) -> int:

@@ -11,22 +11,34 @@ from tillstar.concurrency import concurrently
 from tillstar.functions.money import line_amount
 from tillstar.operators import constraints
 from tillstar.operators.cleaning import sound_rows, valid_sales
-from tillstar.operators.joins import Lookup, look_up
+from tillstar.operators.joins import Lookup, look_up, union_all
 from tillstar.operators.ordering import number_rows
-from tillstar.operators.star import PRODUCT, RETAILER, Dimension, date_dimension, keyed_members, rekey, split_star
+from tillstar.operators.star import (
+    PRODUCT,
+    RETAILER,
+    Dimension,
+    date_dimension,
+    keyed_members,
+    keyed_products_and_retailers,
+    rekey,
+    split_star,
+    warehouse_dimensions,
+)
 from tillstar.plans.base import job, stored_sales
-from tillstar.schema import DATES, FACTS, ID_FIELDS
+from tillstar.schema import DATES, DIMENSION_TABLES, FACTS, ID_FIELDS
 from tillstar.scratch import scratch_path
 from tillstar.sources.tables import STAGED_NAMES, read_feed, read_staged_star, save_table
 
 
+def _saved(spark: SparkSession, *dimensions: DataFrame) -> list[DataFrame]:
+    return concurrently(spark, [partial(save_table, rows, scratch_path(spark, "dimension")) for rows in dimensions])
+
+
 @job
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the valid feed into a star with source ids, and show how many dimension rows carry each fact's ids."""
     star = split_star(stored_sales(spark, data_dir))
-    products, retailers, _ = concurrently(
-        spark, [partial(save_table, rows, scratch_path(spark, table.name)) for table, rows in star.dimensions()]
-    )
+    products, retailers, _ = _saved(spark, star.products, star.retailers, star.dates)
     facts = look_up(
         star.facts,
         Lookup(products.groupBy("product_id").agg(F.count("*").alias("product_rows")), ["product_id"]),
@@ -107,6 +119,14 @@ def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_dates(spark, data_dir).select("sale_date", "year", "week_of_year")
 
 
+@job
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed's three dimensions as the warehouse stores them, and show them one below the other."""
+    sales = stored_sales(spark, data_dir)
+    stored = zip(DIMENSION_TABLES, _saved(spark, *warehouse_dimensions(sales, *keyed_products_and_retailers(sales))))
+    return union_all(rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in stored)
+
+
 @job
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generated key of each valid sale: 1..N in feed order."""
@@ -117,8 +137,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sale's generated keys beside its source ids, to trace warehouse rows back to the feed."""
     sales = stored_sales(spark, data_dir)
-    members = concurrently(spark, [partial(keyed_members, sales, dimension) for dimension in (PRODUCT, RETAILER)])
-    return rekey(sales, *members).select(
+    return rekey(sales, *keyed_products_and_retailers(sales)).select(
         "sale_key", "row_no", *ID_FIELDS, PRODUCT.key, RETAILER.key, line_amount().alias("line_amount")
     )
 

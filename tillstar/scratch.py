@@ -62,13 +62,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. They are read back in ``session``, by default their own.
 
     Parquet is used rather than ``checkpoint()`` because later readers can then prune columns, and
     because Spark learns the true size, on which it bases its choice to broadcast.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -37,17 +37,12 @@ def insert_star(star: Star, database: str) -> None:
     concurrently(star.facts.sparkSession, inserts)
 
 
-def register_views(star: Star, prefix: str = "") -> None:
-    """Make a star, such as a published one, known to the session's SQL under its table names."""
-    for table, rows in star.tables():
-        rows.createOrReplaceTempView(prefix + table.name)
-
-
 @contextmanager
 def temporary_views(star: Star) -> Iterator[str]:
-    """Register a star for one block, under a prefix that no other view has, and give that prefix."""
+    """Make a star known to SQL for one block, under a prefix that no other view has, and give that prefix."""
     prefix = f"star_{uuid.uuid4().hex}_"
-    register_views(star, prefix)
+    for table, rows in star.tables():
+        rows.createOrReplaceTempView(prefix + table.name)
     try:
         yield prefix
     finally:

@@ -18,11 +18,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self._fs.exists(self._at(subfolder)):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
+    def names(self, subfolder: str = "", last: int | None = None) -> list[str]:
+        """The sorted names in the folder, or only the ``last`` few; none if it does not exist."""
+        entries = self._fs.globStatus(self._at(f"{subfolder}/*"))
+        return [entries[index].getPath().getName() for index in range(len(entries))[-(last or 0) :]]
 
     def create(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._at(subfolder))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
@@ -35,14 +36,14 @@ class Store:
         self.path = str(path).rstrip("/")
         self.releases = Folder(spark, f"{self.path}/_releases")
 
-    def versions(self) -> list[int]:
-        """The numbers of all releases, oldest first."""
-        return [int(name.removesuffix(".json")) for name in self.releases.names() if name.endswith(".json")]
+    def versions(self, last: int | None = None) -> list[int]:
+        """The numbers of all releases, or of the ``last`` few, oldest first."""
+        return [int(name.removesuffix(".json")) for name in self.releases.names(last=last) if name.endswith(".json")]
 
     def release(self, version: int | None = None) -> Release:
         """The given release, by default the newest. Version 0 is the empty store."""
         if version is None:
-            version = max(self.versions(), default=0)
+            version = max(self.versions(last=1), default=0)
         if version == 0:
             return Release(self, 0, tables={}, applied={})
         return Release(self, version, **json.loads(self.releases.read_text(f"{version:010}.json")))
@@ -66,6 +67,10 @@ class Release:
         """The table's folders, relative to the store."""
         return self.tables[name]["folders"] if name in self.tables else []
 
+    def scattered_parts(self, name: str) -> set[str]:
+        """The table's parts that lie in several folders. A table that is not split is the one part ``""``."""
+        return {part for part, folders in Counter(map(_part_of, self.folders(name))).items() if folders > 1}
+
     def table(
         self, name: str, if_absent: StructType | None = None, parts: Collection[str] | None = None
     ) -> DataFrame:

@@ -95,7 +95,9 @@ def append_sales(draft: Draft, star: Star, sales: DataFrame) -> None:
     # Appended facts always continue the keys, so the older ones need not be read to find the highest.
     newest = next((facts for facts in draft.newest_first(FACTS.name) if not facts.isEmpty()), None)
     last_sale = 0 if newest is None else highest_key(newest, FACTS.key)
-    draft.write_all(append=by_name(star_additions(star, materialize(sales), last_sale)))
+    # A stateful stream's batch belongs to a session without adaptive execution; the store's has it.
+    sales = materialize(sales, draft.store.spark)
+    draft.write_all(append=by_name(star_additions(star, sales, last_sale)))
 
 
 def append_feed(

@@ -5,6 +5,8 @@ Sales are stored by sale month, so that a delivery rewrites only the months in w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,18 @@ def retailer_changes(before: Release, after: Release) -> DataFrame:
     )
     compared = after.table(CURRENT_RETAILERS).join(earlier, "retailer_id", "left")
     return compared.select("retailer_id", RETAILER.key, *attributes, change_type.alias("change_type"))
+
+
+def compact(store: Store, tables: Sequence[str] = ()) -> Release:
+    """Rewrite what appends have scattered over many small files, in the given tables or else in all.
+
+    The rows stay the same. A stream that writes to the store must be stopped meanwhile, and resumes as usual.
+    """
+    with store.draft() as draft:
+        for name in tables or list(draft.tables):
+            months = draft.scattered_parts(name)
+            if months == {""}:
+                draft.replace(name, draft.table(name).hint("rebalance"))
+            elif months:
+                draft.replace_parts(name, with_sale_month(draft.table(name, parts=months)), SALE_MONTH, months)
+        return draft.commit()
