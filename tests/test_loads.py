@@ -8,9 +8,13 @@ import pytest
 
 from tests.support import HEADER, feed_rows, in_order, make_feed, make_star, rows_of, values_of, write_tables
 from tillstar import cli
+from tillstar.operators.cleaning import clean_sales, validate_sales
 from tillstar.operators.constraints import broken_constraints
+from tillstar.operators.star import keyed_star
 from tillstar.plans import JOBS
+from tillstar.scratch import materialize
 from tillstar.sources import catalog, database
+from tillstar.sources.csv_feed import read_delivery
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_staged_star
 from tillstar.warehouse import loads
@@ -56,6 +60,12 @@ def test_the_star_has_keys_in_file_order(loaded):
     assert all(rows.schema == table.schema for table, rows in star.tables())
 
 
+def test_the_stages_one_by_one_give_the_same_star(spark, loaded, store):
+    feed = read_delivery(spark, Path(loaded.path).parent / "sales.csv").feed()
+    star = keyed_star(materialize(validate_sales(clean_sales(feed).kept).kept))
+    assert list(map(rows_of, publish_star(store, star).star())) == list(map(rows_of, loaded.release().star()))
+
+
 def test_the_quarantine_says_why(loaded):
     summary = loads.quarantine_summary(loads.quarantine_of(loaded).release())
     reasons = ["bad_date", "bad_id", "bad_price", "bad_quantity", "malformed_row"]

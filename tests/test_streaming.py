@@ -65,6 +65,13 @@ def test_batches_in_quick_succession_count_a_repeated_sale_once(spark, inbox, st
     assert [values_of(report, "total_quantity") for report in stored] == [[2], [3], [4], [5]]
 
 
+def test_sales_that_differ_only_in_where_a_value_stands_are_not_copies(deliver):
+    pairs = [("Acme", ""), ("", "Acme"), ("Ac", "me"), ("A", "cme"), (None, "Acme")]
+    rows = feed_rows(*({"brand": brand, "category": category} for brand, category in pairs))
+    report = deliver(reports.keep_month_channel_sales, rows).table(reports.MONTH_CHANNEL_SALES)
+    assert values_of(report, "total_quantity") == [4]
+
+
 def test_playback_takes_three_batches_and_leaves_the_session_as_it_was(spark):
     release = play_table(make_feed(spark, *[{}] * 30), reports.keep_month_channel_sales)
     assert release.store.versions() == [1, 2, 3]

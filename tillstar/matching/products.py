@@ -32,6 +32,7 @@ def identity_groups(sales: DataFrame) -> DataFrame:
 
 
 def _with_plain_forms(products: DataFrame, key: str) -> DataFrame:
+    """Add the name's ``words``, those words run together as ``plain``, and the brand likewise as ``maker``."""
     forms = {"words": plain_words("product_name"), "maker": F.array_join(plain_words("brand"), "")}
     return spread_out(products, key).withColumns(forms).withColumn("plain", F.array_join("words", ""))
 
@@ -77,7 +78,7 @@ def _catalogue_index(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
     """
     return (
         _name_keys(catalogue.withColumn("spelling", F.xxhash64("plain", "maker")), PRODUCT.key, "spelling", "maker")
-        .join(probes.select("key").distinct(), "key", "left_semi")
+        .join(materialize(probes.select("key").distinct()), "key", "left_semi")
         .withColumn("maker", F.explode(F.array("maker", F.lit("*"))))
         .groupBy("key", "maker")
         .agg(F.min(PRODUCT.key).alias(PRODUCT.key), (F.min("spelling") == F.max("spelling")).alias("unique"))
@@ -86,31 +87,38 @@ def _catalogue_index(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Find the warehouse ``product_key`` of each distinct feed product, and say how in ``match_type``.
-
-    In order of preference: ``exact``; ``spelling`` (case, accents, spacing or category differ);
-    ``extended_name`` (words such as "Mk2" were added); ``typo``; ``same_source_id`` (all matched products
-    of its source id and brand agree); else ``new``. Brands must agree unless one side has none. Each key
-    leads to at most one warehouse product, so the work grows with the number of names, not of pairs.
-    """
+def _matched_by_name(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct feed products, each with the ``product_key`` and ``match_type`` of its least doubtful hit."""
     members = sound_rows.groupBy(*PRODUCT.identity).agg(F.min("row_no").alias("row_no"))
-    offered, catalogue = materialize_all(
-        _with_plain_forms(members, "row_no"), _with_plain_forms(PRODUCT.from_stored(products), PRODUCT.key)
-    )
+    stored = PRODUCT.from_stored(products).groupBy(*PRODUCT.attributes).agg(F.min(PRODUCT.key).alias(PRODUCT.key))
+    offered, catalogue = materialize_all(_with_plain_forms(members, "row_no"), _with_plain_forms(stored, PRODUCT.key))
     probes = _probes(offered)
     index = materialize(_catalogue_index(catalogue, probes))
     hits = look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no")
     best = hits.groupBy("row_no").agg(F.min(F.struct("doubt", "brand_doubt", PRODUCT.key, "match_type")).alias("hit"))
-    by_name = materialize(offered.join(best.select("row_no", "hit.*"), "row_no", "left"))
+    return materialize(offered.join(best.select("row_no", "hit.*"), "row_no", "left"))
+
 
+def _completed_by_source_id(by_name: DataFrame) -> DataFrame:
+    """Give an unmatched product the key on which the named products of its source id and brand agree."""
     family = ["product_id", "brand"]
     agreed = F.when(F.min(PRODUCT.key) == F.max(PRODUCT.key), F.min(PRODUCT.key))
     siblings = by_name.where("plain != ''").groupBy(*family).agg(agreed.alias("sibling_key"))
     fallback = F.when(F.col("sibling_key").isNull(), "new").otherwise("same_source_id")
-    matched = look_up(by_name, Lookup(siblings, family, "left"), spread_by="row_no").withColumns(
+    return look_up(by_name, Lookup(siblings, family, "left"), spread_by="row_no").withColumns(
         {PRODUCT.key: F.coalesce(PRODUCT.key, "sibling_key"), "match_type": F.coalesce("match_type", fallback)}
     )
+
+
+def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Find the warehouse ``product_key`` of each distinct feed product, and say how in ``match_type``.
+
+    In order of preference: ``exact``; ``spelling`` (case, accents, spacing or category differ);
+    ``extended_name`` (words such as "Mk2" were added); ``typo``; ``same_source_id`` (its other names are
+    matched); else ``new``. Brands must agree unless one side has none. Each name key leads to at most one
+    warehouse product, so the work grows with the number of names, not of pairs.
+    """
+    matched = _completed_by_source_id(_matched_by_name(sound_rows, products))
     names = products.select(F.col("product_id").alias(PRODUCT.key), F.col("name").alias("matched_name"))
     named = look_up(matched, Lookup(names, [PRODUCT.key], "left"), spread_by="row_no")
     return named.select(*PRODUCT.identity, PRODUCT.key, "matched_name", "match_type")

@@ -58,13 +58,13 @@ def primary_key_violations(star: Star) -> DataFrame:
 def foreign_key_violations(star: Star) -> DataFrame:
     """The values, as text, that facts point to but no dimension row has, with their ``fact_rows``.
 
-    Facts are counted per value first, so only distinct values meet the dimension.
+    Both sides are reduced to distinct values before they meet.
     """
     return union_all(
         star.facts.where(F.col(table.key).isNotNull())
         .groupBy(table.key)
         .agg(F.count("*").alias("fact_rows"))
-        .join(parents, table.key, "left_anti")
+        .join(parents.select(table.key).distinct(), table.key, "left_anti")
         .select(F.lit(table.key).alias("column_name"), F.col(table.key).cast("string").alias("key_value"), "fact_rows")
         for table, parents in star.dimensions()
     )

@@ -34,7 +34,7 @@ def insert_absent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     store, given = new_store(spark), read_table(spark, data_dir, DATES)
     offered = materialize(feed_dates(spark, data_dir))
     for dates in (given, offered, offered):
-        loads.insert_absent(store, DATES, dates)
+        loads.insert_absent_dates(store, dates)
     kept = given.select(DATES.key, F.lit(False).alias("inserted"))
     return store.release().table(DATES.name).join(kept, DATES.key, "left").fillna(True)
 

@@ -29,6 +29,8 @@ SALE_VERSIONS = "sale_versions"
 PRODUCT_SALES = "product_sales"
 FEED_QUALITY = "feed_quality"
 
+REPORTED_FIELDS = ("sale_date", "channel", "quantity", "price")
+
 # A table that every batch appends to is condensed once it is spread over this many folders.
 CONDENSE_AFTER = 32
 
@@ -36,18 +38,19 @@ CONDENSE_AFTER = 32
 def keep_month_channel_sales(feed: DataFrame, store: Store, **trigger) -> StreamingQuery:
     """Keep revenue and units per month number and channel, straight from the raw feed."""
 
-    def add(draft: Draft, sales: DataFrame) -> None:
-        changes = sales.groupBy(F.month("sale_date").alias("month"), "channel").agg(total_sales(), total_quantity())
+    def add(draft: Draft, batch: DataFrame) -> None:
+        changes = batch.groupBy(F.month("sale_date").alias("month"), "channel").agg(total_sales(), total_quantity())
         draft.replace(MONTH_CHANNEL_SALES, added_to_totals(draft, MONTH_CHANNEL_SALES, changes, ["month", "channel"]))
 
-    return start_stream(first_sightings(sound_rows(feed)), store, MONTH_CHANNEL_SALES, add, **trigger)
+    sales = first_sightings(sound_rows(feed), REPORTED_FIELDS)
+    return start_stream(sales, store, MONTH_CHANNEL_SALES, add, **trigger)
 
 
 def keep_daily_sales(feed: DataFrame, store: Store, open_days: int = 7, **trigger) -> StreamingQuery:
     """Keep totals per day and channel. Rows received over ``open_days`` after the sale go to ``late_rows``."""
     day = ["sale_date", "channel"]
     rows = sound_rows(feed).withColumn("late", F.datediff(F.col("received_at").cast("date"), "sale_date") > open_days)
-    on_time = first_sightings(rows.where("NOT late")).withColumn("late", F.lit(False))
+    on_time = first_sightings(rows.where("NOT late"), REPORTED_FIELDS).withColumn("late", F.lit(False))
 
     def add(draft: Draft, batch: DataFrame) -> None:
         batch, late = materialize(batch), F.col("late")
@@ -61,7 +64,7 @@ def keep_daily_sales(feed: DataFrame, store: Store, open_days: int = 7, **trigge
             append={LATE_ROWS: batch.where(late).drop("late")},
         )
 
-    return start_stream(union_all([on_time, rows.where("late")]), store, DAILY_SALES, add, **trigger)
+    return start_stream(union_all([rows.where("late"), on_time]), store, DAILY_SALES, add, **trigger)
 
 
 def keep_top_products(facts: DataFrame, store: Store, dimensions: Star, **trigger) -> StreamingQuery:

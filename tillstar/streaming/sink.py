@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.money import sums
-from tillstar.operators.cleaning import drop_repeats
+from tillstar.operators.cleaning import OPTIONAL_FIELDS
+from tillstar.schema import FEED_FIELDS
 from tillstar.scratch import scratch_scope
 from tillstar.sources.store import Draft, Store
 
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost an extra lookup per sale.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -67,15 +70,23 @@ def start_stream(
         return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}").start()
 
 
-def first_sightings(sales: DataFrame) -> DataFrame:
-    """Each streamed sale once, in the batch in which it first appears: ``row_no`` and the twelve fields.
+def first_sightings(sales: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
+    """Each streamed sound sale once, in the batch in which it first appears: its ``fields`` and ``row_no``.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a sale resent millions of
-    times doesn't swamp one task. ``current_timestamp`` is constant within a batch, and when it is repeated.
+    times doesn't swamp one task. The state holds only the wanted fields and a 128-bit digest of all twelve.
+    ``current_timestamp`` is constant within a batch, and when the batch is repeated.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    sightings = drop_repeats(sales.withColumn("batch_time", F.current_timestamp()), is_new.alias("is_new"))
-    return sightings.where("is_new").drop("is_new")
+    # Spark's hash skips nulls, and so would not notice a value moving to the next field.
+    values = [F.coalesce(name, F.lit("")) if name in OPTIONAL_FIELDS else name for name in FEED_FIELDS]
+    digest = (F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2))
+    return (
+        sales.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*digest, *fields)
+        .agg(F.min("row_no").alias("row_no"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("row_no", *fields)
+    )
 
 
 def added_to_totals(draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

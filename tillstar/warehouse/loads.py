@@ -12,7 +12,7 @@ from tillstar.concurrency import concurrently
 from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, rejected_rows, valid_sales
 from tillstar.operators.joins import union_all
 from tillstar.operators.star import absent_rows, highest_key, keyed_star, star_additions
-from tillstar.schema import FACTS, FEED_FIELDS, Star, Table
+from tillstar.schema import DATES, FACTS, FEED_FIELDS, Star
 from tillstar.scratch import materialize, scratch_scope
 from tillstar.sources.catalog import star_by_name, temporary_views
 from tillstar.sources.csv_feed import Delivery, read_delivery
@@ -115,8 +115,8 @@ def append_feed(
         return draft.commit(name)
 
 
-def insert_absent(store: Store, table: Table, rows: DataFrame) -> Release:
-    """Insert the rows whose key the table lacks. Where the key is present, the stored row wins."""
+def insert_absent_dates(store: Store, dates: DataFrame) -> Release:
+    """Insert the rows whose date the date dimension lacks. Where the date is present, the stored row wins."""
     with store.draft() as draft:
-        draft.append(table.name, absent_rows(rows, draft.table(table.name, if_absent=table.schema), table.key))
+        draft.append(DATES.name, absent_rows(dates, draft.table(DATES.name, if_absent=DATES.schema), DATES.key))
         return draft.commit()
