@@ -96,4 +96,6 @@ def test_validating_parses_once_and_shuffles_once(spark, capsys):
 def test_large_tables_are_never_broadcast_or_crossed(spark, as_if_large, awkward_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, awkward_dir), capsys)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
-    assert all("_slice" in columns for columns in re.findall(r"BroadcastExchange\nInput (.*)", plan))
+    one_row_per_slice_or_day = r"_slice|\[sale_date#\d+\]"
+    for columns in re.findall(r"BroadcastExchange\nInput (.*)", plan):
+        assert re.search(one_row_per_slice_or_day, columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.analytics.reports import facts_on_known_dates
 from tillstar.functions.calendar import WEEKDAYS, iso_year, week_start, year_and_month
 from tillstar.functions.money import ratio, sums, total_quantity, total_sales
 from tillstar.schema import Star
@@ -32,7 +33,7 @@ def calendar_rollup(star: Star) -> DataFrame:
 def weekly_category_sales(star: Star) -> DataFrame:
     """Revenue and units per category and ISO week of the date dimension; a week without sales shows 0."""
     sold = (
-        star.facts.join(star.dates, "sale_date", "left_semi")
+        facts_on_known_dates(star)
         .groupBy("product_id", week_start("sale_date").alias("week_start"))
         .agg(total_sales(), total_quantity())
         .join(star.products, "product_id")

@@ -35,6 +35,11 @@ def sort_by_measure(report: DataFrame, measure: str, *tie_breakers: str) -> Data
     return report.orderBy(F.desc(measure), *(F.asc_nulls_last(key) for key in tie_breakers))
 
 
+def facts_on_known_dates(star: Star) -> DataFrame:
+    """The facts whose date is in the date dimension. That has one key per day, so it is safe to broadcast."""
+    return star.facts.join(F.broadcast(star.dates.select("sale_date")), "sale_date", "left_semi")
+
+
 def sales_by_product(star: Star) -> DataFrame:
     """Revenue per product name, highest first. Products that share a name are merged."""
     per_product = star.facts.groupBy("product_id").agg(total_sales())
@@ -45,7 +50,7 @@ def sales_by_product(star: Star) -> DataFrame:
 def sales_by_month_channel(star: Star) -> DataFrame:
     """Revenue and units per month number and channel. The same month of different years is merged."""
     report = (
-        star.facts.join(star.dates, "sale_date", "left_semi")
+        facts_on_known_dates(star)
         .groupBy(F.month("sale_date").alias("month"), "retailer_id")
         .agg(total_sales(), total_quantity())
         .join(star.retailers, "retailer_id")
