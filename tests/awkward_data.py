@@ -10,7 +10,7 @@ import random
 from tests.support import date_row
 from tillstar.schema import CSV_HEADER
 
-NAMES = ["Kettle", "kettle", "Kettle ", "", "Café", "Café", "😀 mug", "～ mug", 'TV 27", big', "two\nlines"]
+NAMES = ["Kettle", "kettle", "Kettle ", "", "Café", "Cafe\u0301", "😀 mug", "\uff5e mug", 'TV 27", big', "two\nlines"]
 CHAINS = ["North", "north ", "Nort", "Nor", "South", "S😀uth", "", " ", "a\\b", "x" * 255]
 BRANDS = ["Acme", "Bolt", "acme", None]
 CATEGORIES = ["Kitchen", "Garden", "kitchen ", None]

@@ -68,7 +68,7 @@ def test_only_empty_text_becomes_null(check):
 
 def test_name_forms(check):
     check(squeeze, {"North  Ést\t": "northÉst\t", " ": ""})
-    check(plain_words, {"Crème  SYRUP #2": ["creme", "syrup", "2"], "Crème": ["creme"], None: [], "—": []})
+    check(plain_words, {"Crème  SYRUP #2": ["creme", "syrup", "2"], "Cre\u0300me": ["creme"], None: [], "—": []})
 
 
 def test_calendar_agrees_with_python_in_any_time_zone(spark, configure):

@@ -1,6 +1,8 @@
 """Every ready-made job, end to end, against its SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +56,8 @@ class TestEmptyTables(JobRuns):
     @pytest.mark.parametrize("name", sorted(JOBS.keys() - stated_jobs()))
     def test_job_without_sql_gives_no_rows(self, results, name):
         assert results[name].result().num_rows == 0
+
+
+def test_the_readme_describes_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == sorted(JOBS)

@@ -72,6 +72,12 @@ def test_the_quarantine_says_why(loaded):
     assert in_order(summary) == [(reason, 1) for reason in reasons]
 
 
+def test_a_rejected_row_can_be_found_in_its_file(loaded):
+    rejected = loads.quarantine_of(loaded).release().table(loads.REJECTED_ROWS)
+    ((file, record_no, price),) = rows_of(rejected.where("reason = 'bad_price'"), "file", "record_no", "price")
+    assert file.endswith("/sales.csv") and price == "free" and price in SMALL_FILE.splitlines()[record_no]
+
+
 def test_the_saved_reports_are_in_order(loaded):
     def saved(name):
         files = sorted(Path(loaded.path, "reports/v1", name).glob("part-*"))
@@ -119,6 +125,11 @@ def test_the_command_line_sends_the_warehouse_to_the_database_in_the_environment
         assert rows_of(database.read_star(spark, embedded).facts) == rows_of(loaded.release().star().facts)
 
 
+def test_appending_files_to_an_empty_warehouse_equals_loading_them(loaded, store):
+    cli.main(["append", str(Path(loaded.path).parent / "sales.csv"), store.path])
+    assert list(map(rows_of, store.release().star())) == list(map(rows_of, loaded.release().star()))
+
+
 def test_the_command_line_audits_ingests_and_compacts(spark, tmp_path, capsys):
     inbox, ingested = tmp_path / "inbox", str(tmp_path / "ingested")
     inbox.mkdir()

@@ -100,6 +100,12 @@ def test_the_forecast_covers_complete_weeks_and_cannot_see_them(spark, last_sale
     assert units == pytest.approx([10] * 8)
 
 
+def test_a_category_unsold_for_over_a_year_is_forecast_to_stay_so(spark):
+    facts = [(1, 1, None, "2022-01-03", 50, 1), (2, 1, None, "9999-12-26", 1, 1)]
+    forecasts = backtest_demand(make_star(spark, products=[(1, "", None, "Toys")], facts=facts))
+    assert values_of(forecasts, "forecast_units") == [0.0] * 8
+
+
 def test_the_coming_weeks_continue_the_season(spark):
     def units(week):
         return int(1000 * math.exp(math.sin(2 * math.pi * week * 7 / 365.25)))

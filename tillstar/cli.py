@@ -41,6 +41,11 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _show_outcome(store: Store) -> None:
+    control_totals(store.release().star()).show()
+    loads.quarantine_summary(loads.quarantine_of(store).release()).show()
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the warehouse by the sales in CSV files."""
     store = Store(spark, options.warehouse)
@@ -51,8 +56,14 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
             loads.load_csv(store, options.csv, _rules(options))
     except ConstraintViolation as refusal:
         raise SystemExit(f"nothing was published: {refusal}") from refusal
-    control_totals(store.release().star()).show()
-    loads.quarantine_summary(loads.quarantine_of(store).release()).show()
+    _show_outcome(store)
+
+
+def append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the sales in CSV files to the warehouse, unless the same delivery was added before."""
+    store = Store(spark, options.warehouse)
+    loads.append_csv(store, options.csv, _rules(options))
+    _show_outcome(store)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(load, loading).add_argument("--reports", action="store_true", help="also save the standard reports")
+    command(append, loading)
     command(audit, source, result)
     command(watch, loading).add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     command(compact).add_argument("warehouse", help="the warehouse's folder")

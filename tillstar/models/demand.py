@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import week_start
 from tillstar.functions.money import sums
-from tillstar.numeric import fit_log_linear
+from tillstar.numeric import WEEKS_PER_YEAR, continue_weekly_series
 from tillstar.schema import Star
 from tillstar.scratch import materialize
 
-WEEKS_PER_YEAR = 365.25 / 7
-SEASON_HARMONICS = 3
-
 
 def weekly_units(star: Star) -> DataFrame:
     """Units sold per category and week, with the ``last_sale`` date in each."""
@@ -32,22 +29,15 @@ def weekly_units(star: Star) -> DataFrame:
 def forecast(history: DataFrame, horizon: int) -> DataFrame:
     """``forecast_units`` per category for weeks 0 to ``horizon - 1``, from its ``units`` in negative weeks.
 
-    A category has one row per week, so its task is small whatever it sells. It gets a season once it has
-    a year of history. Sales from before a pause of more than a year, often misdated ones, tell nothing.
+    A category has one row per week, so its task is small whatever it sells. Sales from before a pause of
+    more than a year, often misdated ones, tell nothing.
     """
 
     def extrapolate(weeks: pd.DataFrame) -> pd.DataFrame:
-        weeks = weeks.sort_values("week")
-        first = weeks["week"][~(weeks["week"].diff() <= WEEKS_PER_YEAR)].max()
+        marks = np.append(np.sort(weeks["week"]), 0)
+        first = marks[np.diff(marks, prepend=-np.inf) > WEEKS_PER_YEAR].max()
         units = weeks.set_index("week")["units"].reindex(range(first, 0), fill_value=0).to_numpy(float)
-        years = np.arange(first, horizon) / WEEKS_PER_YEAR
-        harmonics = np.arange(1, SEASON_HARMONICS + 1 if len(units) >= 52 else 1)
-        angles = 2 * np.pi * np.outer(years, harmonics)
-        features = np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
-        # Finer wiggles need more evidence, and a trend needs more than a few weeks.
-        penalties = np.concatenate([[0.0, 100 + units.mean()], np.tile(10.0 * harmonics**3, 2)])
-        coefficients = fit_log_linear(features[:-horizon], units, penalties)
-        expected = np.exp(features[-horizon:] @ coefficients)
+        expected = continue_weekly_series(units, horizon)
         return pd.DataFrame({"category": weeks["category"].iloc[0], "week": range(horizon), "forecast_units": expected})
 
     by_category = history.select("category", "week", "units").groupBy("category")

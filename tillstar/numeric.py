@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 # The helpers travel with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WEEKS_PER_YEAR = 365.25 / 7
+SEASON_HARMONICS = 3
+
 
 def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For the nodes ``0..size-1`` and the edges ``left[i]``-``right[i]``: each node's lowest connected node."""
@@ -34,3 +37,16 @@ def fit_log_linear(features: np.ndarray, counts: np.ndarray, penalties: np.ndarr
         if np.abs(step).max() < 1e-9:
             break
     return coefficients
+
+
+def continue_weekly_series(units: np.ndarray, horizon: int) -> np.ndarray:
+    """The next ``horizon`` values of weekly counts, from their trend and, given a year of them, their season."""
+    if not units.any():
+        return np.zeros(horizon)
+    years = np.arange(-len(units), horizon) / WEEKS_PER_YEAR
+    harmonics = np.arange(1, SEASON_HARMONICS + 1 if len(units) >= 52 else 1)
+    angles = 2 * np.pi * np.outer(years, harmonics)
+    features = np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
+    # Finer wiggles need more evidence, and a trend needs more than a few weeks.
+    penalties = np.concatenate([[0.0, 100 + units.mean()], np.tile(10.0 * harmonics**3, 2)])
+    return np.exp(features[-horizon:] @ fit_log_linear(features[:-horizon], units, penalties))

@@ -53,21 +53,21 @@ def quarantine_summary(release: Release) -> DataFrame:
     return reasons.groupBy("reason").count().orderBy("reason")
 
 
+def _set_aside(store: Store, delivery: Delivery, rules: FeedRules) -> None:
+    with quarantine_of(store).draft() as draft:
+        draft.write_all(replace=quarantine_tables(delivery, rules))
+        draft.commit()
+
+
 def load_csv(store: Store, csv_path: str, rules: FeedRules = STANDARD_RULES) -> Release:
     """The whole load: read CSV files, clean, validate, build the star and publish it.
 
     The quarantine is written even if the star is then refused.
     """
-
-    def write_quarantine(delivery: Delivery) -> None:
-        with quarantine_of(store).draft() as draft:
-            draft.write_all(replace=quarantine_tables(delivery, rules))
-            draft.commit()
-
     with scratch_scope():
         delivery = read_delivery(store.spark, csv_path)
         star, _ = concurrently(
-            store.spark, [partial(star_of_feed, delivery.feed(), rules), partial(write_quarantine, delivery)]
+            store.spark, [partial(star_of_feed, delivery.feed(), rules), partial(_set_aside, store, delivery, rules)]
         )
         return publish_star(store, star)
 
@@ -106,6 +106,7 @@ def append_feed(
     """Add a feed's sales to the warehouse without rewriting any stored row.
 
     A feed that was added before, known by its ``name`` or else by its contents, adds nothing.
+    A sale that two different feeds both hold is added twice, and the length of text is not checked.
     """
     name = name or feed_fingerprint(feed)
     with scratch_scope(), store.draft() as draft:
@@ -115,6 +116,14 @@ def append_feed(
         return draft.commit(name)
 
 
+def append_csv(store: Store, csv_path: str, rules: FeedRules = STANDARD_RULES) -> Release:
+    """Add the sales of CSV files as :func:`append_feed` does, and quarantine the rest."""
+    with scratch_scope():
+        delivery = read_delivery(store.spark, csv_path)
+        _set_aside(store, delivery, rules)
+        return append_feed(store, delivery.feed(), rules=rules)
+
+
 def insert_absent_dates(store: Store, dates: DataFrame) -> Release:
     """Insert the rows whose date the date dimension lacks. Where the date is present, the stored row wins."""
     with store.draft() as draft:
