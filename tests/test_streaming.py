@@ -130,4 +130,4 @@ def test_a_late_copy_read_first_does_not_hide_the_sale_that_was_on_time(deliver)
     deliver(reports.keep_daily_sales, feed_rows(*[{"received_at": "2023-01-23T00:00"}] * 2, first_row=5))
     release = deliver(reports.keep_daily_sales, feed_rows({"received_at": "2023-01-22T23:59"}))
     assert rows_of(release.table(reports.DAILY_SALES), "sale_count", "total_sales", "late_rows") == [(1, 15, 2)]
-    assert values_of(release.table(reports.LATE_ROWS), "row_no") == [5, 6]
+    assert rows_of(release.table(reports.LATE_ROWS), "row_no", "product_name") == [(5, "Kettle"), (6, "Kettle")]

@@ -63,7 +63,7 @@ def running_totals(
 
 
 def rank_within(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add the row's rank in its group. Ties share a rank and leave a gap: 1, 1, 3."""
+    """Add the row's rank in its group. Tied rows stay in one slice, share a rank and leave a gap: 1, 1, 3."""
     in_slice = F.rank().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
     carried = _with_carry(rows, groups, order, {name: F.lit(1)})
     return carried.withColumn(name, (F.coalesce(name, F.lit(0)) + in_slice).cast("int")).drop("_slice")
