@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def names(self, subfolder: str = "", last: int | None = None) -> list[str]:
         """The sorted names in the folder, or only the ``last`` few; none if it does not exist."""
         entries = self._fs.globStatus(self._at(f"{subfolder}/*"))
