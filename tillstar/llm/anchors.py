@@ -47,7 +47,7 @@ class Anchoring:
         for first in range(0, windows, _WINDOWS_PER_STEP):
             hashes = scramble(grams_of(data[first : first + _WINDOWS_PER_STEP + self.window - 1])[: 1 - GRAM_BYTES])
             hashes = _sliding(hashes, GRAM_BYTES, self.gram, lambda a, b, shift: a * (GOLDEN + 2 * shift) + b)
-            least = _sliding(hashes.view(np.int64), self.gram, self.window, lambda a, b, _: np.minimum(a, b))
+            least = _sliding(hashes.view(np.int64), 1, self.window - self.gram + 1, lambda a, b, _: np.minimum(a, b))
             offsets = run_offsets(least)
             pieces = -(-np.diff(offsets) // _WINDOWS_PER_RUN)
             cuts = np.repeat(offsets[:-1], pieces) + _WINDOWS_PER_RUN * ranges(0, pieces)
