@@ -47,11 +47,15 @@ class Anchoring:
         for first in range(0, windows, _WINDOWS_PER_STEP):
             hashes = scramble(grams_of(data[first : first + _WINDOWS_PER_STEP + self.window - 1])[: 1 - GRAM_BYTES])
             hashes = _sliding(hashes, GRAM_BYTES, self.gram, lambda a, b, shift: a * (GOLDEN + 2 * shift) + b)
-            least = _sliding(hashes.view(np.int64), 1, self.window - self.gram + 1, lambda a, b, _: np.minimum(a, b))
+            least = _sliding(hashes, 1, self.window - self.gram + 1, lambda a, b, _: np.minimum(a, b))
             offsets = run_offsets(least)
+            # Where the least gram leaves the window and recurs in it, windows of one stretch may equal each other.
+            # One cut there makes two runs, and so an anchor that occurs more than once.
+            if len(recurring := np.flatnonzero(hashes[: len(least) - 1] == least[1:]) + 1):
+                offsets = np.union1d(offsets, recurring[run_offsets(np.searchsorted(offsets, recurring))[:-1]])
             pieces = -(-np.diff(offsets) // _WINDOWS_PER_RUN)
             cuts = np.repeat(offsets[:-1], pieces) + _WINDOWS_PER_RUN * ranges(0, pieces)
-            anchors.append(least[cuts])
+            anchors.append(least[cuts].view(np.int64))
             starts.append(first + cuts)
         return np.concatenate(anchors), np.concatenate([*starts, [windows]])
 

@@ -23,14 +23,14 @@ def suffix_array(grams: np.ndarray, depth: int) -> np.ndarray:
     depth. Pointers are updated after every few buckets, so later ones are split by what earlier ones found.
     """
     suffixes = np.argsort(grams).astype(np.int32)
-    # A pointer is the place of its bucket in the array, counted from 1; past the end of the text it is 0.
-    pointers = np.zeros(len(grams) + depth, np.int32)
+    # A pointer is the place of its bucket plus ``depth``. Past the end they fall to 0, so shorter suffixes sort first.
+    pointers = np.arange(len(grams) + depth, dtype=np.int32)[::-1].copy()
 
     def split(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Make a bucket of each run of equal keys; give the starts and sizes of those with several suffixes."""
         runs = run_offsets(keys)
         starts, sizes = places[runs[:-1]], np.diff(runs)
-        pointers[suffixes[places]] = np.repeat(starts + 1, sizes)
+        pointers[suffixes[places]] = np.repeat(starts + depth, sizes)
         return starts[sizes > 1], sizes[sizes > 1]
 
     def refine(starts: np.ndarray, sizes: np.ndarray, offset: int) -> None:
