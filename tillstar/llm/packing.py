@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tillstar.llm.documents import chunk_copies, doc_id, expand_copies, text_byt
 from tillstar.llm.steps import store
 from tillstar.operators.joins import spread_out
 
+_LARGE_CLUSTER_PIECES = 16
 _PIECE_SCHEMA = "doc_id bigint, copy bigint, source string, cluster bigint, start bigint, length bigint"
 
 
@@ -111,6 +113,10 @@ def pack_documents(
 def _pack_shard(shard: pa.Table, capacity: int, most_sources: float, keep_apart: Sequence[tuple]) -> pa.Table:
     ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "copy", "start")]
     shard = shard.sort_by([("length", "descending"), *ties])
+    # A large cluster needs a bin per piece in any case. Placed first, it has all the other pieces to fill them.
+    values, counts = pc.value_counts(shard["cluster"].drop_null()).flatten()
+    large = values.filter(counts.to_numpy() >= _LARGE_CLUSTER_PIECES)
+    shard = shard.take(pc.sort_indices(pc.invert(pc.is_in(shard["cluster"], large))))
     lengths, sources, clusters = (shard[name].to_pylist() for name in ("length", "source", "cluster"))
     source_bits, cluster_bits = _bits(sources), _bits(clusters) | {None: 0}
     rivals = dict.fromkeys(source_bits, 0)
