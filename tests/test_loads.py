@@ -9,10 +9,14 @@ import pytest
 from tests.support import HEADER, feed_rows, in_order, make_feed, make_star, rows_of, values_of, write_tables
 from tillstar import cli
 from tillstar.operators.cleaning import clean_sales, validate_sales
-from tillstar.operators.constraints import broken_constraints
+from tillstar.operators.constraints import (
+    broken_constraints,
+    column_violations,
+    foreign_key_violations,
+    primary_key_violations,
+)
 from tillstar.operators.star import keyed_star
 from tillstar.plans import JOBS
-from tillstar.scratch import materialize
 from tillstar.sources import catalog, database
 from tillstar.sources.csv_feed import read_delivery
 from tillstar.sources.store import Store
@@ -62,7 +66,7 @@ def test_the_star_has_keys_in_file_order(loaded):
 
 def test_the_stages_one_by_one_give_the_same_star(spark, loaded, store):
     feed = read_delivery(spark, Path(loaded.path).parent / "sales.csv").feed()
-    star = keyed_star(materialize(validate_sales(clean_sales(feed).kept).kept))
+    star = keyed_star(validate_sales(clean_sales(feed).kept).kept)
     assert list(map(rows_of, publish_star(store, star).star())) == list(map(rows_of, loaded.release().star()))
 
 
@@ -191,6 +195,56 @@ def test_appending_reuses_members_continues_keys_and_rewrites_nothing(spark, sto
     assert loads.append_feed(store, feed.repartition(2)).version == after.version
 
 
+def test_a_feed_can_be_appended_again_after_a_reload(spark, store):
+    feed = make_feed(spark, {"quantity": "7"}, {"quantity": "8"})
+    loads.append_feed(store, feed)
+    loads.full_refresh(store, make_feed(spark, {}))
+    assert rows_of(loads.append_feed(store, feed).star().facts, "sale_id", "quantity") == [(1, 1), (2, 7), (3, 8)]
+
+
+def test_renamed_files_are_the_same_delivery(store, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, line in zip("ab", SMALL_FILE.splitlines()[3:]):
+        (inbox / f"{name}.csv").write_text(f"{HEADER}\n{line}\n")
+    loads.append_csv(store, inbox)
+    (inbox / "a.csv").rename(inbox / "z.csv")
+    assert loads.append_csv(store, inbox).star().facts.count() == 2
+
+
+def test_feeds_of_repeated_rows_or_shifted_values_are_told_apart(spark):
+    changes = [{}, {"quantity": "2"}, {"brand": None, "category": "A"}, {"brand": "A", "category": None}]
+    assert len({loads.feed_fingerprint(make_feed(spark, change, change)) for change in changes}) == 4
+
+
+def test_a_wholly_refused_delivery_leaves_the_warehouse_alone(spark, store, tmp_path):
+    publish_star(store, make_star(spark, **SOUND))
+    (tmp_path / "sales.csv").write_text(SMALL_FILE.replace("Brand", "brand"))
+    with pytest.raises(SystemExit, match="nothing was published"):
+        cli.main(["load", str(tmp_path / "sales.csv"), store.path])
+    assert store.versions() == [1]
+    assert rows_of(loads.quarantine_summary(loads.quarantine_of(store).release())) == [("refused_file", 1)]
+
+
+def test_one_command_goes_from_files_to_the_database(spark, loaded, store, monkeypatch):
+    with database.embedded_database(spark) as embedded:
+        monkeypatch.setenv(database.URL_VARIABLE, embedded.url)
+        monkeypatch.delenv("PGUSER", raising=False)
+        csv_file = str(Path(loaded.path).parent / "sales.csv")
+        cli.main(["load", csv_file, store.path, "--send", "--constraints", "--connections", "2"])
+        assert list(map(rows_of, database.read_star(spark, embedded))) == list(map(rows_of, loaded.release().star()))
+
+
+def test_the_one_pass_check_agrees_with_the_detailed_ones(spark, awkward_dir):
+    staged = read_staged_star(spark, awkward_dir)
+    keys = rows_of(primary_key_violations(staged).groupBy("table_name").sum("row_count"))
+    orphans = rows_of(foreign_key_violations(staged).groupBy("column_name").sum("fact_rows"))
+    assert set(rows_of(broken_constraints(staged))) == {
+        *rows_of(column_violations(staged).where("violations > 0")),
+        *((table, None, "primary_key", rows) for table, rows in keys),
+        *(("sales_fact", column, "foreign_key", rows) for column, rows in orphans),
+    }
+
+
 def test_the_sound_part_of_a_faulty_star_breaks_no_constraint(spark, store, awkward_dir):
     staged = read_staged_star(spark, awkward_dir)
     broken_rules = set(values_of(broken_constraints(staged), "rule"))

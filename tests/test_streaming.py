@@ -10,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import HEADER, arrow_table, feed_rows, make_feed, make_star, rows_of, values_of
 from tillstar.operators.constraints import broken_constraints
 from tillstar.schema import FACTS, FEED_SCHEMA
-from tillstar.sources.store import Draft
-from tillstar.streaming import ingest, reports
+from tillstar.sources.store import Draft, Release
+from tillstar.streaming import buckets, ingest, reports, sink
 from tillstar.streaming.playback import play_table
 from tillstar.streaming.sink import STATE_SETTINGS
 from tillstar.warehouse.loads import quarantine_summary
-from tillstar.warehouse.merges import SALES
+from tillstar.warehouse.merges import SALES, compact
 
 
 @pytest.fixture
@@ -99,14 +99,14 @@ def test_the_star_is_sound_after_every_batch_and_its_keys_stay(deliver):
 
 
 def test_a_refund_hands_the_lead_to_products_outside_the_batch(spark, deliver, monkeypatch):
-    monkeypatch.setattr(reports, "CONDENSE_AFTER", 2)
+    monkeypatch.setattr(buckets, "CONDENSE_AFTER", 2)
     products = [(1, "Kettle", None, None), (2, "Lamp", None, None), (3, "Hose", None, "Garden")]
     dimensions = make_star(spark, products=products, retailers=[(1, "North", None, None)])
 
     def leaders(*sales):
         facts = [(0, product, 1, None, quantity, 1) for product, quantity in sales]
         release = deliver(reports.keep_top_products, facts, FACTS.schema, dimensions=dimensions)
-        assert len(release.folders(reports.SHELF_SUBTOTALS)) <= 2
+        assert not release.scattered_parts(reports.SHELF_SUBTOTALS, more_than=2)
         return rows_of(release.table(reports.TOP_PRODUCTS), "product_name", "total_sales")
 
     assert leaders((1, 9), (2, 5), (3, 1)) == [("Hose", 1), ("Kettle", 9)]
@@ -115,7 +115,7 @@ def test_a_refund_hands_the_lead_to_products_outside_the_batch(spark, deliver, m
 
 
 def test_a_correction_takes_back_the_earlier_version_but_a_stale_one_does_not(deliver, monkeypatch):
-    monkeypatch.setattr(reports, "CONDENSE_AFTER", 1)
+    monkeypatch.setattr(buckets, "CONDENSE_AFTER", 1)
 
     def totals(received_day, **sale):
         rows = feed_rows({"received_at": f"2023-02-{received_day}T00:00", **sale})
@@ -131,3 +131,54 @@ def test_a_late_copy_read_first_does_not_hide_the_sale_that_was_on_time(deliver)
     release = deliver(reports.keep_daily_sales, feed_rows({"received_at": "2023-01-22T23:59"}))
     assert rows_of(release.table(reports.DAILY_SALES), "sale_count", "total_sales", "late_rows") == [(1, 15, 2)]
     assert rows_of(release.table(reports.LATE_ROWS), "row_no", "product_name") == [(5, "Kettle"), (6, "Kettle")]
+
+
+def test_a_late_part_completes_its_file(inbox, store):
+    (parts := inbox / "big [1].csv.parts").mkdir()
+    rest = "Acme,Kitchen,7,North,Online,,1,15,15-01-23"
+    for number, text in enumerate([f'{HEADER}\n1,10,Kettle,{rest}\nragged\n2,10,"two\n', f'lines",{rest}\n']):
+        (parts / f"part{number}").write_text(text)
+        ingest.ingest_csv(str(inbox), store, availableNow=True).awaitTermination()
+    assert rows_of(store.release().table(SALES), "sale_id", "product_name") == [("1", "Kettle"), ("2", "two\nlines")]
+    assert rows_of(quarantine_summary(store.release())) == [("malformed_row", 1)]
+
+
+@pytest.mark.parametrize("name", ["corrected sales", "top products", "star"])
+def test_a_small_batch_neither_reads_nor_rewrites_untouched_history(spark, deliver, store, monkeypatch, name):
+    def sales(ids, quantity):
+        if name == "top products":
+            members = [(key, f"name {key}", None, None) for key in range(60)]
+            dimensions = make_star(spark, products=members, retailers=members)
+            facts = [(key, key, key, None, quantity, 1) for key in ids]
+            return deliver(reports.keep_top_products, facts, FACTS.schema, dimensions=dimensions)
+        fields = ("sale_id", "product_id", "retailer_id", "product_name")
+        changes = (dict.fromkeys(fields, str(key)) | {"quantity": str(quantity)} for key in ids)
+        job = ingest.keep_star if name == "star" else reports.keep_corrected_sales
+        return deliver(job, feed_rows(*changes, first_row=100 * quantity))
+
+    def recording_read(release, folders, schema):
+        seen.update(folders)
+        return read(release, folders, schema)
+
+    before, seen, read = sales(range(60), 1), set(), Release._read
+    monkeypatch.setattr(Release, "_read", recording_read)
+    after = sales([7], 2)
+    bucketed = [table for table in before.tables if len(before.folders(table)) > 4]
+    assert len(bucketed) == 2
+    for table in bucketed:
+        history = set(before.folders(table))
+        assert len(history & seen) == 1 and len(history - set(after.folders(table))) <= 1
+
+    compacted = compact(store)
+    for table in bucketed:
+        assert len(compacted.folders(table)) == len(before.folders(table))
+        assert rows_of(compacted.table(table, parts={"0", "1"})) == rows_of(after.table(table, parts={"0", "1"}))
+
+
+def test_the_folders_of_batches_are_merged_like_the_digits_of_a_counter(spark, store, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 2)
+    draft, folders = store.draft(), []
+    for batch in range(8):
+        sink.append_batch(draft, "rows", spark.range(batch, batch + 1))
+        folders.append(len(draft.folders("rows")))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1] and values_of(draft.table("rows"), "id") == list(range(8))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import logging
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from tillstar.sources.store import Release, Store
 from tillstar.sources.tables import write_table
 from tillstar.streaming.ingest import ingest_csv
 from tillstar.warehouse import loads, merges
-from tillstar.warehouse.publish import ConstraintViolation, control_totals
+from tillstar.warehouse.publish import Refusal, control_totals
 
 
 def _rules(options: argparse.Namespace) -> FeedRules:
@@ -34,6 +35,14 @@ def _published(spark: SparkSession, options: argparse.Namespace) -> Release:
     return store.release(options.release)
 
 
+def _database(options: argparse.Namespace) -> database.Database:
+    target = database.Database.from_environment()
+    if target is None:
+        raise SystemExit(f"name a database through the PG* variables or {database.URL_VARIABLE}")
+    given = {name: value for name in ("connections", "batch_size") if (value := getattr(options, name))}
+    return dataclasses.replace(target, **given)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         write_table(rows, options.output)
@@ -49,13 +58,13 @@ def _show_outcome(store: Store) -> None:
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the warehouse by the sales in CSV files."""
     store = Store(spark, options.warehouse)
-    try:
-        if options.reports:
-            loads.load_and_report(spark, options.csv, options.warehouse, _rules(options))
-        else:
-            loads.load_csv(store, options.csv, _rules(options))
-    except ConstraintViolation as refusal:
-        raise SystemExit(f"nothing was published: {refusal}") from refusal
+    target = _database(options) if options.send else None
+    if options.reports:
+        loads.load_and_report(spark, options.csv, options.warehouse, _rules(options))
+    else:
+        loads.load_csv(store, options.csv, _rules(options))
+    if target:
+        database.write_star(store.release().star(), target, options.constraints)
     _show_outcome(store)
 
 
@@ -97,10 +106,7 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def send(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the warehouse to the database named by PGHOST, PGPORT, PGDATABASE, PGUSER and PGPASSWORD."""
-    target = database.Database.from_environment()
-    if target is None:
-        raise SystemExit(f"name a database through the PG* variables or {database.URL_VARIABLE}")
-    database.write_star(_published(spark, options).star(), target)
+    database.write_star(_published(spark, options).star(), _database(options), options.constraints)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,6 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("warehouse", help="the warehouse's folder")
     published.add_argument("--release", type=int, help="read this release instead of the newest")
+    sending = argparse.ArgumentParser(add_help=False)
+    sending.add_argument("--constraints", action="store_true", help="give new tables foreign keys and text limits")
+    sending.add_argument("--connections", type=int, help="how many connections may write to one table")
+    sending.add_argument("--batch-size", type=int, help="how many rows to send at a time")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result as Parquet to this new folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to print without --output")
@@ -133,14 +143,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(load, loading).add_argument("--reports", action="store_true", help="also save the standard reports")
+    loader = command(load, loading, sending)
+    loader.add_argument("--reports", action="store_true", help="also save the standard reports")
+    loader.add_argument("--send", action="store_true", help="also copy the new warehouse to the database")
     command(append, loading)
     command(audit, source, result)
     command(watch, loading).add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     command(compact).add_argument("warehouse", help="the warehouse's folder")
     command(report, published, result).add_argument("name", choices=STANDARD_REPORTS)
     command(sql, published, result).add_argument("query")
-    command(send, published)
+    command(send, published, sending)
     listing = "\n".join(f"  {name}: {plan.__doc__.splitlines()[0]}" for name, plan in sorted(JOBS.items()))
     runner = command(run, result, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     runner.add_argument("job", choices=JOBS, metavar="job")
@@ -152,4 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; the arguments default to those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    options.action(build_session(options.master), options)
+    try:
+        options.action(build_session(options.master), options)
+    except Refusal as refusal:
+        raise SystemExit(f"nothing was published: {refusal}") from refusal

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import blank_to_null, is_digits, parse_date, parse_price, parse_quantity
+from tillstar.operators.ordering import number_rows
 from tillstar.schema import FEED_FIELDS, ID_FIELDS
 
 NAME_FIELDS = ("product_name", "retailer_name")
@@ -146,8 +147,29 @@ def valid_sales(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> DataFrame
     return drop_repeats(sound_rows(feed, rules))
 
 
+def _cleaned_beside_original(feed: DataFrame, rules: FeedRules) -> DataFrame:
+    return clean_columns(feed.withColumn("as_sent", F.struct(*feed.columns)), rules)
+
+
+def _first_copies_as_sent(faulty: DataFrame, rules: FeedRules) -> DataFrame:
+    firsts = drop_repeats(faulty, F.min_by("as_sent", "row_no").alias("as_sent"))
+    return firsts.select(rejection_reason(rules).alias("reason"), "as_sent.*")
+
+
 def rejected_rows(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> DataFrame:
     """The first copy of each faulty row, with all its columns as sent, and its ``reason``."""
-    cleaned = clean_columns(feed.withColumn("as_sent", F.struct(*feed.columns)), rules)
-    firsts = drop_repeats(cleaned.where(is_faulty(rules)), F.min_by("as_sent", "row_no").alias("as_sent"))
-    return firsts.select(rejection_reason(rules).alias("reason"), "as_sent.*")
+    return _first_copies_as_sent(_cleaned_beside_original(feed, rules).where(is_faulty(rules)), rules)
+
+
+def screen_feed(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> Screened:
+    """Both the :func:`valid_sales`, numbered in ``sale_key``, and the :func:`rejected_rows`, from one pass."""
+    firsts = (
+        _cleaned_beside_original(feed, rules)
+        .withColumn("as_sent", F.when(is_faulty(rules), F.col("as_sent")))
+        .groupBy(*FEED_FIELDS, "as_sent")
+        .agg(F.min("row_no").alias("row_no"))
+    )
+    # The faulty rows sort last, so that they leave no gaps among the keys.
+    stored = number_rows(firsts.withColumn("faulty", F.isnotnull("as_sent")), "sale_key", ["faulty", "row_no"])
+    sales = stored.where("NOT faulty").drop("as_sent", "faulty")
+    return Screened(sales, _first_copies_as_sent(stored.where("faulty"), rules))

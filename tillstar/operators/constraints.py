@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Lookup, look_up, union_all
-from tillstar.schema import FACTS, Star, Table
+from tillstar.schema import DATES, DIMENSION_TABLES, FACTS, STAR_TABLES, Star, Table
+
+# Column rules are numbered from 0 within their table.
+_KEY_RULE = -1
 
 
 @functools.cache
@@ -70,16 +73,46 @@ def foreign_key_violations(star: Star) -> DataFrame:
     )
 
 
+@functools.cache
+def _evidence(table: Table) -> Column:
+    """What a row adds to the tallies: its key, the keys that it points to, and each column rule that it breaks."""
+
+    def entry(about: Table, key: str | None, rule: int, rows: int, references: int) -> Column:
+        value = F.lit(None) if key is None else F.unix_date(key) if about is DATES else F.col(key)
+        values = F.lit(STAR_TABLES.index(about)), F.lit(rule), value.cast("bigint"), F.lit(rows), F.lit(references)
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("table", "rule", "key", "rows", "refs"))))
+
+    entries = [entry(table, table.key, _KEY_RULE, 1, 0)]
+    for parent in DIMENSION_TABLES if table is FACTS else ():
+        entries.append(F.when(F.isnotnull(parent.key), entry(parent, parent.key, _KEY_RULE, 0, 1)))
+    for rule, (_, _, broken) in enumerate(_column_rules(table)):
+        entries.append(F.when(broken, entry(table, None, rule, 1, 0)))
+    return F.inline(F.array(*entries))
+
+
 def broken_constraints(star: Star) -> DataFrame:
-    """One row per constraint that the star breaks, with the number of rows that break it."""
-    keys = primary_key_violations(star).groupBy("table_name").agg(F.sum("row_count").alias("violations"))
-    orphans = foreign_key_violations(star).groupBy("column_name").agg(F.sum("fact_rows").alias("violations"))
-    return union_all(
-        [
-            column_violations(star).where("violations > 0"),
-            keys.withColumn("rule", F.lit("primary_key")),
-            orphans.withColumns({"table_name": F.lit(FACTS.name), "rule": F.lit("foreign_key")}),
-        ]
+    """One row per constraint that the star breaks, with the number of rows that break it.
+
+    Each table is read once. Keys and the references to them meet in one aggregate, so there is no join.
+    """
+    tallies = (
+        union_all(rows.select(_evidence(table)) for table, rows in star.tables())
+        .where("rule IS NOT NULL")
+        .groupBy("table", "rule", "key")
+        .agg(F.sum("rows").alias("rows"), F.sum("refs").alias("refs"))
+        .where("key IS NULL OR rows != 1")
+        .groupBy("table", "rule", F.expr("rows = 0 AS orphans"))
+        .agg(F.expr("sum(if(rows = 0, refs, rows)) AS violations"))
+    )
+    table_name = F.lit([table.name for table in STAR_TABLES])[F.col("table")]
+    key = F.lit([table.key for table in STAR_TABLES])[F.col("table")]
+    rules = F.lit([[[column, rule] for column, rule, _ in _column_rules(table)] for table in STAR_TABLES])
+    column_rule, orphans = F.get(rules[F.col("table")], "rule"), F.col("orphans")
+    return tallies.select(
+        F.when(orphans, FACTS.name).otherwise(table_name).alias("table_name"),
+        F.when(orphans, key).otherwise(column_rule[0]).alias("column_name"),
+        F.when(orphans, "foreign_key").otherwise(F.nvl(column_rule[1], F.lit("primary_key"))).alias("rule"),
+        "violations",
     )
 
 

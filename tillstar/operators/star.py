@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -94,8 +94,13 @@ def warehouse_dimensions(sales: DataFrame, products: DataFrame, retailers: DataF
     return [*(rows.drop("source_id") for rows in members), date_dimension(sales)]
 
 
-def rekey(sales: DataFrame, products: DataFrame, retailers: DataFrame, after: int = 0) -> DataFrame:
-    """Replace each sale's attributes by ``product_key`` and ``retailer_key``, and number it in ``sale_key``.
+def number_sales(sales: DataFrame, after: int = 0) -> DataFrame:
+    """Store the sales, numbered in feed order in ``sale_key``. Everything else is derived from this one copy."""
+    return number_rows(sales, "sale_key", ["row_no"], after)
+
+
+def rekey(sales: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Replace each sale's attributes by ``product_key`` and ``retailer_key``.
 
     A sale finds its member by all the feed fields that the member carries. The source id alone would
     multiply the sales of a product that was renamed.
@@ -104,22 +109,22 @@ def rekey(sales: DataFrame, products: DataFrame, retailers: DataFrame, after: in
         Lookup(members, [name for name in members.columns if name != dimension.key], nulls_match=True)
         for members, dimension in ((products, PRODUCT), (retailers, RETAILER))
     ]
-    keyed = look_up(sales, *lookups, spread_by="row_no").drop(*PRODUCT.attributes, *RETAILER.attributes)
-    return number_rows(keyed, "sale_key", ["row_no"], after)
+    return look_up(sales, *lookups, spread_by="row_no").drop(*PRODUCT.attributes, *RETAILER.attributes)
 
 
-def _stored_facts(sales: DataFrame, products: DataFrame, retailers: DataFrame, after: int = 0) -> DataFrame:
-    keyed = rekey(sales.drop("sale_id"), products, retailers, after)
+def _stored_facts(numbered: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+    keyed = rekey(numbered, products, retailers)
     return keyed.select("sale_key", PRODUCT.key, RETAILER.key, "sale_date", "quantity", "price").toDF(*FACTS.columns)
 
 
 def keyed_star(sales: DataFrame) -> Star:
     """The star of the sales as the warehouse stores it: keys run 1..N in feed order, source ids are gone.
 
-    The sales are read several times, so pass them materialized.
+    Sales that have a ``sale_key`` are taken to be numbered and stored already.
     """
-    members = keyed_products_and_retailers(sales)
-    return Star(*warehouse_dimensions(sales, *members), _stored_facts(sales, *members))
+    numbered = sales if "sale_key" in sales.columns else number_sales(sales.drop("sale_id"))
+    members = keyed_products_and_retailers(numbered)
+    return Star(*warehouse_dimensions(numbered, *members), _stored_facts(numbered, *members))
 
 
 def highest_key(stored: DataFrame, key: str) -> int:
@@ -132,7 +137,7 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return offered.dropDuplicates([key]).join(stored, key, "left_anti")
 
 
-def _extend(stored: DataFrame, sales: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+def _extend(stored: DataFrame, sales: DataFrame, dimension: Dimension, after: int) -> tuple[DataFrame, DataFrame]:
     """The members that the sales add to a dimension, and all the members, old and new, that they use."""
     members = dimension.from_stored(stored)
     fields = [name for name in members.columns if name != dimension.key]
@@ -141,24 +146,25 @@ def _extend(stored: DataFrame, sales: DataFrame, dimension: Dimension) -> tuple[
     matches = join_null_safe(members, offered, fields, "left_semi")
     known = materialize(matches.groupBy(*fields).agg(F.min(dimension.key).alias(dimension.key)))
     unseen = join_null_safe(offered, known, fields, "left_anti")
-    added = number_rows(unseen, dimension.key, ["row_no"], highest_key(members, dimension.key)).drop("row_no")
+    added = number_rows(unseen, dimension.key, ["row_no"], after).drop("row_no")
     return dimension.to_stored(added), known.unionByName(added)
 
 
-def star_additions(star: Star, sales: DataFrame, last_sale: int) -> Star:
-    """The rows that each table of a stored star gains from more sales, which should be materialized.
+def star_additions(star: Star, numbered: DataFrame, last_keys: Mapping[str, int]) -> Star:
+    """The rows that each table of a stored star gains from more sales, as :func:`number_sales` returns them.
 
     Sales match members on their attributes, and on the source id too where the dimension has a
     ``source_id`` column. The lowest matching key wins. New keys continue in feed order after the
-    dimension's highest, and those of the facts after ``last_sale``.
+    ``last_keys``, which are given by table name.
     """
-    (new_products, products), (new_retailers, retailers) = concurrently(
-        sales.sparkSession,
-        [partial(_extend, star.products, sales, PRODUCT), partial(_extend, star.retailers, sales, RETAILER)],
-    )
+    extensions = [
+        partial(_extend, stored, numbered, dimension, last_keys[dimension.table.name])
+        for stored, dimension in ((star.products, PRODUCT), (star.retailers, RETAILER))
+    ]
+    (new_products, products), (new_retailers, retailers) = concurrently(numbered.sparkSession, extensions)
     return Star(
         products=new_products,
         retailers=new_retailers,
-        dates=absent_rows(date_dimension(sales), star.dates, "sale_date"),
-        facts=_stored_facts(sales, products, retailers, after=last_sale),
+        dates=absent_rows(date_dimension(numbered), star.dates, "sale_date"),
+        facts=_stored_facts(numbered, products, retailers),
     )

@@ -20,6 +20,7 @@ from tillstar.operators.star import (
     date_dimension,
     keyed_members,
     keyed_products_and_retailers,
+    number_sales,
     rekey,
     split_star,
     warehouse_dimensions,
@@ -136,7 +137,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rekey_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sale's generated keys beside its source ids, to trace warehouse rows back to the feed."""
-    sales = stored_sales(spark, data_dir)
+    sales = number_sales(valid_sales(read_feed(spark, data_dir)))
     return rekey(sales, *keyed_products_and_retailers(sales)).select(
         "sale_key", "row_no", *ID_FIELDS, PRODUCT.key, RETAILER.key, line_amount().alias("line_amount")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,10 @@ class Folder:
         entries = self._fs.globStatus(self._at(f"{subfolder}/*"))
         return [entries[index].getPath().getName() for index in range(len(entries))[-(last or 0) :]]
 
+    def matching(self, pattern: str) -> Sequence:
+        """Hadoop's status objects for a glob below the folder; they stay in the JVM until they are looked at."""
+        return self._fs.globStatus(self._at(pattern)) or ()
+
     def create(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._at(subfolder))
 
@@ -54,6 +60,17 @@ class Folder:
         self.rename(unfinished, name)
 
 
+def hidden_paths(spark: SparkSession, path: str, ending: str) -> list[str]:
+    """What Spark's readers skip at or below a path or glob: names that begin with ``_`` or a dot and end so."""
+    parent, _, name = Folder(spark, path).qualified_path.rpartition("/")
+    folder, hidden = Folder(spark, parent), f"[_.]*.{ending}"
+    found = [entry for entry in folder.matching(hidden) if fnmatch.fnmatchcase(entry.getPath().getName(), name)]
+    while folder.matching(name):
+        found += folder.matching(f"{name}/{hidden}")
+        name += "/*"
+    return sorted(entry.getPath().toString() for entry in found)
+
+
 class OwnFolder(Folder):
     """A uniquely named folder made by this process, and so the only kind that may be removed."""
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,25 +51,28 @@ class Store:
     def draft(self) -> Draft:
         """Begin the next release, starting from the contents of the newest."""
         base = self.release()
-        return Draft(self, base.version + 1, copy.deepcopy(base.tables), dict(base.applied))
+        return Draft(self, base.version + 1, copy.deepcopy(base.tables), dict(base.applied), dict(base.counters))
 
 
 class Release:
-    """The tables of a store at one moment."""
+    """The tables of a store at one moment, with the ``counters`` that its writers keep beside them."""
 
-    def __init__(self, store: Store, version: int, tables: dict, applied: dict[str, int]):
+    def __init__(
+        self, store: Store, version: int, tables: dict, applied: dict[str, int], counters: dict[str, int] | None = None
+    ):
         self.store = store
         self.version = version
         self.tables = tables
         self.applied = applied
+        self.counters = counters or {}
 
     def folders(self, name: str) -> list[str]:
         """The table's folders, relative to the store."""
         return self.tables[name]["folders"] if name in self.tables else []
 
-    def scattered_parts(self, name: str) -> set[str]:
+    def scattered_parts(self, name: str, more_than: int = 1) -> set[str]:
         """The table's parts that lie in several folders. A table that is not split is the one part ``""``."""
-        return {part for part, folders in Counter(map(_part_of, self.folders(name))).items() if folders > 1}
+        return {part for part, folders in Counter(map(_part_of, self.folders(name))).items() if folders > more_than}
 
     def table(
         self, name: str, if_absent: StructType | None = None, parts: Collection[str] | None = None
@@ -84,11 +87,6 @@ class Release:
         wanted = [folder for folder in self.folders(name) if parts is None or _part_of(folder) in parts]
         return self._read(wanted, schema)
 
-    def newest_first(self, name: str) -> Iterator[DataFrame]:
-        """The table's rows folder by folder, beginning with those added last."""
-        for folder in reversed(self.folders(name)):
-            yield self._read([folder], StructType.fromJson(self.tables[name]["schema"]))
-
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         spark = self.store.spark
         if not folders:
@@ -111,8 +109,8 @@ class Draft(Release):
     Used in a ``with`` block, it removes what it wrote if the block ends without a commit.
     """
 
-    def __init__(self, store: Store, version: int, tables: dict, applied: dict[str, int]):
-        super().__init__(store, version, tables, applied)
+    def __init__(self, store: Store, version: int, tables: dict, applied: dict[str, int], counters: dict[str, int]):
+        super().__init__(store, version, tables, applied, counters)
         self._uncommitted: list[OwnFolder] = []
 
     def __enter__(self) -> Draft:
@@ -144,6 +142,12 @@ class Draft(Release):
         """Make the rows the contents of the given parts; the files of all other parts stay as they are."""
         self._write(name, rows, split_by, [folder for folder in self.folders(name) if _part_of(folder) not in parts])
 
+    def merge_newest(self, name: str, count: int) -> None:
+        """Rewrite the ``count`` folders that were added last as one."""
+        folders = self.folders(name)
+        newest = self._read(folders[-count:], StructType.fromJson(self.tables[name]["schema"]))
+        self._write(name, newest.hint("rebalance"), None, kept=folders[:-count])
+
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> None:
@@ -158,6 +162,6 @@ class Draft(Release):
             self.applied[source] = sequence
         # From here on readers may be using the folders, even if the next call reports a failure.
         self._uncommitted = []
-        contents = {"tables": self.tables, "applied": self.applied}
+        contents = {"tables": self.tables, "applied": self.applied, "counters": self.counters}
         self.store.releases.write_new_text(f"{self.version:010}.json", json.dumps(contents))
         return Release(self.store, self.version, **contents)

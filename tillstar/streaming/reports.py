@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.analytics.reports import SHELF, SHELF_PRODUCT, shelf_totals
-from tillstar.functions.money import line_amount, sums, total_quantity, total_sales
+from tillstar.functions.money import line_amount, total_quantity, total_sales
 from tillstar.operators.cleaning import clean_columns, is_faulty, sound_rows
 from tillstar.operators.joins import join_null_safe, union_all
 from tillstar.operators.picking import highest, latest
 from tillstar.schema import ARRIVAL_ORDER, Star
 from tillstar.scratch import materialize
 from tillstar.sources.store import Draft, Store
-from tillstar.streaming.sink import added_to_totals, first_sightings, start_stream
+from tillstar.streaming.buckets import TouchedBuckets
+from tillstar.streaming.sink import added_to_totals, append_batch, first_sightings, start_stream, summed
 
 MONTH_CHANNEL_SALES = "sales_by_month_channel"
 DAILY_SALES = "daily_sales"
@@ -31,9 +32,6 @@ FEED_QUALITY = "feed_quality"
 
 REPORTED_FIELDS = ("sale_date", "channel", "quantity", "price")
 
-# A table that every batch appends to is condensed once it is spread over this many folders.
-CONDENSE_AFTER = 32
-
 
 def keep_month_channel_sales(feed: DataFrame, store: Store, **trigger) -> StreamingQuery:
     """Keep revenue and units per month number and channel, straight from the raw feed."""
@@ -59,10 +57,8 @@ def keep_daily_sales(feed: DataFrame, store: Store, open_days: int = 7, **trigge
             F.sum(F.when(late, 0).otherwise(line_amount())).alias("total_sales"),
             F.count_if(late).alias("late_rows"),
         )
-        draft.write_all(
-            replace={DAILY_SALES: added_to_totals(draft, DAILY_SALES, changes, day)},
-            append={LATE_ROWS: batch.where(late).drop("late")},
-        )
+        draft.replace(DAILY_SALES, added_to_totals(draft, DAILY_SALES, changes, day))
+        append_batch(draft, LATE_ROWS, batch.where(late).drop("late"))
 
     return start_stream(union_all([rows.where("late"), on_time]), store, DAILY_SALES, add, **trigger)
 
@@ -71,26 +67,28 @@ def keep_top_products(facts: DataFrame, store: Store, dimensions: Star, **trigge
     """Keep each retailer's best sellers per category from streamed facts; the dimensions stand still.
 
     Leaders are chosen anew, from all products, on the shelves that a batch touches. So a leader whose
-    revenue falls through refunds is overtaken even by a product that is not in the batch.
+    revenue falls through refunds is overtaken even by a product that is not in the batch. Buckets
+    without such a shelf are neither read nor written.
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
         changes = materialize(shelf_totals(dimensions._replace(facts=batch)))
-        if len(draft.folders(SHELF_SUBTOTALS)) < CONDENSE_AFTER:
-            draft.append(SHELF_SUBTOTALS, changes)
-        else:
-            draft.replace(SHELF_SUBTOTALS, added_to_totals(draft, SHELF_SUBTOTALS, changes, SHELF_PRODUCT))
+        shelves = TouchedBuckets(draft, changes, SHELF)
+        shelves.append(SHELF_SUBTOTALS, changes, condense=lambda rows: summed(rows, SHELF_PRODUCT))
         touched = changes.select(*SHELF).distinct()
-        rivals = join_null_safe(draft.table(SHELF_SUBTOTALS), touched, SHELF, "left_semi")
-        leaders = highest(rivals.groupBy(*SHELF_PRODUCT).agg(*sums("total_sales")), SHELF, "total_sales")
-        others = join_null_safe(draft.table(TOP_PRODUCTS, if_absent=leaders.schema), touched, SHELF, "left_anti")
-        draft.replace(TOP_PRODUCTS, others.unionByName(leaders))
+        rivals = join_null_safe(shelves.read(SHELF_SUBTOTALS, changes.schema), touched, SHELF, "left_semi")
+        leaders = highest(summed(rivals, SHELF_PRODUCT), SHELF, "total_sales")
+        others = join_null_safe(shelves.read(TOP_PRODUCTS, leaders.schema), touched, SHELF, "left_anti")
+        shelves.replace(TOP_PRODUCTS, others.unionByName(leaders))
 
     return start_stream(facts, store, TOP_PRODUCTS, update, **trigger)
 
 
 def keep_corrected_sales(feed: DataFrame, store: Store, **trigger) -> StreamingQuery:
-    """Keep totals per product name in which only the version of each sale that was received last counts."""
+    """Keep totals per product name in which only the version of each sale that was received last counts.
+
+    A batch reads only the buckets in which its sale ids lie, and rewrites only those of the totals that change.
+    """
 
     def booked(versions: DataFrame, sign: int) -> DataFrame:
         signed = versions.withColumn("quantity", sign * F.col("quantity"))
@@ -99,17 +97,18 @@ def keep_corrected_sales(feed: DataFrame, store: Store, **trigger) -> StreamingQ
 
     def update(draft: Draft, rows: DataFrame) -> None:
         offered = materialize(latest(rows, ["sale_id"]))
-        versions = draft.table(SALE_VERSIONS, if_absent=offered.schema)
+        sales = TouchedBuckets(draft, offered, ["sale_id"])
+        versions = sales.read(SALE_VERSIONS, offered.schema)
         counted = latest(versions.join(offered, "sale_id", "left_semi"), ["sale_id"])
         compared = offered.join(counted.select("sale_id", F.struct("*").alias("old")), "sale_id", "left")
         is_later = F.struct(*ARRIVAL_ORDER) > F.struct(*(f"old.{name}" for name in ARRIVAL_ORDER))
         accepted = materialize(compared.where(F.col("old").isNull() | is_later))
 
         changes = booked(accepted, +1).unionByName(booked(accepted.where("old IS NOT NULL").select("old.*"), -1))
-        totals = added_to_totals(draft, PRODUCT_SALES, changes, ["product_name"]).where("sale_count > 0")
-        draft.write_all(replace={PRODUCT_SALES: totals}, append={SALE_VERSIONS: accepted.drop("old")})
-        if len(draft.folders(SALE_VERSIONS)) > CONDENSE_AFTER:
-            draft.replace(SALE_VERSIONS, latest(draft.table(SALE_VERSIONS), ["sale_id"]))
+        products = TouchedBuckets(draft, changes, ["product_name"])
+        totals = summed(products.read(PRODUCT_SALES, changes.schema).unionByName(changes), ["product_name"])
+        products.replace(PRODUCT_SALES, totals.where("sale_count > 0"))
+        sales.append(SALE_VERSIONS, accepted.drop("old"), condense=lambda stored: latest(stored, ["sale_id"]))
 
     rows = sound_rows(feed).select("sale_id", "product_name", "quantity", "price", *ARRIVAL_ORDER)
     return start_stream(rows, store, PRODUCT_SALES, update, **trigger)

@@ -25,6 +25,7 @@ STATE_SETTINGS = {
     # Counting the state's rows for the progress report would cost an extra lookup per sale.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+FOLDERS_PER_MERGE = 16
 _starting = threading.Lock()
 
 
@@ -89,8 +90,24 @@ def first_sightings(sales: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> Da
     )
 
 
+def append_batch(draft: Draft, table: str, rows: DataFrame) -> None:
+    """Add a batch's rows to a table, whose number of folders then grows only with the logarithm of the batches.
+
+    Like the digits of a counter, every few batches' folders are merged into one, and every few of those again.
+    """
+    draft.append(table, rows)
+    batches = draft.counters[f"{table} batches"] = draft.counters.get(f"{table} batches", 0) + 1
+    while batches % FOLDERS_PER_MERGE == 0 and len(draft.folders(table)) >= FOLDERS_PER_MERGE:
+        draft.merge_newest(table, FOLDERS_PER_MERGE)
+        batches //= FOLDERS_PER_MERGE
+
+
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sums of all other columns."""
+    return rows.groupBy(*keys).agg(*sums(*(name for name in rows.columns if name not in keys)))
+
+
 def added_to_totals(draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored table of totals after adding the changes, whose other columns are the measures."""
-    measures = sums(*(name for name in changes.columns if name not in keys))
     stored = draft.table(table, if_absent=changes.schema).select(*changes.columns)
-    return stored.unionByName(changes).groupBy(*keys).agg(*measures)
+    return summed(stored.unionByName(changes), keys)

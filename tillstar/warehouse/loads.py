@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import save_reports
 from tillstar.concurrency import concurrently
-from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, rejected_rows, valid_sales
+from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, screen_feed, valid_sales
 from tillstar.operators.joins import union_all
-from tillstar.operators.star import absent_rows, highest_key, keyed_star, star_additions
-from tillstar.schema import DATES, FACTS, FEED_FIELDS, Star
-from tillstar.scratch import materialize, scratch_scope
+from tillstar.operators.star import absent_rows, highest_key, keyed_star, number_sales, star_additions
+from tillstar.schema import DATES, FACTS, FEED_FIELDS, PRODUCTS, RETAILERS, Star
+from tillstar.scratch import scratch_scope
 from tillstar.sources.catalog import star_by_name, temporary_views
 from tillstar.sources.csv_feed import Delivery, read_delivery
 from tillstar.sources.store import Draft, Release, Store
-from tillstar.warehouse.publish import by_name, publish_star
+from tillstar.warehouse.publish import FEED_PREFIX, Refusal, by_name, publish_star
 
 REJECTED_ROWS = "rejected_rows"
 UNREADABLE_RECORDS = "unreadable_records"
@@ -25,7 +25,7 @@ UNREADABLE_RECORDS = "unreadable_records"
 
 def star_of_feed(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> Star:
     """Clean and validate a raw feed, and build the keyed star of its valid sales."""
-    return keyed_star(materialize(valid_sales(feed, rules)))
+    return keyed_star(valid_sales(feed, rules))
 
 
 def full_refresh(store: Store, feed: DataFrame, rules: FeedRules = STANDARD_RULES, **publishing) -> Release:
@@ -42,9 +42,9 @@ def quarantine_of(store: Store) -> Store:
     return Store(store.spark, f"{store.path}/quarantine")
 
 
-def quarantine_tables(delivery: Delivery, rules: FeedRules = STANDARD_RULES) -> dict[str, DataFrame]:
+def quarantine_tables(delivery: Delivery, rejected_rows: DataFrame) -> dict[str, DataFrame]:
     """Everything in a delivery that will not become a sale, with reasons."""
-    return {UNREADABLE_RECORDS: delivery.unreadable(), REJECTED_ROWS: rejected_rows(delivery.feed(), rules)}
+    return {UNREADABLE_RECORDS: delivery.unreadable(), REJECTED_ROWS: rejected_rows}
 
 
 def quarantine_summary(release: Release) -> DataFrame:
@@ -53,23 +53,25 @@ def quarantine_summary(release: Release) -> DataFrame:
     return reasons.groupBy("reason").count().orderBy("reason")
 
 
-def _set_aside(store: Store, delivery: Delivery, rules: FeedRules) -> None:
+def _set_aside(store: Store, delivery: Delivery, rejected_rows: DataFrame) -> None:
+    """Write the quarantine, and then refuse a delivery in which no file could be used."""
     with quarantine_of(store).draft() as draft:
-        draft.write_all(replace=quarantine_tables(delivery, rules))
+        draft.write_all(replace=quarantine_tables(delivery, rejected_rows))
         draft.commit()
+    if delivery.files.where("accepted").isEmpty():
+        raise Refusal("no readable file has all twelve columns")
 
 
 def load_csv(store: Store, csv_path: str, rules: FeedRules = STANDARD_RULES) -> Release:
     """The whole load: read CSV files, clean, validate, build the star and publish it.
 
-    The quarantine is written even if the star is then refused.
+    Raises :class:`Refusal` if no file is accepted or the star breaks a constraint. The quarantine is written even then.
     """
     with scratch_scope():
         delivery = read_delivery(store.spark, csv_path)
-        star, _ = concurrently(
-            store.spark, [partial(star_of_feed, delivery.feed(), rules), partial(_set_aside, store, delivery, rules)]
-        )
-        return publish_star(store, star)
+        sales, rejected = screen_feed(delivery.feed(), rules)
+        steps = [partial(keyed_star, sales), partial(_set_aside, store, delivery, rejected)]
+        return publish_star(store, concurrently(store.spark, steps)[0])
 
 
 def load_and_report(
@@ -85,19 +87,43 @@ def load_and_report(
 
 
 def feed_fingerprint(feed: DataFrame) -> str:
-    """A name for a feed's contents that doesn't depend on how its rows are stored or split."""
-    rows, checksum = feed.agg(F.count("*"), F.bit_xor(F.xxhash64("row_no", *FEED_FIELDS))).first()
-    return f"feed:{rows}:{checksum}"
+    """A name for a feed's rows that depends neither on their order nor on the files that they came in."""
+    # Spark's hash skips nulls, and so would not notice a value moving to the next field.
+    row_hash = F.xxhash64(*FEED_FIELDS, *map(F.isnull, FEED_FIELDS))
+    rows, checksum = feed.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return f"{rows}:{checksum}"
+
+
+def last_keys(draft: Draft, star: Star) -> dict[str, int]:
+    """The highest generated key of each table. A table is only read if no earlier append has recorded it."""
+    stored = {PRODUCTS: star.products, RETAILERS: star.retailers, FACTS: star.facts}
+    for table, rows in stored.items():
+        if table.name not in draft.counters:
+            draft.counters[table.name] = highest_key(rows, table.key)
+    return {table.name: draft.counters[table.name] for table in stored}
+
+
+def additions_to(draft: Draft, star: Star, sales: DataFrame) -> Star:
+    """The rows that valid sales add to a star. The draft records how far their keys run."""
+    before = last_keys(draft, star)
+    numbered = number_sales(sales.drop("sale_id"), before[FACTS.name])
+    added = star_additions(star, numbered, before)
+    counts = concurrently(draft.store.spark, [added.products.count, added.retailers.count, numbered.count])
+    draft.counters |= {name: last + count for (name, last), count in zip(before.items(), counts)}
+    return added
 
 
 def append_sales(draft: Draft, star: Star, sales: DataFrame) -> None:
     """Add valid sales to the draft's star, together with the dimension rows that it lacks for them."""
-    # Appended facts always continue the keys, so the older ones need not be read to find the highest.
-    newest = next((facts for facts in draft.newest_first(FACTS.name) if not facts.isEmpty()), None)
-    last_sale = 0 if newest is None else highest_key(newest, FACTS.key)
-    # A stateful stream's batch belongs to a session without adaptive execution; the store's has it.
-    sales = materialize(sales, draft.store.spark)
-    draft.write_all(append=by_name(star_additions(star, sales, last_sale)))
+    draft.write_all(append=by_name(additions_to(draft, star, sales)))
+
+
+def _append_once(store: Store, name: str, sales: DataFrame) -> Release:
+    with scratch_scope(), store.draft() as draft:
+        if draft.has_applied(FEED_PREFIX + name):
+            return store.release()
+        append_sales(draft, draft.star(), sales)
+        return draft.commit(FEED_PREFIX + name)
 
 
 def append_feed(
@@ -105,23 +131,22 @@ def append_feed(
 ) -> Release:
     """Add a feed's sales to the warehouse without rewriting any stored row.
 
-    A feed that was added before, known by its ``name`` or else by its contents, adds nothing.
+    A feed that was added since the last full load, known by its ``name`` or else by its contents, adds nothing.
     A sale that two different feeds both hold is added twice, and the length of text is not checked.
     """
-    name = name or feed_fingerprint(feed)
-    with scratch_scope(), store.draft() as draft:
-        if draft.has_applied(name):
-            return store.release()
-        append_sales(draft, draft.star(), valid_sales(feed, rules))
-        return draft.commit(name)
+    return _append_once(store, name or feed_fingerprint(feed), valid_sales(feed, rules))
 
 
 def append_csv(store: Store, csv_path: str, rules: FeedRules = STANDARD_RULES) -> Release:
-    """Add the sales of CSV files as :func:`append_feed` does, and quarantine the rest."""
+    """Add the sales of CSV files as :func:`append_feed` does, and quarantine the rest.
+
+    Raises :class:`Refusal` if no file is accepted.
+    """
     with scratch_scope():
         delivery = read_delivery(store.spark, csv_path)
-        _set_aside(store, delivery, rules)
-        return append_feed(store, delivery.feed(), rules=rules)
+        sales, rejected = screen_feed(delivery.feed(), rules)
+        _set_aside(store, delivery, rejected)
+        return _append_once(store, feed_fingerprint(delivery.feed()), sales)
 
 
 def insert_absent_dates(store: Store, dates: DataFrame) -> Release:

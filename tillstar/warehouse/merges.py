@@ -126,9 +126,11 @@ def compact(store: Store, tables: Sequence[str] = ()) -> Release:
     """
     with store.draft() as draft:
         for name in tables or list(draft.tables):
-            months = draft.scattered_parts(name)
-            if months == {""}:
+            parts = draft.scattered_parts(name)
+            if "" in parts:
                 draft.replace(name, draft.table(name).hint("rebalance"))
-            elif months:
-                draft.replace_parts(name, with_sale_month(draft.table(name, parts=months)), SALE_MONTH, months)
+            elif parts:
+                split_by = draft.folders(name)[-1].rpartition("/")[2].partition("=")[0]
+                label = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1)
+                draft.replace_parts(name, draft.table(name, parts=parts).withColumn(split_by, label), split_by, parts)
         return draft.commit()
