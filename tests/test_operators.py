@@ -16,7 +16,8 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.joins import Lookup, join_null_safe, look_up
 from tillstar.operators.ordering import number_rows, rank_within, running_totals
 from tillstar.operators.picking import highest, latest, most_frequent
-from tillstar.operators.similarity import similar_sets, with_edit_patterns
+from tillstar.operators.similarity import candidate_pairs, similar_sets, with_edit_patterns
+from tillstar.scratch import materialize
 
 ROWS = 12_000
 TASKS = 16
@@ -64,9 +65,12 @@ def test_running_totals_equal_a_window_without_its_hot_task(skewed):
     assert fullest_task(totals) < ROWS / 4 < fullest_task(plain)
 
 
-def test_ranks_equal_a_window_without_its_hot_task(skewed):
-    ranked = rank_within(skewed, "rank", ["key"], [F.desc("value")])
-    plain = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
+@pytest.mark.parametrize("value", ["value", "if(value < 810, 450, nullif(value, 850))"], ids=["few ties", "90% ties"])
+@pytest.mark.parametrize("key", ["key", "0"])
+def test_ranks_equal_a_window_without_its_hot_task(skewed, key, value):
+    rows = materialize(skewed.withColumns({"key": F.expr(key), "value": F.expr(value)}))
+    ranked = rank_within(rows, "rank", ["key"], "value")
+    plain = rows.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
     assert rows_of(ranked) == rows_of(plain)
     assert fullest_task(ranked) < ROWS / 4 < fullest_task(plain)
 
@@ -129,3 +133,15 @@ def test_similar_sets_are_exactly_those_of_comparing_all_pairs(spark, as_if_larg
     expected = [pair for pair in pairs if pair[2] >= threshold]
     assert expected
     assert rows_of(similar_sets(spark.createDataFrame(members, "owner long, item long"), threshold)) == expected
+
+
+def test_large_sets_are_judged_by_their_sketches(spark):
+    spans = {1: (0, 20_000), 2: (5000, 25_000), 3: (15_000, 35_000), 4: (0, 900)}
+    members = spark.createDataFrame([(owner, *span) for owner, span in spans.items()], ["owner", "first", "end"])
+    found = similar_sets(members.selectExpr("owner", "explode(sequence(first, end - 1)) AS item"), 0.6)
+    assert rows_of(found) == [(1, 2, pytest.approx(0.6, abs=0.05))]
+
+
+def test_owners_that_draw_from_one_pool_make_few_candidates(spark):
+    items = spark.range(2000 * 50).selectExpr("id div 50 AS owner", "pmod(xxhash64(id), 1000) AS item")
+    assert candidate_pairs(items, 0.6).count() < 2000

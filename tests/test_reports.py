@@ -7,7 +7,7 @@ import pytest
 from tests.support import data_dir, day, in_order, make_star, rows_of, values_of
 from tillstar.analytics.market import abc_classes, revenue_bridge
 from tillstar.analytics.periods import moving_sales
-from tillstar.analytics.reports import top_products
+from tillstar.analytics.reports import sales_by_outlet, top_products
 from tillstar.plans import JOBS
 from tillstar.quality.facts import price_outliers, reporting_gaps
 
@@ -42,7 +42,28 @@ def test_the_bridge_separates_volume_price_and_range(spark):
     sales = [(1, 2021, 10, 5), (1, 2022, 12, 6), (2, 2021, 1, 7), (3, 2022, 2, 4), (3, 2024, 1, 1)]
     facts = [(0, product, None, f"{year}-06-01", units, price) for product, year, units, price in sales]
     star = make_star(spark, products=[(key, "", None, None) for key in (1, 2, 3)], facts=facts)
-    assert rows_of(revenue_bridge(star)) == [(None, 2022, 57, 10.0, 12.0, 8, -7, 80)]
+    assert rows_of(revenue_bridge(star)) == [
+        (None, 2022, 57, 10.0, 12.0, 8, -7, 0, 80),
+        (None, 2023, 80, 0.0, 0.0, 0, -80, 0, 0),
+        (None, 2024, 0, 0.0, 0.0, 1, 0, 0, 1),
+    ]
+
+
+def test_the_bridge_shows_launched_and_lost_categories_and_returns(spark):
+    sales = [(1, 2021, 5, 10), (1, 2022, 5, 10), (1, 2022, -2, 10), (2, 2022, 1, 9), (3, 2021, 1, 4)]
+    facts = [(0, product, None, f"{year}-06-01", units, price) for product, year, units, price in sales]
+    products = [(key, "", None, name) for key, name in enumerate(["Kept", "Launched", "Lost"], 1)]
+    assert rows_of(revenue_bridge(make_star(spark, products=products, facts=facts))) == [
+        ("Kept", 2022, 50, 0.0, 0.0, 0, 0, -20, 30),
+        ("Launched", 2022, 0, 0.0, 0.0, 9, 0, 0, 9),
+        ("Lost", 2022, 4, 0.0, 0.0, 0, -4, 0, 0),
+    ]
+
+
+def test_every_outlet_is_ranked_and_nothing_else(spark):
+    facts = [(0, None, outlet, None, quantity, 10) for outlet, quantity in [(1, -1), (3, 2), (None, 9), (8, 9)]]
+    star = make_star(spark, retailers=[(key, "", None, None) for key in (1, 2, 3)], facts=facts)
+    assert in_order(sales_by_outlet(star)) == [(3, 20), (2, 0), (1, -10)]
 
 
 def test_the_bridge_adds_up(spark):

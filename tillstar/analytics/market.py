@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import year_and_month
-from tillstar.functions.money import ratio, sale_count, sums, total_quantity, total_sales
+from tillstar.functions.money import line_amount, ratio, sale_count, sums, total_quantity, total_sales
 from tillstar.operators.joins import Lookup, look_up
 from tillstar.operators.ordering import rank_within, running_totals
 from tillstar.schema import Star
@@ -47,7 +47,7 @@ def brand_shares(star: Star) -> DataFrame:
     shares = look_up(brands, Lookup(markets, market, nulls_match=True), spread_by="brand").select(
         *brands.columns, ratio("total_sales", "market_sales").alias("market_share")
     )
-    return rank_within(shares, "brand_rank", market, [F.desc("total_sales")])
+    return rank_within(shares, "brand_rank", market, "total_sales")
 
 
 def abc_classes(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -103,32 +103,42 @@ def revenue_bridge(star: Star) -> DataFrame:
 
     Products sold in both years give ``volume_effect`` (their change in units at last year's average
     price) and ``price_effect`` (the rest of their change). The others give ``new_products`` and
-    ``lost_products``. The four add up to ``total_sales - prior_sales``. Only sales with a positive
-    quantity count, and a category appears for the years in which it sold both then and the year before.
+    ``lost_products``, and facts with a negative quantity give ``returns_effect``. The five add up to
+    ``total_sales - prior_sales``. A category that is launched or lost counts as 0 in the year that it lacks.
+    The first year of the warehouse has nothing to be compared with.
     """
-    yearly = (
-        star.facts.where("sale_date IS NOT NULL AND quantity > 0")
+    is_sale, amount = F.col("quantity") > 0, line_amount()
+    yearly = materialize(
+        star.facts.dropna(subset="sale_date")
         .groupBy("product_id", F.year("sale_date").alias("sold_in"))
-        .agg(F.struct(total_sales(), total_quantity()).alias("sold"))
+        .agg(
+            F.sum(F.when(is_sale, amount)).alias("sales"),
+            F.sum(F.when(is_sale, F.col("quantity"))).alias("units"),
+            F.sum(F.when(~is_sale, amount)).alias("returns"),
+        )
     )
-    side_by_side = (
-        yearly.withColumn("year", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
-        .groupBy("product_id", "year")
-        .agg(F.expr("max(if(year = sold_in, sold, NULL)) AS now"), F.expr("max(if(year > sold_in, sold, NULL)) AS old"))
+    in_both_years = (
+        F.expr(f"max(if(year {test} sold_in, {name}, NULL)) AS {side}_{name}")
+        for side, test in (("new", "="), ("old", ">"))
+        for name in ("sales", "units", "returns")
     )
-    kept_change = F.expr("now.total_sales - old.total_sales")
-    volume = F.expr("double(old.total_sales) * (now.total_quantity - old.total_quantity) / old.total_quantity")
+    first_year, last_year = (yearly.agg(end("sold_in")).scalar() for end in (F.min, F.max))
+    volume = "double(old_sales) * (new_units - old_units) / old_units"
+    steps = {
+        "prior_sales": "nvl(old_sales, 0) + nvl(old_returns, 0)",
+        "volume_effect": volume,
+        "price_effect": f"new_sales - old_sales - {volume}",
+        "new_products": "if(old_sales IS NULL, new_sales, 0)",
+        "lost_products": "if(new_sales IS NULL, 0 - old_sales, 0)",
+        "returns_effect": "nvl(new_returns, 0) - nvl(old_returns, 0)",
+        "total_sales": "nvl(new_sales, 0) + nvl(new_returns, 0)",
+    }
     return (
-        side_by_side.join(star.products, "product_id")
+        yearly.withColumn("year", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
+        .where((F.col("year") > first_year) & (F.col("year") <= last_year))
+        .groupBy("product_id", "year")
+        .agg(*in_both_years)
+        .join(star.products, "product_id")
         .groupBy("category", "year")
-        .agg(
-            F.sum("old.total_sales").alias("prior_sales"),
-            F.sum(volume).alias("volume_effect"),
-            F.sum(kept_change - volume).alias("price_effect"),
-            F.expr("sum(now.total_sales) FILTER (WHERE old IS NULL) AS new_products"),
-            F.expr("sum(0 - old.total_sales) FILTER (WHERE now IS NULL) AS lost_products"),
-            F.sum("now.total_sales").alias("total_sales"),
-        )
-        .dropna(subset=["prior_sales", "total_sales"])
-        .fillna(0)
+        .agg(*(F.expr(f"nvl(sum({value}), 0) AS {name}") for name, value in steps.items()))
     )

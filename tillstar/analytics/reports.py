@@ -47,6 +47,13 @@ def sales_by_product(star: Star) -> DataFrame:
     return sort_by_measure(per_name, "total_sales", "name")
 
 
+def sales_by_outlet(star: Star) -> DataFrame:
+    """Revenue per row of the retailer dimension, highest first. An outlet without sales has 0."""
+    sold = star.facts.groupBy("retailer_id").agg(total_sales())
+    outlets = star.retailers.select("retailer_id").join(sold, "retailer_id", "left").fillna(0, "total_sales")
+    return sort_by_measure(outlets, "total_sales", "retailer_id")
+
+
 def sales_by_month_channel(star: Star) -> DataFrame:
     """Revenue and units per month number and channel. The same month of different years is merged."""
     report = (
@@ -92,7 +99,7 @@ def save_reports(star: Star, folder: str) -> dict[str, DataFrame]:
 
 def rank_products(star: Star) -> DataFrame:
     """Every product's ``sales_rank`` by revenue within its retailer and category."""
-    return rank_within(shelf_totals(star), "sales_rank", SHELF, [F.desc("total_sales")])
+    return rank_within(shelf_totals(star), "sales_rank", SHELF, "total_sales")
 
 
 def compare_best_sellers(old: Star, new: Star) -> DataFrame:

@@ -37,10 +37,10 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], after
     return stored.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
 
 
-def _with_carry(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], values: dict[str, Column]
+def running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
-    """Slice the rows, and give each, under the names in ``values``, its group's sums in earlier slices."""
+    """Add, for each named value, its sum over the group up to this row. ``order`` must have no ties."""
     stored = materialize(_sliced(rows, [*groups, *order]))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -49,21 +49,34 @@ def _with_carry(
         .withColumns({name: F.sum(name).over(earlier) for name in values})
         .dropna(how="all", subset=list(values))
     )
-    # Only the group in which a slice begins can have earlier slices, so this is at most one row per slice.
-    return join_null_safe(stored, F.broadcast(carried), [*groups, "_slice"], "left")
-
-
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add, for each named value, its sum over the group up to this row. ``order`` must have no ties."""
     so_far = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far) for name, value in values.items()}
-    return _with_carry(rows, groups, order, values).withColumns(totals).drop("_slice")
+    # Only the group in which a slice begins can have earlier slices, so this is at most one row per slice.
+    return join_null_safe(stored, F.broadcast(carried), [*groups, "_slice"], "left").withColumns(totals).drop("_slice")
 
 
-def rank_within(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add the row's rank in its group. Tied rows stay in one slice, share a rank and leave a gap: 1, 1, 3."""
-    in_slice = F.rank().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
-    carried = _with_carry(rows, groups, order, {name: F.lit(1)})
-    return carried.withColumn(name, (F.coalesce(name, F.lit(0)) + in_slice).cast("int")).drop("_slice")
+def rank_within(rows: DataFrame, name: str, groups: Sequence[str], measure: str) -> DataFrame:
+    """Add the row's rank in its group, the highest ``measure`` first. Tied rows share a rank and leave a gap: 1, 1, 3.
+
+    Tied rows are spread over slices like any others. A slice therefore learns from those before it not only how
+    many rows its first group has had, but also the measure with which they ended and the rank of that.
+    """
+    stored = materialize(_sliced(rows, [*groups, F.desc(measure), F.xxhash64(*rows.columns)]))
+    in_group = Window.partitionBy(*groups).orderBy("_slice")
+    in_tie = Window.partitionBy(*groups, "_last.value").orderBy("_slice")
+    so_far = F.sum("_rows").over(in_group)
+    ending = F.struct(so_far.alias("rows"), "_last.value", (so_far - F.sum("_last.ties").over(in_tie)).alias("ahead"))
+    carried = (
+        stored.groupBy(*groups, "_slice", measure)
+        .agg(F.struct(F.col(measure).alias("value"), F.count("*").alias("ties")).alias("_tie"))
+        .groupBy(*groups, "_slice")
+        .agg(F.sum("_tie.ties").alias("_rows"), F.min("_tie").alias("_last"))
+        .withColumn("_ending", ending)
+        .select(*groups, "_slice", F.lag("_ending").over(in_group).alias("_before"))
+        .where("_before IS NOT NULL")
+    )
+    in_slice = F.rank().over(Window.partitionBy(*groups, "_slice").orderBy(F.desc(measure)))
+    continues_tie = F.col(measure).eqNullSafe(F.col("_before.value"))
+    ahead = F.coalesce(F.when(continues_tie, F.col("_before.ahead")), "_before.rows", F.lit(0))
+    placed = join_null_safe(stored, F.broadcast(carried), [*groups, "_slice"], "left")
+    return placed.withColumn(name, (ahead + in_slice).cast("int")).drop("_slice", "_before")

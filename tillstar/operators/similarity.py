@@ -1,16 +1,20 @@
-"""Find similar texts and similar sets, exactly, without comparing each with every other."""
+"""Find similar texts and similar sets without comparing each with every other."""
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Lookup, look_up
-from tillstar.operators.ordering import running_totals
+from tillstar.operators.picking import first_few
 from tillstar.scratch import materialize
 
+_HASHES_PER_BAND = 4
+_MISS_RATE = 1e-5
+_SKETCH_ITEMS = 1000
+
 
 def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     """One row per way to put a wildcard into the text, in place of a character or between two.
@@ -23,43 +27,47 @@ def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """The owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least the threshold.
+def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
+    """The owners ``a < b`` that agree in a band of their MinHash signatures.
 
-    ``members`` has the non-null columns ``owner`` and ``item``. With each set ordered from its rarest
-    item on, two similar sets must share one of their first few items, so common items pair nobody
-    (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    There are enough bands to miss only one in 100,000 pairs at the threshold, and fewer above it.
     """
-    least = F.lit(Decimal(str(threshold)))
-    members = materialize(members.select("owner", "item").distinct())
-    frequencies = members.groupBy("item").agg(F.count("*").alias("owners")).where("owners > 1")
-    shared = look_up(members, Lookup(materialize(frequencies), ["item"], "left"), spread_by="owner")
+    band_misses = max(1 - threshold**_HASHES_PER_BAND, _MISS_RATE)
+    bands = math.ceil(math.log(_MISS_RATE) / math.log(band_misses))
+    least_hashes = (F.min(F.xxhash64("item", "band", F.lit(place))) for place in range(_HASHES_PER_BAND))
+    signatures = materialize(
+        items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
+    )
+    left, right = (signatures.selectExpr("bucket", f"owner AS {side}") for side in "ab")
+    return look_up(left, Lookup(right, ["bucket"]), spread_by="a").where("a < b").select("a", "b").distinct()
 
-    # Most owners drop out here: too much of their set is theirs alone.
-    sizes = shared.groupBy("owner").agg(F.count("*").alias("size"), F.count("owners").alias("shared"))
-    hopefuls = materialize(sizes.where(F.col("shared") >= least * F.col("size")).drop("shared"))
-    items = materialize(look_up(shared.dropna(), Lookup(hopefuls, ["owner"]), spread_by="item"))
 
-    # ``rest`` counts an item and the commoner ones: the most that a pair first meeting there can share.
-    ranked = running_totals(items, ["owner"], [F.desc("owners"), "item"], rest=F.lit(1))
-    size, rest = F.col("size"), F.col("rest")
-    smaller = ranked.where(rest * (1 + least) >= 2 * least * size).selectExpr(
-        "item", "owner AS a", "size AS a_size", "rest AS a_rest"
-    )
-    larger = ranked.where(rest >= least * size).selectExpr("item", "owner AS b", "size AS b_size", "rest AS b_rest")
-    needed = least * (F.col("a_size") + F.col("b_size"))
-    candidates = (
-        smaller.join(larger, "item")
-        .where("a_size < b_size OR (a_size = b_size AND a < b)")
-        .where(F.least("a_rest", "b_rest") * (1 + least) >= needed)
-        .select("a", "b", "a_size", "b_size")
-        .distinct()
+def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """The owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least the threshold.
+
+    ``members`` has the non-null columns ``owner`` and ``item``. Candidates are judged on the thousand items of each
+    set with the least hashes, so a pair costs the same however large its sets are. For smaller sets that is
+    exact. For larger ones the similarity has a standard error of 0.016 at most, and to lose no pair, those up to
+    four errors below the threshold are returned too.
+    """
+    hashed = members.select("owner", F.xxhash64("item").alias("item")).distinct()
+    # Ranges keep an ordinary owner in one task, where its signature is finished, and split a huge one.
+    items = materialize(hashed.repartitionByRange("owner", "item"))
+    sketches = materialize(
+        first_few(items, ["owner"], ["item"], _SKETCH_ITEMS)
+        .groupBy("owner")
+        .agg(F.collect_list("item"), F.when(F.count("*") == _SKETCH_ITEMS, F.max("item")))
+        .toDF("owner", "items", "reach")
     )
+    sides = (Lookup(sketches.toDF(side, f"{side}_items", f"{side}_reach"), [side]) for side in "ab")
+    pairs = look_up(materialize(candidate_pairs(items, threshold)), *sides, spread_by=F.struct("a", "b"))
+    # Up to the lower reach, both sketches hold all items of their sets.
+    in_union = "size(filter(array_union(a_items, b_items), item -> item <= least(a_reach, b_reach, item)))"
+    allowance = F.when(F.least("a_reach", "b_reach").isNull(), 0).otherwise(4 * 0.5 / math.sqrt(_SKETCH_ITEMS))
     return (
-        candidates.join(items.selectExpr("owner AS a", "item"), "a")
-        .join(items.selectExpr("owner AS b", "item"), ["b", "item"], "left_semi")
-        .groupBy(*candidates.columns)
-        .count()
-        .where(F.col("count") * (1 + least) >= needed)
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "count / (a_size + b_size - count) AS similarity")
+        pairs.withColumn("similarity", F.expr(f"size(array_intersect(a_items, b_items)) / {in_union}"))
+        .where(F.col("similarity") >= threshold - allowance)
+        .select("a", "b", "similarity")
     )

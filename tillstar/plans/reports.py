@@ -63,8 +63,7 @@ def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def outlets_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outlets sorted by their revenue, highest first."""
-    outlets = read_table(spark, data_dir, FACTS).groupBy("retailer_id").agg(money.total_sales())
-    return reports.sort_by_measure(outlets, "total_sales", "retailer_id")
+    return reports.sales_by_outlet(read_star(spark, data_dir))
 
 
 @job
@@ -142,7 +141,7 @@ def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly change in revenue, split into volume, price, new products and lost products."""
+    """Each category's yearly change in revenue, split into volume, price, new and lost products, and returns."""
     return market.revenue_bridge(read_star(spark, data_dir))
 
 
