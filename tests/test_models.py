@@ -6,9 +6,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import DATES
 from tests.support import data_dir, day, in_order, make_feed, make_star, query, rows_of, values_of
+from tillstar.functions.text import plain_words
 from tillstar.matching.products import match_products, with_catalogue_spelling
 from tillstar.models.anomalies import unusual_days
 from tillstar.models.categories import predict_categories
@@ -100,10 +102,24 @@ def test_the_forecast_covers_complete_weeks_and_cannot_see_them(spark, last_sale
     assert units == pytest.approx([10] * 8)
 
 
-def test_a_category_unsold_for_over_a_year_is_forecast_to_stay_so(spark):
-    facts = [(1, 1, None, "2022-01-03", 50, 1), (2, 1, None, "9999-12-26", 1, 1)]
-    forecasts = backtest_demand(make_star(spark, products=[(1, "", None, "Toys")], facts=facts))
-    assert values_of(forecasts, "forecast_units") == [0.0] * 8
+def test_history_before_a_long_pause_still_counts(spark):
+    def forecast(early_units):
+        mondays = [day("2018-01-01") + datetime.timedelta(weeks=week) for week in range(200)]
+        facts = [(0, 1, None, monday, early_units, 1) for monday in mondays[:60]]
+        facts += [(0, 1, None, monday, 100, 1) for monday in mondays[160:]]
+        star = make_star(spark, products=[(1, "", None, "Toys")], facts=facts)
+        return sum(values_of(coming_demand(star), "forecast_units"))
+
+    assert forecast(50) > forecast(100) == pytest.approx(800)
+
+
+@pytest.mark.parametrize("misdated", ["2032-05-05", "2023-01-20", "1023-01-20"])
+def test_one_misdated_sale_does_not_move_the_forecast(spark, misdated):
+    star = read_star(spark, data_dir("sf0.01"))
+    stray = make_star(spark, facts=[(0, 1, None, misdated, 1, 1)]).facts
+    usual, disturbed = (coming_demand(one).toPandas() for one in (star, star._replace(facts=star.facts.union(stray))))
+    assert set(disturbed["week_start"]) == set(usual["week_start"])
+    assert disturbed["forecast_units"].sum() == pytest.approx(usual["forecast_units"].sum(), rel=0.01)
 
 
 def test_the_coming_weeks_continue_the_season(spark):
@@ -137,6 +153,17 @@ def test_equal_profiles_share_a_segment(spark):
     assert set(rows_of(retailer_segments(star), "segment", "distance")) == {(0, 0.0)}
 
 
+@pytest.mark.parametrize(("categories", "profiles"), [(200, 1), (200, 3), (200, 5), (1024, 2)])
+def test_few_profiles_over_many_categories_are_told_apart(spark, categories, profiles):
+    # Each profile sells one run of the categories; with 1024, the same pattern 512 places apart.
+    products = [(key, "", None, f"category {key:04}") for key in range(categories)]
+    sold = [(key, outlet) for outlet in range(41) for key in range(categories)]
+    facts = [(0, key, outlet, None, 1, 1) for key, outlet in sold if key * profiles // categories == outlet % profiles]
+    found = rows_of(retailer_segments(make_star(spark, products=products, facts=facts)))
+    assert len(found) == 41 and len({segment for _, _, segment, _ in found}) == profiles
+    assert [distance for *_, distance in found] == pytest.approx([0] * 41)
+
+
 def test_recommendations_are_new_complete_and_better_than_popularity(spark, folder, awkward_dir):
     sql = """
         SELECT retailer_id, list(product_id) FILTER (sale_date < '2022-07-01') AS before,
@@ -167,6 +194,7 @@ def test_feed_products_find_their_warehouse_product(spark):
         (5, "Garden Hose", None, None),
         (6, "Garden Hose Reel", None, None),
         (7, "Pan", "Acme", None),
+        (8, "Kettle", "Acme", None),
     ]
     expected = {
         ("1", "Crème Syrup K120", "Acme"): (1, "exact"),
@@ -178,8 +206,10 @@ def test_feed_products_find_their_warehouse_product(spark):
         ("6", "Crème Syrup K120", "Bolt"): (None, "new"),
         ("7", "compact steamer", "Bolt"): (4, "spelling"),
         ("8", "Compact Steamer", None): (None, "new"),
-        ("9", "Garden Hose Reel\nsecond choice", "Bolt"): (6, "extended_name"),
+        ("9", "Garden Hose Reel", "Bolt"): (6, "spelling"),
+        ("9", "Garden Hose Reel\nsecond choice", "Bolt"): (6, "same_source_id"),
         ("10", "Pen", "Acme"): (None, "new"),
+        ("11", "Ketle", "Acme"): (8, "typo"),
     }
     fields = ("product_id", "product_name", "brand")
     feed = make_feed(spark, *(dict(zip(fields, product), category="Food") for product in expected))
@@ -198,6 +228,32 @@ def test_misspelt_copies_of_the_catalogue_are_matched_back(spark):
     assert (matches["matched_name"].str.lower().str.split() == matches["name"].str.lower().str.split()).mean() >= 0.95
 
 
+def test_a_longer_name_is_another_product_and_no_attribute_is_erased(spark):
+    catalogue = [(1, "Garden Hose", None, "Garden"), (2, "Coffee Machine", None, None)]
+    products = make_star(spark, products=catalogue).products
+    sent = [
+        ("1", "Garden Hose Reel", None, "Tools"),
+        ("2", "Coffee Machine Descaler 500", "Bolt", "Cleaning"),
+        ("3", "Coffee Machine", "Bolt", "Kitchen"),
+    ]
+    fields = ("product_id", "product_name", "brand", "category")
+    sales = sound_rows(make_feed(spark, *(dict(zip(fields, product)) for product in sent)))
+    assert values_of(match_products(sales, products), "match_type") == ["new", "new", "spelling"]
+    respelt = with_catalogue_spelling(sales, products)
+    assert rows_of(respelt, *fields) == [*sent[:2], ("3", *catalogue[1][1:])]
+    assert rows_of(respelt, "product_id", *(f"sent_{name}" for name in fields[1:])) == sent
+
+
+def test_withheld_products_without_a_twin_are_new(spark):
+    products = read_star(spark, data_dir("sf0.01")).products.withColumn("plain", F.array_join(plain_words("name"), ""))
+    catalogue = products.where("product_id % 5 != 0")
+    feed = products.join(catalogue, "plain", "left_anti").selectExpr(
+        "product_id AS row_no", "string(product_id)", "name AS product_name", "brand", "category"
+    )
+    outcomes = values_of(match_products(feed, catalogue.drop("plain")), "match_type")
+    assert len(outcomes) > 50 and outcomes.count("new") >= 0.95 * len(outcomes)
+
+
 def test_respelt_sales_add_only_the_products_that_are_really_new(spark, store):
     star = publish_star(store, make_star(spark, products=[(5, "Steel Kettle", "Acme", None)])).star()
     names = {"1": "STEEL kettle", "2": "Steel Kettle Mk2", "3": "Lamp"}
@@ -225,7 +281,8 @@ def seasonal_market(spark, leave_out=lambda outlet, date: False, extra=()):
 def test_planted_events_are_flagged_and_ordinary_peaks_are_not(spark):
     extra = [(1, 3, "2021-02-02", 2, 10)] * 15 + [(1, 4, "2022-03-01", 2, 1000), (1, 0, "1000-01-01", 2, 10)]
     star = seasonal_market(spark, lambda outlet, date: (outlet, date) == (0, day("2022-07-09")), extra)
-    flagged = set(rows_of(unusual_days(star), "scope", "retailer_id", "sale_date", "measure", "direction"))
+    single_days = unusual_days(star).where("days = 1")
+    flagged = set(rows_of(single_days, "scope", "retailer_id", "sale_date", "measure", "direction"))
     planted = {
         ("outlet", 0, day("2022-07-09"), "sale_count", "low"),
         ("category", None, day("2022-07-09"), "sale_count", "low"),
@@ -236,6 +293,41 @@ def test_planted_events_are_flagged_and_ordinary_peaks_are_not(spark):
     assert len({flag[2] for flag in flagged}) <= 5
 
 
+def steady_market(spark, outlets, silences=(), extra=()):
+    """Outlets that each sell for 50 on every day of 2022, but for 60 days from the day given for them."""
+    facts = [
+        (0, 1, outlet, day("2022-01-01") + datetime.timedelta(days=offset), 1, 50)
+        for outlet in range(outlets)
+        for offset in range(365)
+        if not (outlet < len(silences) and 0 <= offset - silences[outlet] < 60)
+    ]
+    return make_star(spark, products=[(1, "", None, "Garden")], facts=[*facts, *extra])
+
+
+def test_a_refund_day_and_a_silent_stretch_are_flagged_low(spark):
+    star = steady_market(spark, 2, [100], [(0, 1, 1, "2022-02-01", -1000, 50), (0, 1, 1, "2022-03-01", 1000, 50)])
+    flagged = unusual_days(star).where("scope = 'outlet'")
+    assert rows_of(flagged, "retailer_id", "sale_date", "days", "measure", "direction") == [
+        (0, day("2022-04-11"), 60, "silence", "low"),
+        (1, day("2022-02-01"), 1, "ticket", "low"),
+        (1, day("2022-03-01"), 1, "ticket", "high"),
+    ]
+
+
+def test_a_thin_outlets_own_weekday_pattern_is_learned(spark):
+    # A market stall with three sales on Saturdays, and once six on a Saturday and on a Tuesday.
+    saturdays = [day("2022-01-01") + datetime.timedelta(weeks=week) for week in range(52)]
+    dates = [*saturdays, saturdays[20], "2022-06-07", "2022-06-07"] * 3
+    flagged = unusual_days(steady_market(spark, 9, extra=[(0, 1, 99, date, 1, 50) for date in dates]))
+    assert values_of(flagged.where("retailer_id = 99"), "sale_date") == [day("2022-06-07")]
+
+
+@pytest.mark.parametrize(("outlets", "silences"), [(2, [60]), (2, [60, 200]), (1, [60])])
+def test_each_silence_is_estimated_however_few_outlets_remain(spark, outlets, silences):
+    market = completed_market(steady_market(spark, outlets, silences, [(0, 1, 0, "1000-01-01", 1, 50)]))
+    assert sum(values_of(market, "unreported_sales")) == pytest.approx(3000 * len(silences), rel=0.01)
+
+
 def test_revenue_removed_from_the_market_is_estimated_back(spark):
     def silent(outlet, date):
         return outlet in (0, 1) and day("2022-05-20") <= date <= day("2022-07-10")
@@ -271,7 +363,7 @@ def test_flagged_days_are_exceptional_and_show_their_true_sales(spark, folder, a
     assert all(counts.get(tuple(key), 0) == count and math.isfinite(score) for *key, count, score in flagged)
     if folder == awkward_dir:
         # Four fifths of these sales are heaped on a few dates, which are thus the unusual ones.
-        assert {date.isoformat() for _, _, date, _, _ in flagged} == set(DATES)
+        assert {date.isoformat() for _, _, date, count, _ in flagged if count} == set(DATES)
     else:
         assert 0 < len(flagged) < 0.01 * len(counts)
 

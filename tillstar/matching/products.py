@@ -13,8 +13,12 @@ from tillstar.operators.similarity import with_edit_patterns
 from tillstar.operators.star import PRODUCT
 from tillstar.scratch import materialize, materialize_all
 
-# A typo is assumed only in names of at least this many letters and digits: "pan" is not "pen".
-SHORTEST_NAME_WITH_TYPO = 8
+# A misspelt name scores the share of its characters that agree, plus a bonus each for an equal brand and category.
+# So a short name needs those to vouch for it, and "pan" is never "pen".
+LEAST_TYPO_SCORE = 0.875
+ATTRIBUTE_BONUS = 0.1
+# What may follow a name, run together, in a new version of the same product.
+VERSION_SUFFIX = "((mk|mark|v|ver|version|gen|rev)([0-9]+|[ivx]+))+"
 
 
 def identity_groups(sales: DataFrame) -> DataFrame:
@@ -32,8 +36,9 @@ def identity_groups(sales: DataFrame) -> DataFrame:
 
 
 def _with_plain_forms(products: DataFrame, key: str) -> DataFrame:
-    """Add the name's ``words``, those words run together as ``plain``, and the brand likewise as ``maker``."""
-    forms = {"words": plain_words("product_name"), "maker": F.array_join(plain_words("brand"), "")}
+    """Add the name's ``words``, those words run together as ``plain``, and the brand and category likewise."""
+    forms = {form: F.array_join(plain_words(name), "") for form, name in (("maker", "brand"), ("shelf", "category"))}
+    forms["words"] = plain_words("product_name")
     return spread_out(products, key).withColumns(forms).withColumn("plain", F.array_join("words", ""))
 
 
@@ -44,13 +49,13 @@ def _name_keys(products: DataFrame, *columns: str) -> DataFrame:
         labels = F.xxhash64(*parts).alias("key"), F.lit(match_type).alias("match_type"), doubt.alias("doubt")
         return rows.select(*columns, *labels)
 
+    named = products.where("plain != ''")
     # Digits tell models apart, so a typo must leave them alone.
-    long_names = products.where(F.length("plain") >= SHORTEST_NAME_WITH_TYPO)
-    patterns = with_edit_patterns(long_names.withColumn("digits", F.regexp_replace("plain", "[^0-9]+", "")), "plain")
+    patterns = with_edit_patterns(named.withColumn("digits", F.regexp_replace("plain", "[^0-9]+", "")), "plain")
     return union_all(
         [
             keyed(products, "exact", F.lit(0), F.to_json(F.struct(*PRODUCT.attributes))),
-            keyed(products.where("plain != ''"), "spelling", F.lit(1), "plain"),
+            keyed(named, "spelling", F.lit(1), "plain"),
             keyed(patterns, "typo", F.size("words") + 1, "digits", "before", "after"),
         ]
     )
@@ -87,6 +92,25 @@ def _catalogue_index(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+def _confirmed(hits: DataFrame, offered: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The hits that hold up when the whole names and the attributes are compared. Keys only propose."""
+    traits = "struct(plain, maker, shelf)"
+    sides = (
+        Lookup(offered.selectExpr("row_no", f"{traits} AS sent"), ["row_no"]),
+        Lookup(catalogue.selectExpr(PRODUCT.key, f"{traits} AS known"), [PRODUCT.key]),
+    )
+    likeness = F.expr("1 - 1 / greatest(length(sent.plain), length(known.plain), 1)")
+    vouchers = sum(F.expr(f"int(sent.{form} = known.{form} AND sent.{form} != '')") for form in ("maker", "shelf"))
+    is_version = F.expr("substring(sent.plain, length(known.plain) + 1)").rlike(f"^{VERSION_SUFFIX}$")
+    same_shelf = F.expr("sent.shelf = known.shelf OR '' IN (sent.shelf, known.shelf)")
+    holds = (
+        F.when(F.col("match_type") == "typo", likeness + ATTRIBUTE_BONUS * vouchers >= LEAST_TYPO_SCORE)
+        .when(F.col("match_type") == "extended_name", is_version & same_shelf)
+        .otherwise(True)
+    )
+    return look_up(materialize(hits), *sides, spread_by="row_no").where(holds)
+
+
 def _matched_by_name(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct feed products, each with the ``product_key`` and ``match_type`` of its least doubtful hit."""
     members = sound_rows.groupBy(*PRODUCT.identity).agg(F.min("row_no").alias("row_no"))
@@ -94,7 +118,7 @@ def _matched_by_name(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     offered, catalogue = materialize_all(_with_plain_forms(members, "row_no"), _with_plain_forms(stored, PRODUCT.key))
     probes = _probes(offered)
     index = materialize(_catalogue_index(catalogue, probes))
-    hits = look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no")
+    hits = _confirmed(look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no"), offered, catalogue)
     best = hits.groupBy("row_no").agg(F.min(F.struct("doubt", "brand_doubt", PRODUCT.key, "match_type")).alias("hit"))
     return materialize(offered.join(best.select("row_no", "hit.*"), "row_no", "left"))
 
@@ -114,9 +138,10 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     """Find the warehouse ``product_key`` of each distinct feed product, and say how in ``match_type``.
 
     In order of preference: ``exact``; ``spelling`` (case, accents, spacing or category differ);
-    ``extended_name`` (words such as "Mk2" were added); ``typo``; ``same_source_id`` (its other names are
-    matched); else ``new``. Brands must agree unless one side has none. Each name key leads to at most one
-    warehouse product, so the work grows with the number of names, not of pairs.
+    ``extended_name`` (a version such as "Mk2" was added, in the same category); ``typo``; ``same_source_id``
+    (its other names are matched); else ``new``. Any other added words make another product: a hose reel is no
+    hose. Brands must agree unless one side has none. Each name key leads to at most one warehouse product, so
+    the work grows with the number of names, not of pairs.
     """
     matched = _completed_by_source_id(_matched_by_name(sound_rows, products))
     names = products.select(F.col("product_id").alias(PRODUCT.key), F.col("name").alias("matched_name"))
@@ -127,15 +152,17 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
 def with_catalogue_spelling(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Give each sale of a matched product the warehouse's name, brand and category for it.
 
-    Appending such sales then reuses the warehouse's product rather than adding a variant of it.
+    Appending such sales then reuses the warehouse's product rather than adding a variant of it. Nothing is
+    lost: what the feed said stays in ``sent_product_name``, ``sent_brand`` and ``sent_category``.
     """
     sales = materialize(sales)
     spellings = PRODUCT.from_stored(products).select(PRODUCT.key, F.struct(*PRODUCT.attributes).alias("known"))
     matches = match_products(sales, products).select(*PRODUCT.identity, PRODUCT.key)
     known = materialize(look_up(matches, Lookup(spellings, [PRODUCT.key]), spread_by=F.struct(*PRODUCT.identity)))
     respelt = F.coalesce("known", F.struct(*PRODUCT.attributes))
+    sent = {f"sent_{name}": F.col(name) for name in PRODUCT.attributes}
     return (
         look_up(sales, Lookup(known, PRODUCT.identity, "left", nulls_match=True), spread_by="row_no")
-        .withColumns({name: respelt[name] for name in PRODUCT.attributes})
-        .select(*sales.columns)
+        .withColumns(sent | {name: respelt[name] for name in PRODUCT.attributes})
+        .select(*sales.columns, *sent)
     )

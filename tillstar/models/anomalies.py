@@ -2,121 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import with_attributes
-from tillstar.functions.money import ratio, sale_count, total_sales
-from tillstar.operators.joins import union_all
+from tillstar.functions.money import money_as_double, sale_count, total_sales
+from tillstar.models.day_scores import market_calendar, score_days
+from tillstar.models.trading import observed_days
+from tillstar.operators.joins import spread_out, union_all
 from tillstar.schema import PRODUCTS, Star
 
 SERIES = ("retailer_id", "category")
-
-# A series departs from the market's pattern only as far as its own sales outweigh this many.
-PRIOR_SALES = 10
-# A longer pause is a closure, or ends in a misdated sale. Its days are not part of the series.
-LONGEST_PAUSE_DAYS = 365
-# Sales come in baskets, so two or three on one day are no event even at the quietest outlet.
-LEAST_EXPECTED_SALES = 0.1
-# Even where the ticket never varies, a change of a few percent is no event.
-LEAST_TICKET_SCATTER = 0.05
+_SCORED_SCHEMA = (
+    "day bigint, days bigint, sale_count bigint, expected_count double, total_sales double, expected_sales double, "
+    "measure string, score double, retailer_id bigint, category string"
+)
 
 
 def _daily_series(star: Star) -> DataFrame:
-    measures = sale_count(), total_sales()
-    outlets = star.facts.dropna(subset="retailer_id").groupBy("retailer_id", "sale_date").agg(*measures)
-    categories = with_attributes(star, PRODUCTS).groupBy("category", "sale_date").agg(*measures)
-    return union_all([outlets, categories]).dropna(subset="sale_date")
-
-
-def _with_idle_days(daily: DataFrame) -> DataFrame:
-    """Describe each series, and give a ``busy`` one a row of zeros for each day that it skipped.
-
-    Busy means a sale every other day at least, so the added rows stay in proportion to the sales.
-    For any other series a day without sales is never unusual.
-    """
-    series = Window.partitionBy(*SERIES)
-    until_next = F.datediff(F.lead("sale_date").over(series.orderBy("sale_date")), "sale_date")
-    sales, revenue = F.sum("sale_count").over(series), F.sum("total_sales").over(series).cast("double")
-    traits = {"level": sales / F.sum("covers").over(series), "ticket": revenue / sales}
-    described = (
-        daily.withColumn("covers", F.when(until_next <= LONGEST_PAUSE_DAYS, until_next).otherwise(1))
-        .withColumns(traits)
-        .withColumn("busy", F.col("level") >= 0.5)
-    )
-    last_covered = F.date_add("sale_date", F.when(F.col("busy"), F.col("covers") - 1).otherwise(0))
-    days = described.select("*", F.posexplode(F.sequence("sale_date", last_covered)).alias("idle", "day"))
-    zeroed = {name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0) for name in ("sale_count", "total_sales")}
-    return days.withColumns({**zeroed, "sale_date": F.col("day")})
-
-
-def _market_pattern(facts: DataFrame) -> DataFrame:
-    """How busy each weekday of each month is against the average trading day: 84 rows at most."""
-    days = facts.dropna(subset="sale_date").groupBy("sale_date").count()
-    cells = days.groupBy(F.month("sale_date").alias("month"), F.weekday("sale_date").alias("weekday"))
-    typical = cells.agg(F.median("count").alias("typical"))
-    average = typical.agg(F.avg("typical")).scalar()
-    return typical.select("month", "weekday", (F.col("typical") / average).alias("pattern"))
-
-
-def _with_expected_count(days: DataFrame, market_pattern: DataFrame) -> DataFrame:
-    """Start from the series' level and the market's pattern; correct a busy series by its own season, week and year."""
-    days = (
-        days.withColumns({"month": F.month("sale_date"), "weekday": F.weekday("sale_date")})
-        .join(F.broadcast(market_pattern), ["month", "weekday"], "left")
-        .withColumn("expected_count", F.expr("level * coalesce(pattern, 1)"))
-    )
-    for cell in (F.weekofyear("sale_date"), F.col("weekday"), F.year("sale_date")):
-        peers = Window.partitionBy(*SERIES, cell)
-        sold, expected = (F.sum(name).over(peers) + PRIOR_SALES for name in ("sale_count", "expected_count"))
-        correction = F.when(F.col("busy"), sold / expected).otherwise(1)
-        days = days.withColumn("expected_count", F.col("expected_count") * correction)
-    return days
-
-
-def _with_scores(days: DataFrame) -> DataFrame:
-    """Score the number of sales and the average ticket in standard deviations of the series.
-
-    Counts are scored by their signed Poisson deviance, which holds for small counts too. Its median size
-    times 1.4826 shows, unmoved by the outliers, how much more than chance a busy series scatters.
-    """
-    series = Window.partitionBy(*SERIES)
-    sold, expected = F.col("sale_count"), F.greatest("expected_count", F.lit(LEAST_EXPECTED_SALES))
-    deviance = 2 * (F.coalesce(sold * F.log(sold / expected), F.lit(0.0)) - sold + expected)
-    scatter = 1.4826 * F.median(F.when(F.col("busy"), F.abs("surprise"))).over(series)
-    # An average over fewer sales than usual scatters more.
-    thinness = F.sqrt(F.greatest(F.try_divide("level", sold), F.lit(1.0)))
-    ticket_scatter = thinness * F.greatest(F.stddev("log_ticket").over(series), F.lit(LEAST_TICKET_SCATTER))
-    return days.withColumns(
-        {
-            "surprise": F.signum(sold - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0))),
-            "log_ticket": F.log(ratio("total_sales", "sale_count")),
-        }
-    ).withColumns(
-        {
-            "count_score": F.col("surprise") / F.greatest(scatter, F.lit(1.0)),
-            "ticket_score": (F.col("log_ticket") - F.avg("log_ticket").over(series)) / ticket_scatter,
-        }
-    )
+    measures, day = (sale_count(), total_sales()), F.unix_date("sale_date").alias("day")
+    outlets = star.facts.dropna(subset="retailer_id").groupBy("retailer_id", day).agg(*measures)
+    categories = with_attributes(star, PRODUCTS).groupBy("category", day).agg(*measures)
+    return money_as_double(union_all([outlets, categories]).dropna(subset="day"))
 
 
 def unusual_days(star: Star, threshold: float = 4.0) -> DataFrame:
     """The days of each outlet and category whose ``score`` is at least ``threshold`` in either direction.
 
     Revenue is the number of sales times the average ticket. Both are scored, and ``measure`` names the
-    more surprising: lost or doubled deliveries show in ``sale_count``, misread prices in ``ticket``.
+    more surprising: lost or doubled deliveries show in ``sale_count``, misread prices and refunds in ``ticket``.
+    A ``silence`` of several ``days`` between two sales is scored as a whole, under its first date.
+
+    Every series, however thin, gets the same model. It has one row per day, so its task is small.
     """
-    days = _with_scores(_with_expected_count(_with_idle_days(_daily_series(star)), _market_pattern(star.facts)))
-    by_ticket = F.abs("ticket_score") > F.abs("count_score")
+    calendar = market_calendar(observed_days(star.facts))
+
+    def score_series(sold: pa.Table) -> pa.Table:
+        scored = score_days(calendar, sold.drop_columns(SERIES).to_pandas(), threshold)
+        columns = {name: pa.array(values) for name, values in scored.items()}
+        return pa.table(columns | {name: pa.repeat(sold[name][0], len(scored)) for name in SERIES})
+
     return (
-        days.select(
-            F.when(F.col("retailer_id").isNull(), "category").otherwise("outlet").alias("scope"),
+        spread_out(_daily_series(star), *SERIES)
+        .groupBy(*SERIES)
+        .applyInArrow(score_series, _SCORED_SCHEMA)
+        .selectExpr(
+            "nvl2(retailer_id, 'outlet', 'category') AS scope",
             *SERIES,
-            *("sale_date", "sale_count", "expected_count", "total_sales"),
-            F.expr("expected_count * ticket AS expected_sales"),
-            F.when(by_ticket, "ticket").otherwise("sale_count").alias("measure"),
-            F.when(by_ticket, F.col("ticket_score")).otherwise(F.col("count_score")).alias("score"),
+            "date_from_unix_date(day) AS sale_date",
+            *("days", "sale_count", "expected_count", "total_sales", "expected_sales", "measure", "score"),
+            "if(score > 0, 'high', 'low') AS direction",
         )
-        .where(F.abs("score") >= threshold)
-        .withColumn("direction", F.when(F.col("score") > 0, "high").otherwise("low"))
     )

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.models.segments import cluster_outlets
+from tillstar.models.clustering import cluster_outlets
 from tillstar.operators.joins import Lookup, look_up, spread_out
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.picking import first_few
 from tillstar.scratch import materialize
 
-# A range is hashed to this many coordinates, which bounds the largest outlet's vector and the cluster centres.
-RANGE_COORDINATES = 2**15
 WHOLE_MARKET = -1
 PLACES_PER_STEP = 4096
 
 
 def _peer_groups(listings: DataFrame, groups: int, seed: int) -> DataFrame:
-    code = F.pmod(F.xxhash64("product_id"), F.lit(8 * RANGE_COORDINATES))
-    ranges = listings.groupBy("retailer_id").agg(F.collect_set(code).alias("codes"))
-    vectors = HashingTF(inputCol="codes", outputCol="features", numFeatures=RANGE_COORDINATES).transform(ranges)
-    return cluster_outlets(vectors, KMeans(k=groups, seed=seed, maxIter=10, distanceMeasure="cosine"))
+    sizes = Lookup(materialize(listings.groupBy("retailer_id").count()), ["retailer_id"])
+    ranges = look_up(listings, sizes, spread_by="product_id")
+    profiles = materialize(ranges.selectExpr("retailer_id", "product_id AS item", "1 / sqrt(count) AS value"))
+    return cluster_outlets(profiles, groups, passes=6, by_angle=True, seed=seed)
 
 
 def _charts(listings: DataFrame, peers: DataFrame) -> DataFrame:

@@ -2,69 +2,72 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import week_start
 from tillstar.functions.money import sums
-from tillstar.numeric import WEEKS_PER_YEAR, continue_weekly_series
+from tillstar.models.trading import end_of_regular_trade, observed_days, week_numbers
+from tillstar.numeric import continue_weekly_series
 from tillstar.schema import Star
 from tillstar.scratch import materialize
 
+_WEEK_START = "date_from_unix_date(week * 7 - 3) AS week_start"
+
 
 def weekly_units(star: Star) -> DataFrame:
-    """Units sold per category and week, with the ``last_sale`` date in each."""
+    """Units sold per category and numbered ``week``, with the ``last_sale`` date in each."""
     return (
         star.facts.where("sale_date IS NOT NULL AND quantity > 0")
-        .groupBy("product_id", week_start("sale_date").alias("week_start"))
+        .groupBy("product_id", F.expr("int(floor((unix_date(sale_date) + 3) / 7)) AS week"))
         .agg(F.sum("quantity").alias("units"), F.max("sale_date").alias("last_sale"))
         .join(star.products.dropna(subset="category"), "product_id")
-        .groupBy("category", "week_start")
+        .groupBy("category", "week")
         .agg(*sums("units"), F.max("last_sale").alias("last_sale"))
     )
 
 
-def forecast(history: DataFrame, horizon: int) -> DataFrame:
-    """``forecast_units`` per category for weeks 0 to ``horizon - 1``, from its ``units`` in negative weeks.
+def forecast(weekly: DataFrame, observed: pd.Series, first_week: int, horizon: int) -> DataFrame:
+    """``forecast_units`` per category and ``week`` from ``first_week`` on, from all its ``units`` before that.
 
-    A category has one row per week, so its task is small whatever it sells. Sales from before a pause of
-    more than a year, often misdated ones, tell nothing.
+    A category sold nothing in an ``observed`` week that it lacks after its first. It has one row per week, so
+    its task is small whatever it sells.
     """
+    known_weeks = np.unique(week_numbers(observed.index))
+    coming = np.arange(first_week, first_week + horizon)
 
     def extrapolate(weeks: pd.DataFrame) -> pd.DataFrame:
-        marks = np.append(np.sort(weeks["week"]), 0)
-        first = marks[np.diff(marks, prepend=-np.inf) > WEEKS_PER_YEAR].max()
-        units = weeks.set_index("week")["units"].reindex(range(first, 0), fill_value=0).to_numpy(float)
-        expected = continue_weekly_series(units, horizon)
-        return pd.DataFrame({"category": weeks["category"].iloc[0], "week": range(horizon), "forecast_units": expected})
+        past = known_weeks[(known_weeks >= weeks["week"].min()) & (known_weeks < first_week)]
+        units = weeks.set_index("week")["units"].reindex(past, fill_value=0).to_numpy(float)
+        expected = continue_weekly_series(past, units, coming)
+        return pd.DataFrame({"category": weeks["category"].iloc[0], "week": coming, "forecast_units": expected})
 
-    by_category = history.select("category", "week", "units").groupBy("category")
+    by_category = weekly.where(F.col("week") < first_week).select("category", "week", "units").groupBy("category")
     return by_category.applyInPandas(extrapolate, "category string, week int, forecast_units double")
 
 
-def _weeks_from_origin(star: Star, held_back: int) -> DataFrame:
-    """Weekly units with ``week`` counted from ``origin``, the Monday ``held_back`` complete weeks before the end."""
-    weekly = materialize(weekly_units(star))
-    origin = F.date_sub(week_start(F.date_add(F.max("last_sale"), 1)), 7 * held_back)
-    dated = weekly.withColumn("origin", weekly.agg(origin).scalar())
-    return dated.withColumn("week", (F.datediff("week_start", "origin") / 7).cast("int"))
-
+def _first_incomplete_week(last_day: datetime.date | None) -> int:
+    return int(week_numbers(np.datetime64(last_day, "D").astype(int) + 1)) if last_day else 0
 
-def _week_start(weeks: DataFrame) -> Column:
-    return F.date_add(weeks.agg(F.max("origin")).scalar(), F.col("week") * 7).alias("week_start")
 
+def coming_demand(star: Star, horizon: int = 8, as_of: datetime.date | None = None) -> DataFrame:
+    """Forecast the ``horizon`` weeks after the last one that is complete on ``as_of``.
 
-def coming_demand(star: Star, horizon: int = 8) -> DataFrame:
-    """Forecast the ``horizon`` weeks after the last complete one."""
-    weeks = _weeks_from_origin(star, held_back=0)
-    return forecast(weeks.where("week < 0"), horizon).select("category", _week_start(weeks), "forecast_units")
+    That day defaults to the end of regular trade, which a few misdated sales don't move.
+    """
+    observed = observed_days(star.facts.where("quantity > 0"))
+    first_week = _first_incomplete_week(as_of or end_of_regular_trade(observed))
+    forecasts = forecast(weekly_units(star), observed, first_week, horizon)
+    return forecasts.selectExpr("category", _WEEK_START, "forecast_units")
 
 
 def backtest_demand(star: Star, horizon: int = 8) -> DataFrame:
     """Forecast the last ``horizon`` complete weeks from the sales before them, beside what was really sold."""
-    weeks = _weeks_from_origin(star, held_back=horizon)
-    compared = forecast(weeks.where("week < 0"), horizon).join(weeks, ["category", "week"], "left")
-    actual_units = F.coalesce("units", F.lit(0)).alias("actual_units")
-    return compared.select("category", _week_start(weeks), actual_units, "forecast_units")
+    weekly = materialize(weekly_units(star))
+    first_week = _first_incomplete_week(weekly.agg(F.max("last_sale")).first()[0]) - horizon
+    earlier = star.facts.where(f"quantity > 0 AND unix_date(sale_date) < {first_week * 7 - 3}")
+    compared = forecast(weekly, observed_days(earlier), first_week, horizon).join(weekly, ["category", "week"], "left")
+    return compared.selectExpr("category", _WEEK_START, "coalesce(units, 0) AS actual_units", "forecast_units")

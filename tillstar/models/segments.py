@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sums
+from tillstar.models.clustering import cluster_outlets
 from tillstar.operators.joins import Lookup, look_up
-from tillstar.operators.ordering import number_rows
 from tillstar.schema import Star
 from tillstar.scratch import materialize
 
-# Cluster centres are sent to every task, so their width is bounded. Further categories share coordinates.
-MOST_COORDINATES = 512
-
-
-def cluster_outlets(outlets: DataFrame, model: KMeans) -> DataFrame:
-    """``retailer_id`` and ``segment`` for outlets with a ``features`` vector, by fitting the model to them."""
-    outlets = materialize(outlets.select("retailer_id", "features"))
-    if outlets.isEmpty():
-        return outlets.select("retailer_id", F.lit(0).alias("segment"))
-    assigned = model.fit(outlets).transform(outlets)
-    return materialize(assigned.select("retailer_id", F.col("prediction").alias("segment")))
-
 
 def _profiles(star: Star) -> DataFrame:
     """Each category's ``share`` of each outlet's units; a category that it doesn't sell has no row."""
@@ -40,25 +26,14 @@ def _profiles(star: Star) -> DataFrame:
     return units.join(totals, "retailer_id").withColumn("share", F.expr("units / total_quantity"))
 
 
-def _vectors(profiles: DataFrame) -> DataFrame:
-    categories = number_rows(profiles.groupBy("category").agg(*sums("units")), "place", [F.desc("units"), "category"])
-    width = min(max(categories.count(), 1), MOST_COORDINATES)
-    axes = categories.select("category", (F.col("place") % width).cast("int").alias("axis"))
-    dense = F.transform(F.array_repeat(F.lit(0.0), width), lambda zero, axis: F.coalesce(F.col("shares")[axis], zero))
-    return (
-        look_up(profiles, Lookup(axes, ["category"]), spread_by="retailer_id")
-        .groupBy("retailer_id", "axis")
-        .agg(*sums("share"))
-        .groupBy("retailer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .withColumn("features", array_to_vector(dense))
-    )
-
-
 def retailer_segments(star: Star, segments: int = 6, seed: int = 0) -> DataFrame:
-    """Each outlet's k-means ``segment``, and the squared ``distance`` of its profile from the segment's mean."""
+    """Each outlet's k-means ``segment``, and the squared ``distance`` of its profile from the segment's mean.
+
+    Every category is an axis of its own. With fewer distinct profiles than ``segments``, some stay unused.
+    """
     profiles = materialize(_profiles(star))
-    members = cluster_outlets(_vectors(profiles), KMeans(k=segments, seed=seed, maxIter=50))
+    shares = profiles.selectExpr("retailer_id", "category AS item", "share AS value")
+    members = cluster_outlets(shares, segments, passes=50, seed=seed)
     placed = profiles.join(members, "retailer_id")
 
     # Both broadcasts have one row per segment.

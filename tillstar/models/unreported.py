@@ -4,20 +4,32 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import year_and_month
 from tillstar.functions.money import sale_count, sums, total_sales
+from tillstar.models.trading import observed_days
 from tillstar.operators.joins import Lookup, look_up, union_all
-from tillstar.quality.facts import reporting_gaps
 from tillstar.schema import Star
 from tillstar.scratch import materialize
 
-# A pause in which an outlet would on average make fewer sales than this is ordinary.
-FEWEST_MISSED_SALES = 5
+# Where other outlets sell little or nothing, trade is taken to be even, as if each day had this many more sales.
+EVEN_DAILY_SALES = 0.1
 # A price this many times its product's usual one is not extrapolated.
 MISREAD_FACTOR = 10
+# The columns with the first and last day of an outlet's whole life, and of one of its pauses.
+_PERIODS = {"in_span": ("span_start", "span_end"), "in_pause": ("first_day", "last_day")}
+
+
+def _calendar(facts: DataFrame) -> DataFrame:
+    """The observed days, numbered in ``day`` and their months in ``period``. The calendar bounds its size."""
+    dates = observed_days(facts).index.to_numpy().astype("datetime64[D]")
+    periods = np.unique(dates.astype("datetime64[M]"), return_inverse=True)[1]
+    numbered = pa.table({"sale_date": dates, "day": np.arange(len(dates)), "period": periods})
+    return facts.sparkSession.createDataFrame(numbered).select("*", *year_and_month())
 
 
 def _outlet_days(star: Star) -> DataFrame:
@@ -32,76 +44,100 @@ def _outlet_days(star: Star) -> DataFrame:
     )
 
 
-def _with_market_sales(pieces: DataFrame, market: DataFrame) -> DataFrame:
-    """Add how many sales the market made in the row's category ``in_span`` and ``in_pause``.
+def _with_running_total(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the total of the row's category ``in_span`` and ``in_pause``.
 
-    Each is the difference of two readings of a running total, however long the period.
+    ``steps`` has the amount ``on_day`` for some days, and the one that holds ``after`` each until the next; it
+    must have a row for every day asked about. A total is the difference of two readings, however long the period.
     """
-    bounds = {"span_start": "before", "span_end": "through", "first_day": "before", "last_day": "through"}
-    asked = pieces.select("category", F.explode(F.array(*bounds)).alias("sale_date"), F.lit(0).alias("sale_count"))
-    readings = materialize(
-        market.select(*asked.columns)
-        .unionByName(asked)
-        .groupBy("category", "sale_date")
-        .agg(*sums("sale_count"))
-        .withColumn("through", F.sum("sale_count").over(Window.partitionBy("category").orderBy("sale_date")))
-        .withColumn("before", F.expr("through - sale_count"))
-    )
-    tables = (readings.selectExpr("category", f"sale_date {day}", f"{side} at_{day}") for day, side in bounds.items())
-    lookups = (Lookup(table, table.columns[:2], nulls_match=True) for table in tables)
-    return look_up(pieces, *lookups, spread_by="retailer_id").selectExpr(
-        *pieces.columns, "at_span_end - at_span_start AS in_span", "at_last_day - at_first_day AS in_pause"
+    by_day = Window.partitionBy("category").orderBy("day")
+    until_next = F.col("on_day") + F.col("after") * (F.lead("day").over(by_day) - F.col("day") - 1)
+    totals = materialize(
+        steps.withColumn("until_next", F.coalesce(until_next, F.lit(0.0)))
+        .withColumn("before", F.sum("until_next").over(by_day) - F.col("until_next"))
+        .selectExpr("category", "day", "struct(before, before + on_day AS through) AS reading")
     )
+    days = sorted({day for period in _PERIODS.values() for day in period})
+    lookups = (Lookup(totals.toDF("category", day, f"at_{day}"), ["category", day], nulls_match=True) for day in days)
+    differences = (f"at_{last}.through - at_{first}.before AS {name}" for name, (first, last) in _PERIODS.items())
+    return look_up(rows, *lookups, spread_by="retailer_id").selectExpr(*rows.columns, *differences)
 
 
-def _pause_pieces(days: DataFrame, min_days: int) -> DataFrame:
-    """Each outlet's longer pauses, cut by month and category, beside all that it reported in that category."""
-    spans = days.groupBy("retailer_id").agg(
-        F.min("sale_date").alias("span_start"), F.max("sale_date").alias("span_end"), F.sum("sale_count").alias("sales")
-    )
-    missed = F.expr("sales * gap_days / (datediff(span_end, span_start) + 1 - gap_days)")
-    months = F.sequence(F.trunc("gap_start", "month"), "gap_end", F.expr("INTERVAL 1 MONTH"))
-    return (
-        reporting_gaps(days, min_days)
-        .join(spans, "retailer_id")
-        .where(missed >= FEWEST_MISSED_SALES)
-        .withColumn("month_start", F.explode(months))
-        .select(
-            *("retailer_id", "span_start", "span_end", "gap_start"),
-            F.greatest("gap_start", "month_start").alias("first_day"),
-            F.least("gap_end", F.last_day("month_start")).alias("last_day"),
-        )
-        .join(days.groupBy("retailer_id", "category").agg(*sums("sale_count", "plausible_sales")), "retailer_id")
-    )
+def _asked_days(rows: DataFrame) -> DataFrame:
+    return rows.select("category", F.explode(F.array(*_PERIODS["in_span"], *_PERIODS["in_pause"])).alias("day"))
 
 
-def _silences(pieces: DataFrame, days: DataFrame, false_alarm_rate: float) -> DataFrame:
-    """The pieces of those pauses that luck doesn't explain."""
-    pause = ["retailer_id", "gap_start"]
+def _silences(days: DataFrame, ranges: DataFrame, min_days: int, false_alarm_rate: float) -> DataFrame:
+    """``first_day`` and ``last_day`` of each outlet's pauses that luck doesn't explain."""
+    previous = F.lag("day").over(Window.partitionBy("retailer_id").orderBy("day"))
+    pauses = materialize(
+        days.select("retailer_id", "day")
+        .distinct()
+        .select("retailer_id", (previous + 1).alias("first_day"), (F.col("day") - 1).alias("last_day"))
+        .where(F.expr("last_day - first_day + 1") >= min_days)
+        .join(ranges, "retailer_id")
+    )
+    market = (
+        union_all([days.select("category", "day", "sale_count"), _asked_days(pauses)])
+        .groupBy("category", "day")
+        .agg((F.coalesce(F.sum("sale_count"), F.lit(0)) + EVEN_DAILY_SALES).alias("on_day"))
+        .withColumn("after", F.lit(EVEN_DAILY_SALES))
+    )
     # The log of the chance that every one of the outlet's sales misses the pause. An outlet has about as
     # many pauses as sales, so luck has that many tries.
-    luck = F.expr("sum(sale_count * ln(1 - in_pause / (in_span - sale_count + 1))) + ln(sum(sale_count))")
-    unlikely = (
-        _with_market_sales(pieces, days)
-        .groupBy(*pause, "category", "sale_count", "in_span")
-        .agg(*sums("in_pause"))
-        .groupBy(*pause)
+    luck = F.expr("sum(sale_count * ln(1 - in_pause / (in_span - sale_count))) + ln(sum(sale_count))")
+    return (
+        _with_running_total(pauses, market)
+        .groupBy("retailer_id", "first_day", "last_day")
         .agg(luck.alias("luck"))
         .where(F.col("luck") <= math.log(false_alarm_rate))
+        .drop("luck")
+    )
+
+
+def _pace(days: DataFrame, ranges: DataFrame, silences: DataFrame, pieces: DataFrame) -> DataFrame:
+    """How brisk each category's trade is: its sales against what the outlets then reporting usually sell."""
+    silent_days = silences.groupBy("retailer_id").agg(F.expr("sum(last_day - first_day + 1) AS silent_days"))
+    rates = ranges.join(silent_days, "retailer_id", "left").withColumn(
+        "rate", F.expr("sale_count / (span_end - span_start + 1 - coalesce(silent_days, 0))")
     )
-    return pieces.join(unlikely, pause, "left_semi")
 
+    def reporting(rows: DataFrame, begins: str, ends: str) -> DataFrame:
+        changes = f"array(struct({begins} AS day, rate AS change), struct({ends} AS day, -rate AS change))"
+        return rows.selectExpr("category", f"inline({changes})")
 
-def _missing_revenue(days: DataFrame, min_days: int, false_alarm_rate: float) -> DataFrame:
+    events = [
+        days.dropna(subset="retailer_id").select("category", "day", "sale_count"),
+        reporting(rates, "span_start", "span_end + 1"),
+        reporting(rates.join(silences, "retailer_id"), "last_day + 1", "first_day"),
+        _asked_days(pieces),
+    ]
+    usual = F.sum("change").over(Window.partitionBy("category").orderBy("day")) + EVEN_DAILY_SALES
+    paces = {"on_day": (F.col("sale_count") + EVEN_DAILY_SALES) / usual, "after": EVEN_DAILY_SALES / usual}
+    return union_all(events).groupBy("category", "day").agg(*sums("sale_count", "change")).fillna(0).withColumns(paces)
+
+
+def _missing_revenue(days: DataFrame, calendar: DataFrame, min_days: int, false_alarm_rate: float) -> DataFrame:
     """``unreported_sales`` per silent outlet, category and month."""
-    silent = materialize(_silences(materialize(_pause_pieces(days, min_days)), days, false_alarm_rate))
-    # Only outlets that never fell silent set the pace, or one silence would shrink the estimate of another.
-    paced = _with_market_sales(silent, days.join(silent.select("retailer_id").distinct(), "retailer_id", "left_anti"))
-    while_reporting = F.col("in_span") - F.sum("in_pause").over(Window.partitionBy("retailer_id", "category"))
-    estimate = F.col("plausible_sales") * F.col("in_pause") / F.greatest(while_reporting, F.lit(1))
-    return paced.where("in_pause > 0").select(
-        "retailer_id", "category", *year_and_month("first_day"), estimate.alias("unreported_sales")
+    spans = days.groupBy("retailer_id").agg(F.min("day").alias("span_start"), F.max("day").alias("span_end"))
+    totals = days.groupBy("retailer_id", "category").agg(*sums("sale_count", "plausible_sales"))
+    ranges = materialize(totals.join(spans, "retailer_id"))
+    silences = materialize(_silences(days, ranges, min_days, false_alarm_rate))
+
+    months = calendar.groupBy("period", "year", "month").agg(F.min("day").alias("opens"), F.max("day").alias("closes"))
+    pieces = materialize(
+        silences.join(F.broadcast(calendar.selectExpr("day AS first_day", "period AS first_period")), "first_day")
+        .join(F.broadcast(calendar.selectExpr("day AS last_day", "period AS last_period")), "last_day")
+        .withColumn("period", F.explode(F.sequence("first_period", "last_period")))
+        .join(F.broadcast(months), "period")
+        .withColumns({"first_day": F.greatest("first_day", "opens"), "last_day": F.least("last_day", "closes")})
+        .select(*silences.columns, "year", "month")
+        .join(ranges, "retailer_id")
     )
+    paced = _with_running_total(pieces, _pace(days, ranges, silences, pieces))
+    while_reporting = F.col("in_span") - F.sum("in_pause").over(Window.partitionBy("retailer_id", "category"))
+    estimate = F.col("plausible_sales") * F.col("in_pause") / while_reporting
+    return paced.select("retailer_id", "category", "year", "month", estimate.alias("unreported_sales"))
 
 
 def completed_market(star: Star, min_days: int = 7, false_alarm_rate: float = 0.01) -> DataFrame:
@@ -109,12 +145,14 @@ def completed_market(star: Star, min_days: int = 7, false_alarm_rate: float = 0.
 
     A pause of ``min_days`` or more is a silence if luck explains it in fewer than ``false_alarm_rate`` of
     outlets, given the seasons of the categories that the outlet sells. During a silence the outlet is
-    taken to have kept pace with the rest of the market in each of them.
+    taken to have kept pace, in each of them, with the outlets that report on those days; if there are none, to
+    have sold at its own usual rate.
     """
-    days = materialize(_outlet_days(star))
-    reported = days.select("retailer_id", "category", *year_and_month(), F.col("total_sales").alias("reported_sales"))
+    calendar = _calendar(star.facts)
+    days = materialize(_outlet_days(star).join(F.broadcast(calendar), "sale_date"))
+    reported = days.select("retailer_id", "category", "year", "month", F.col("total_sales").alias("reported_sales"))
     return (
-        union_all([reported, _missing_revenue(days, min_days, false_alarm_rate)])
+        union_all([reported, _missing_revenue(days, calendar, min_days, false_alarm_rate)])
         .groupBy("retailer_id", "category", "year", "month")
         .agg(*sums("reported_sales", "unreported_sales"))
         .join(star.retailers, "retailer_id", "left")

@@ -12,6 +12,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WEEKS_PER_YEAR = 365.25 / 7
 SEASON_HARMONICS = 3
+HALF_LIFE_YEARS = 3
+TREND_YEARS = 8
 
 
 def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -25,28 +27,35 @@ def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
     return lowest
 
 
-def fit_log_linear(features: np.ndarray, counts: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Coefficients of a Poisson regression with ridge penalties. The first feature must be the constant 1."""
+def fit_log_linear(features: np.ndarray, counts: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Coefficients of a weighted Poisson regression with ridge penalties. The first feature must be the constant 1."""
     coefficients = np.zeros(features.shape[1])
-    coefficients[0] = np.log(counts.mean())
+    coefficients[0] = np.log(np.average(counts, weights=weights))
+    weighted = features.T * weights
     for _ in range(100):
         expected = np.exp(features @ coefficients)
-        curvature = (features.T * expected) @ features + np.diag(penalties)
-        step = np.linalg.solve(curvature, features.T @ (counts - expected) - penalties * coefficients)
+        curvature = (weighted * expected) @ features + np.diag(penalties)
+        step = np.linalg.solve(curvature, weighted @ (counts - expected) - penalties * coefficients)
         coefficients += step / max(1.0, np.abs(features @ step).max())
         if np.abs(step).max() < 1e-9:
             break
     return coefficients
 
 
-def continue_weekly_series(units: np.ndarray, horizon: int) -> np.ndarray:
-    """The next ``horizon`` values of weekly counts, from their trend and, given a year of them, their season."""
-    if not units.any():
-        return np.zeros(horizon)
-    years = np.arange(-len(units), horizon) / WEEKS_PER_YEAR
+def continue_weekly_series(weeks: np.ndarray, units: np.ndarray, coming: np.ndarray) -> np.ndarray:
+    """The counts to expect in the ``coming`` weeks, from their trend and, given a year of them, their season.
+
+    All weeks count, the older ones less. The trend levels off over the years, so no distant week runs away.
+    """
+    years = (np.append(weeks, coming) - weeks[-1]) / WEEKS_PER_YEAR
+    weights = 2 ** (years[: len(weeks)] / HALF_LIFE_YEARS)
+    level = np.average(units, weights=weights)
+    if level < 1e-12:
+        return np.full(len(coming), level)
     harmonics = np.arange(1, SEASON_HARMONICS + 1 if len(units) >= 52 else 1)
     angles = 2 * np.pi * np.outer(years, harmonics)
-    features = np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
+    trend = TREND_YEARS * np.tanh(years / TREND_YEARS)
+    features = np.column_stack([np.ones_like(years), trend, np.sin(angles), np.cos(angles)])
     # Finer wiggles need more evidence, and a trend needs more than a few weeks.
-    penalties = np.concatenate([[0.0, 100 + units.mean()], np.tile(10.0 * harmonics**3, 2)])
-    return np.exp(features[-horizon:] @ fit_log_linear(features[:-horizon], units, penalties))
+    penalties = np.concatenate([[0.0, 100 + level], np.tile(10.0 * harmonics**3, 2)])
+    return np.exp(features[len(weeks) :] @ fit_log_linear(features[: len(weeks)], units, weights, penalties))
