@@ -16,7 +16,8 @@ _COPIES_PER_CHUNK = 1024
 
 def text_bytes(text: Column | str = "text") -> Column:
     """The text as stored, in UTF-8; null counts as empty."""
-    return F.coalesce(F.concat(text).cast("string"), F.lit("")).cast("binary")
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
 def readable_text(text: Column | str = "text") -> Column:

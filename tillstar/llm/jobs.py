@@ -119,4 +119,4 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with stand-ins for its personal data, keyed by the session's ``SECRET_SETTING``."""
     secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET).encode()
     rewritten = replace_personal_data(read_table(spark, data_dir, "documents"), secret)
-    return rewritten.withColumn("n_entities", F.size("entities"))
+    return rewritten.selectExpr("doc_id", "text", "size(entities) AS n_entities", "to_json(entities) AS entities")
