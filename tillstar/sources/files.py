@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -64,7 +64,8 @@ def hidden_paths(spark: SparkSession, path: str, ending: str) -> list[str]:
     """What Spark's readers skip at or below a path or glob: names that begin with ``_`` or a dot and end so."""
     parent, _, name = Folder(spark, path).qualified_path.rpartition("/")
     folder, hidden = Folder(spark, parent), f"[_.]*.{ending}"
-    found = [entry for entry in folder.matching(hidden) if fnmatch.fnmatchcase(entry.getPath().getName(), name)]
+    siblings = () if name[:1].isalnum() else folder.matching(hidden)
+    found = [entry for entry in siblings if fnmatch.fnmatchcase(entry.getPath().getName(), name)]
     while folder.matching(name):
         found += folder.matching(f"{name}/{hidden}")
         name += "/*"
