@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.parsing import blank_to_null, is_digits, parse_date, parse_price, parse_quantity
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import FEED_FIELDS, ID_FIELDS
+from tillstar.scratch import materialize
 
 NAME_FIELDS = ("product_name", "retailer_name")
 OPTIONAL_FIELDS = ("brand", "category", "channel", "location")
@@ -121,8 +122,11 @@ def _screen(rows: DataFrame, tests: Mapping[str, Column]) -> Screened:
 
 
 def clean_sales(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> Screened:
-    """The cleaning stage: clean the columns, drop repeats and set aside rows with unusable ids."""
-    return _screen(drop_repeats(clean_columns(feed, rules)), {"bad_id": faults(rules)["bad_id"]})
+    """The cleaning stage: clean the columns, drop repeats and set aside rows with unusable ids.
+
+    The cleaned rows are stored, so that the feed is parsed once however many of the results are used.
+    """
+    return _screen(materialize(drop_repeats(clean_columns(feed, rules))), {"bad_id": faults(rules)["bad_id"]})
 
 
 def typed_values(rows: DataFrame) -> dict[str, Column]:
