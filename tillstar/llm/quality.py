@@ -71,8 +71,9 @@ class QualityModel:
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``statistics`` of every row, stored so that fitting and scoring read the texts only once."""
-    return store(docs.select(doc_id(), text_statistics().alias("statistics")))
+    """``doc_id`` and ``statistics`` of every ``row``, stored so that fitting and scoring read the texts only once."""
+    described = docs.select(doc_id(), text_statistics().alias("statistics"))
+    return store(described.withColumn("row", F.monotonically_increasing_id()))
 
 
 def fit_quality_model(
@@ -89,7 +90,7 @@ def fit_quality_model(
     as often as they occur. If all labels agree, every text gets that label; with no labels at all, 0.5.
     """
     marks = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.avg("quality").alias("label"))
-    joined = look_up(described, Lookup(marks, ["doc_id"]), spread_by="statistics")
+    joined = look_up(described, Lookup(marks, ["doc_id"]), spread_by="row")
     examples = store(joined.select("statistics", "label"))
     if examples.isEmpty():
         features = FourierFeatures.draw(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), 2, bandwidth, seed)
