@@ -135,11 +135,11 @@ def test_similar_sets_are_exactly_those_of_comparing_all_pairs(spark, as_if_larg
     assert rows_of(similar_sets(spark.createDataFrame(members, "owner long, item long"), threshold)) == expected
 
 
-def test_large_sets_are_judged_by_their_sketches(spark):
+def test_large_sets_pass_the_screen_and_get_their_exact_similarity(spark):
     spans = {1: (0, 20_000), 2: (5000, 25_000), 3: (15_000, 35_000), 4: (0, 900)}
     members = spark.createDataFrame([(owner, *span) for owner, span in spans.items()], ["owner", "first", "end"])
     found = similar_sets(members.selectExpr("owner", "explode(sequence(first, end - 1)) AS item"), 0.6)
-    assert rows_of(found) == [(1, 2, pytest.approx(0.6, abs=0.05))]
+    assert rows_of(found) == [(1, 2, 0.6)]
 
 
 def test_owners_that_draw_from_one_pool_make_few_candidates(spark):

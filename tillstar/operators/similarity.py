@@ -44,17 +44,11 @@ def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
     return look_up(left, Lookup(right, ["bucket"]), spread_by="a").where("a < b").select("a", "b").distinct()
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """The owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least the threshold.
+def _likely_pairs(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that a sample of their items doesn't rule out, at a cost that is the same for any set.
 
-    ``members`` has the non-null columns ``owner`` and ``item``. Candidates are judged on the thousand items of each
-    set with the least hashes, so a pair costs the same however large its sets are. For smaller sets that is
-    exact. For larger ones the similarity has a standard error of 0.016 at most, and to lose no pair, those up to
-    four errors below the threshold are returned too.
+    The sample is the items with the least hashes. Its standard error is at most ``0.5 / sqrt(items)``.
     """
-    hashed = members.select("owner", F.xxhash64("item").alias("item")).distinct()
-    # Ranges keep an ordinary owner in one task, where its signature is finished, and split a huge one.
-    items = materialize(hashed.repartitionByRange("owner", "item"))
     sketches = materialize(
         first_few(items, ["owner"], ["item"], _SKETCH_ITEMS)
         .groupBy("owner")
@@ -62,12 +56,33 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .toDF("owner", "items", "reach")
     )
     sides = (Lookup(sketches.toDF(side, f"{side}_items", f"{side}_reach"), [side]) for side in "ab")
-    pairs = look_up(materialize(candidate_pairs(items, threshold)), *sides, spread_by=F.struct("a", "b"))
     # Up to the lower reach, both sketches hold all items of their sets.
     in_union = "size(filter(array_union(a_items, b_items), item -> item <= least(a_reach, b_reach, item)))"
-    allowance = F.when(F.least("a_reach", "b_reach").isNull(), 0).otherwise(4 * 0.5 / math.sqrt(_SKETCH_ITEMS))
+    estimate = F.expr(f"size(array_intersect(a_items, b_items)) / {in_union}")
+    pairs = look_up(candidates, *sides, spread_by=F.struct("a", "b"))
+    return pairs.where(estimate >= threshold - 5 * 0.5 / math.sqrt(_SKETCH_ITEMS)).select("a", "b")
+
+
+def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """The owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least the threshold.
+
+    ``members`` has the non-null columns ``owner`` and ``item``. Pairs are proposed and screened on summaries of a
+    fixed size. Only those that are about as similar as wanted have their whole sets compared.
+    """
+    hashed = members.select("owner", F.xxhash64("item").alias("item")).distinct()
+    # Ranges keep an ordinary owner in one task, where its signature is finished, and split a huge one.
+    items = materialize(hashed.repartitionByRange("owner", "item"))
+    likely = materialize(_likely_pairs(materialize(candidate_pairs(items, threshold)), items, threshold))
+    common = materialize(
+        look_up(items.toDF("a", "item"), Lookup(likely, ["a"]), spread_by="item")
+        .join(items.toDF("b", "item"), ["b", "item"], "left_semi")
+        .groupBy("a", "b")
+        .count()
+    )
+    sizes = materialize(items.groupBy("owner").count())
+    sides = (Lookup(sizes.toDF(side, f"{side}_size"), [side]) for side in "ab")
     return (
-        pairs.withColumn("similarity", F.expr(f"size(array_intersect(a_items, b_items)) / {in_union}"))
-        .where(F.col("similarity") >= threshold - allowance)
-        .select("a", "b", "similarity")
+        look_up(common, *sides, spread_by=F.struct("a", "b"))
+        .selectExpr("a", "b", "count / (a_size + b_size - count) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
