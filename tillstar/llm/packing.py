@@ -92,7 +92,7 @@ def pack_documents(
     cluster = F.xxhash64(text_bytes()) if cluster is None else cluster.cast("bigint")
     keys = doc_id(), F.col("source").cast("string"), cluster.alias("cluster"), F.greatest(size, F.lit(0)).alias("size")
     sized = store(docs.select(*keys).groupBy("doc_id", "source", "cluster", "size").agg(F.count("*").alias("copies")))
-    total = sized.agg(F.sum(F.col("copies") * F.ceil(F.col("size") / capacity))).first()[0]
+    total = sized.agg(F.sum(F.col("copies") * F.ceil(F.greatest("size", F.lit(1)) / capacity))).first()[0]
     shards = math.ceil((total or 1) / pieces_per_shard)
 
     pieces = (
@@ -104,10 +104,9 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, capacity, most_sources, keep_apart)
 
-    dealt = pieces.where("length > 0").withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
     schema = f"{_PIECE_SCHEMA}, bin_id bigint, bin_offset bigint"
-    packed = spread_out(dealt, "shard").groupBy("shard").applyInArrow(pack, schema)
-    return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
+    return spread_out(dealt, "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
 def _pack_shard(shard: pa.Table, capacity: int, most_sources: float, keep_apart: Sequence[tuple]) -> pa.Table:
@@ -127,10 +126,12 @@ def _pack_shard(shard: pa.Table, capacity: int, most_sources: float, keep_apart:
     pieces = [
         Piece(length, source_bits[source], cluster_bits[cluster], rivals[source])
         for length, source, cluster in zip(lengths, sources, clusters)
+        if length
     ]
-    numbers, offsets = np.array(list(best_fit(pieces, capacity, most_sources))).T
-    bin_ids = shard["shard"].to_numpy() << 32 | numbers
-    return shard.drop_columns("shard").append_column("bin_id", [bin_ids]).append_column("bin_offset", [offsets])
+    numbers, offsets = np.array(list(best_fit(pieces, capacity, most_sources)), np.int64).reshape(-1, 2).T
+    bin_ids, unplaced = shard["shard"][0].as_py() << 32 | numbers, pa.nulls(len(shard) - len(pieces), pa.int64())
+    placed = shard.drop_columns("shard").append_column("bin_id", [bin_ids, unplaced])
+    return placed.append_column("bin_offset", [offsets, unplaced])
 
 
 def _bits(values: list) -> dict:
