@@ -6,6 +6,7 @@ import hmac
 import ipaddress
 import random
 import string
+import struct
 import unicodedata
 
 import regex
@@ -47,7 +48,11 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:
             choices = (range(256) if slack else octets_by_width[len(octet)] for octet in value.split("."))
             return ".".join(str(draws.choice(octets)) for octets in choices)
         case "ipv6":
-            return ipaddress.IPv6Address(value[:4] + _alike(value[4:], draws, hexadecimal=True)).compressed
+            # The first group says what kind of address it is, and zero groups are what abbreviates it.
+            first, *groups = struct.unpack(">8H", ipaddress.IPv6Address(value).packed)
+            ends = (1 << 16 if slack else group and 16 ** len(f"{group:x}") for group in groups)
+            groups = [end and draws.randrange(end // 16, end) for end in ends]
+            return ipaddress.IPv6Address(struct.pack(">8H", first, *groups)).compressed
     gender = None if kind == "surname" else kind.removesuffix("_name")
     return invent_name(value, gender, draws, attempt) or _alike(value + value[-1] * len(slack), draws)
 
