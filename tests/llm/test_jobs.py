@@ -3,8 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import corpus_pipeline
-from tests.llm.support import write_corpus
+from tests.llm.support import odd_documents, write_corpus
 from tillstar.llm import jobs
+from tillstar.llm.__main__ import main
 
 COLUMNS = {
     jobs.exact_duplicates: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
@@ -31,3 +32,8 @@ def test_empty_tables_give_no_rows_with_the_usual_columns(spark, tmp_path):
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, COLUMNS))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, odd_corpus, tmp_path):
+    main(["exact_duplicates", odd_corpus, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(odd_documents())

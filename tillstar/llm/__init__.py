@@ -2,6 +2,19 @@
 
 Operators take DataFrames with ``doc_id`` and ``text``, and read no other column unless they say so. Further
 columns may have any name. Nothing else in the library depends on this package.
+
+Each operator is one module of Spark steps. What it computes inside a task is kept apart, here in brackets:
+
+- ``exact_duplicates``, ``mixing`` and ``packing``
+- ``quality`` (``statistics``)
+- ``near_duplicates`` (``probminhash``, ``near_links``)
+- ``repeats`` (``anchors``, ``suffixes``)
+- ``neighbours`` (``projections``, ``kdtree``)
+- ``language`` (``language_model``, ``crf``)
+- ``privacy`` (``entities``, ``surrogates``, ``names``)
+- ``token_files`` (``tokenizing``)
+
+``documents``, ``steps``, ``texts`` and ``arrays`` serve them all, and ``jobs`` applies them to a folder of tables.
 """
 
 import sys

@@ -120,3 +120,20 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET).encode()
     rewritten = replace_personal_data(read_table(spark, data_dir, "documents"), secret)
     return rewritten.selectExpr("doc_id", "text", "size(entities) AS n_entities", "to_json(entities) AS entities")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        exact_duplicates,
+        quality_scores,
+        nearest_neighbours,
+        near_duplicates,
+        source_mix,
+        document_languages,
+        repeated_passages,
+        packed_sequences,
+        token_files,
+        surrogate_texts,
+    )
+}
