@@ -42,12 +42,15 @@ def test_the_tree_gives_all_points_by_rising_distance():
     assert set(splits.cells_of(points[distances <= 0.5])) <= reached and len(reached) < 32
 
 
-@pytest.mark.parametrize(("shape", "most_verified"), [("sphere", 0.9), ("clusters", 0.1), ("uneven lengths", 1.0)])
+@pytest.mark.parametrize(
+    ("shape", "most_verified"), [("sphere", 0.9), ("clusters", 0.1), ("uneven lengths", 1.0), ("one giant", 1.0)]
+)
 def test_the_stopping_test_keeps_recall_and_saves_work(shape, most_verified):
     rng = np.random.default_rng(1)
     vectors = clustered(rng, 8000, 48) if shape == "clusters" else rng.normal(size=(8000, 48))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors *= rng.lognormal(size=(8000, 1)) if shape == "uneven lengths" else 1
+    vectors[-1] *= 1e30 if shape == "one giant" else 1
     projection = Projection.draw(48, np.linalg.norm(vectors, axis=1).max(), 12, seed=0)
     points = projection.of_indexed(vectors)
     leaves = Splits.fit(points, 7).cells_of(points)

@@ -50,7 +50,10 @@ class Projection(NamedTuple):
 
     @classmethod
     def draw(cls, width: int, longest: float, dimensions: int, seed: int) -> Projection:
-        return cls(np.random.default_rng(seed).standard_normal((width + 1, dimensions)), longest)
+        directions = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
+        # All short vectors share the added coordinate, so an unluckily long draw for it would fail many queries.
+        directions[-1] *= math.sqrt(dimensions) / np.linalg.norm(directions[-1])
+        return cls(directions, longest)
 
     @property
     def width(self) -> int:
