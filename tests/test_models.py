@@ -210,6 +210,8 @@ def test_feed_products_find_their_warehouse_product(spark):
         ("9", "Garden Hose Reel\nsecond choice", "Bolt"): (6, "same_source_id"),
         ("10", "Pen", "Acme"): (None, "new"),
         ("11", "Ketle", "Acme"): (8, "typo"),
+        ("12", "Kettle Mk II", "Acme"): (8, "extended_name"),
+        ("13", "Kettle Lid", "Acme"): (None, "new"),
     }
     fields = ("product_id", "product_name", "brand")
     feed = make_feed(spark, *(dict(zip(fields, product), category="Food") for product in expected))

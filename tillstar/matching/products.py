@@ -63,7 +63,7 @@ def _name_keys(products: DataFrame, *columns: str) -> DataFrame:
 
 def _probes(offered: DataFrame) -> DataFrame:
     """The name keys and brands to try for each feed product, including its name without its last words."""
-    shortened = offered.where("size(words) > 2").withColumn("kept", F.expr("explode(sequence(2, size(words) - 1))"))
+    shortened = offered.where("size(words) > 1").withColumn("kept", F.expr("explode(sequence(1, size(words) - 1))"))
     stems = shortened.selectExpr(
         "row_no",
         "maker",
