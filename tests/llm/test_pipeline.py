@@ -1,21 +1,22 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import odd_documents, prose, records, words_of, write_corpus
 from tillstar.llm.jobs import read_table
-from tillstar.llm.steps import store
+from tillstar.llm.steps import store_result
 
 
 def run_stages(spark, folder):
     docs = read_table(spark, folder, "documents")
     columns, results = docs.dtypes, []
-    for _, stage in corpus_pipeline.STAGES:
+    for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = store(stage(spark, docs, folder))
+        docs = store_result(spark, name, partial(stage, spark, docs, folder))
         results.append(records(docs))
     return results
 

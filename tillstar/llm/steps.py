@@ -3,28 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import run_offsets
 from tillstar.llm.texts import SLICE_BYTES, text_slices
 from tillstar.operators.joins import spread_out
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free their shuffle files, which can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, True)
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def store_result(spark: SparkSession, label: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a whole step returns, and free the tables that it stored along the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope():
+        rows = step()
+        with _freeing_shuffle_files(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def map_texts(
