@@ -6,6 +6,8 @@ last return whole rows of ``docs``. Nulls, empty texts and repeated rows are tre
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.exact_duplicates import DigestIndex, drop_exact_duplicates
@@ -14,7 +16,7 @@ from tillstar.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from tillstar.llm.near_duplicates import drop_near_duplicates
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.quality import describe_documents, fit_quality_model, keep_good_documents
-from tillstar.llm.steps import store
+from tillstar.llm.steps import store_result
 from tillstar.scratch import scratch_path
 
 
@@ -56,6 +58,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
