@@ -4,59 +4,85 @@ from __future__ import annotations
 
 import itertools
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillstar.llm.arrays import lists_of
-from tillstar.llm.texts import split_words, text_slices
+from tillstar.llm.arrays import lists_of, offsets_of
+from tillstar.llm.texts import byte_lengths, joined_bytes, split_words, text_slices
 
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 # Normalisers that never join characters across white space, nor look at a neighbouring word.
 _WORDWISE_NORMALISERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_PROBE = " It's  2 40\tthe\n\nend , .\r\n'' - -\x0bÉté\x0ća 中 文 "
+# Latin and Russian letters, which are letters in every version of Unicode that a tokenizer may go by.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+_PROBE = " It's  2 40\tthe\n\nend , .\r\n'' - -\x0bÉté\x0ća 中 文 " + " Word".join(string.punctuation)
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    Many tokenizers drop white space and never look across it. With those, each distinct word is encoded once
-    and remembered, which is several times faster; the memory is emptied when it is full.
+    Many tokenizers drop white space and never look across it, nor from a word to the punctuation after it. With
+    those, each distinct word is encoded once and remembered, which is several times faster; the memory is emptied
+    when it is full. Whether a tokenizer is such a one is read from its definition and confirmed on a probe.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.word_by_word = self._drops_white_space(json.loads(definition))
         self._forget()
 
-    @property
-    def highest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self.highest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.highest_id + 1, bool)
+        if suffix := settings["model"].get("end_of_word_suffix"):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+        normaliser = settings["normalizer"] or {"normalizers": []}
+        normalisers = normaliser.get("normalizers", [normaliser])
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._lowers = {"type": "Lowercase"} in normalisers
+        self.word_by_word = (
+            all(step in _WORDWISE_NORMALISERS for step in normalisers)
+            and all(token.split() == [token] and not token[0].isalpha() for token in added)
+            and self._encode_by_word(pa.array([_PROBE])) == self._encode_whole(pa.array([_PROBE]))
+        )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
-        if not self.word_by_word:
-            return pa.concat_arrays([self._encode_whole(texts[part]) for part in text_slices(texts, 1 << 18)])
+        return self._encode_by_word(texts) if self.word_by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        parts = [self._ids[:0]]
+        for part in text_slices(texts, 1 << 18):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            parts.append(lists_of(np.array([len(each) for each in ids]), np.fromiter(itertools.chain(*ids), np.uint32)))
+        return pa.concat_arrays(parts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        by_word = self._look_up(words.distinct).take(words.codes)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
-
-    def _drops_white_space(self, definition: dict) -> bool:
-        normaliser = definition["normalizer"] or {"normalizers": []}
-        whole, by_word = (self._encode_whole(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
-        return (
-            all(step in _WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-            and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-            and whole == by_word
-        )
+        halves = self._letters_and_punctuation(words.distinct).dictionary_encode()
+        by_half = self._look_up(halves.dictionary).take(halves.indices)
+        by_word = _joined(by_half, np.arange(0, len(by_half) + 1, 2))
+        return _joined(by_word.take(words.codes), words.offsets)
+
+    def _letters_and_punctuation(self, words: pa.Array) -> pa.Array:
+        """Two strings per word: a plain word and the punctuation after it, or else all of it and nothing."""
+        stems, lengths = pc.ascii_rtrim(words, string.punctuation), byte_lengths(words)
+        plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+        cuts = np.where(plain, byte_lengths(stems), lengths)
+        data = joined_bytes(pc.if_else(plain, pc.ascii_lower(words), words) if self._lowers else words)
+        offsets = offsets_of(np.column_stack([cuts, lengths - cuts]).ravel()).astype(np.int32)
+        return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(data))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -69,18 +95,24 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
 
-        new = words.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain], new[~is_plain]
+        places[np.concatenate([plain, others])] = len(self._words) + np.arange(len(new))
+        calls = (words.take(plain[start : start + _WORDS_PER_CALL]) for start in range(0, len(plain), _WORDS_PER_CALL))
+        encoded = [*map(self._encode_plain, calls), self._encode_whole(words.take(others))]
+        self._words = pa.concat_arrays([self._words, words.take(plain), words.take(others)])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists_of(lengths, np.array(encoding.ids, np.uint32))
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Where the ids show the ends of words, encode them as one text, which costs half as much as one by one."""
+        text = pc.binary_join(lists_of(np.array([len(words)]), words), " ")
+        ids = self._encode_whole(text).values.to_numpy() if self._ends_word.any() else np.zeros(0, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return lists_of(np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._encode_whole(words)
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        return lists_of(np.array([len(each) for each in ids]), np.fromiter(itertools.chain(*ids), np.uint32))
+
+def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """Join the lists between each offset and the next into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
