@@ -24,7 +24,7 @@ from tillstar.operators.joins import Lookup, look_up
 _EXCISED_TYPE = "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 200, runs_per_anchor: int = 8192) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 200, runs_per_anchor: int = 1024) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else in the corpus.
 
     Returns ``doc_id``, ``n_bytes``, ``spans`` (``start`` and ``end`` of each maximal removed run) and ``kept``,
