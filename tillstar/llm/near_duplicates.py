@@ -26,7 +26,7 @@ _SKETCH_SLICE_BYTES = 1 << 19
 _HUB_BLOCK = -1
 
 
-def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_size: int = 1024) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_size: int = 256) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``digest``.
 
     A class holds the documents that a chain of near duplicates connects. Its largest ``doc_id`` is kept and
