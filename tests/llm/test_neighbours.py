@@ -55,7 +55,7 @@ def test_the_stopping_test_keeps_recall_and_saves_work(shape, most_verified):
     points = projection.of_indexed(vectors)
     leaves = Splits.fit(points, 7).cells_of(points)
     order = np.argsort(leaves)
-    shard = Shard(order, vectors[order], Leaves.of(points[order], leaves[order]))
+    shard = Shard.of(order, vectors[order], Leaves.of(points[order], leaves[order]))
 
     quantile = chi_square_quantile(0.97, 12)
     found = [shard.search(projection.probe(query, vectors[query], quantile), 20) for query in range(60)]

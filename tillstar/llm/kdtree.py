@@ -54,6 +54,7 @@ class Leaves(NamedTuple):
     """Points that are sorted by their leaf of a tree, with the offsets and the bounding box of each leaf."""
 
     points: np.ndarray
+    squared_lengths: np.ndarray
     offsets: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
@@ -61,7 +62,8 @@ class Leaves(NamedTuple):
     @classmethod
     def of(cls, points: np.ndarray, leaf_numbers: np.ndarray) -> Leaves:
         offsets = run_offsets(leaf_numbers)
-        return cls(points, offsets, *(side.reduceat(points, offsets[:-1]) for side in (np.minimum, np.maximum)))
+        box = (side.reduceat(points, offsets[:-1]) for side in (np.minimum, np.maximum))
+        return cls(points, _squared_lengths(points), offsets, *box)
 
     def nearest_first(self, query: np.ndarray, first_batch: int) -> Iterator[tuple[np.ndarray, float]]:
         """All points by rising distance, in growing batches, each with the least squared distance of those left.
@@ -72,18 +74,19 @@ class Leaves(NamedTuple):
         gaps = _squared_lengths(np.clip(query, self.lows, self.highs) - query)
         closed = np.argsort(gaps)
         waiting, distances = np.zeros(0, np.int64), np.zeros(0)
-        opening, batch = 2, first_batch
+        opening, batch = 4, first_batch
         while len(closed):
-            opened, closed, opening = closed[:opening], closed[opening:], 4 * opening
+            opened, closed, opening = closed[:opening], closed[opening:], 8 * opening
             horizon = gaps[closed[0]] if len(closed) else np.inf
             new = ranges(self.offsets[opened], self.offsets[opened + 1] - self.offsets[opened])
             waiting = np.concatenate([waiting, new])
-            distances = np.concatenate([distances, _squared_lengths(self.points.take(new, axis=0) - query)])
+            new_distances = self.squared_lengths[new] + query @ query - self.points.take(new, axis=0) @ (2 * query)
+            distances = np.concatenate([distances, new_distances])
 
             certain = distances <= horizon
             ready = np.flatnonzero(certain)[np.argsort(distances[certain])]
             while len(ready):
-                released, ready, batch = ready[:batch], ready[batch:], min(2 * batch, max(first_batch, 1024))
+                released, ready, batch = ready[:batch], ready[batch:], min(4 * batch, max(first_batch, 1024))
                 yield waiting[released], distances[ready[0]] if len(ready) else horizon
             waiting, distances = waiting[~certain], distances[~certain]
 

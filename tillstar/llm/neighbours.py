@@ -166,7 +166,7 @@ def _search_block(rows: pa.Table, block: pa.Table, projection: Projection, wante
     if len(rows) and len(block):
         vectors, queries = (as_matrix(side["embedding"].combine_chunks(), projection.width) for side in (rows, block))
         leaves = Leaves.of(projection.of_indexed(vectors), rows["leaf"].to_numpy())
-        shard = Shard(rows["vec_id"].to_numpy(), vectors, leaves)
+        shard = Shard.of(rows["vec_id"].to_numpy(), vectors, leaves)
         for query_id, query, least_score in zip(block["query_id"].to_numpy(), queries, block["least_score"].to_numpy()):
             found = shard.search(projection.probe(query_id, query, quantile), wanted, least_score)
             results.append((np.full(len(found.vec_ids), query_id), found.vec_ids, found.scores))

@@ -92,24 +92,38 @@ class Found(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """Vectors with their ids, in the order of the leaves that hold their projections."""
+    """Vectors with their ids, in the order of the leaves that hold their projections.
+
+    ``rough`` holds them in single precision, in units of ``scale``, to rule most of them out at half the cost.
+    """
 
     vec_ids: np.ndarray
     vectors: np.ndarray
     leaves: Leaves
+    rough: np.ndarray
+    scale: float
+
+    @classmethod
+    def of(cls, vec_ids: np.ndarray, vectors: np.ndarray, leaves: Leaves) -> Shard:
+        scale = float(np.linalg.norm(vectors, axis=1).max()) or 1.0
+        return cls(vec_ids, vectors, leaves, (vectors / scale).astype(np.float32), scale)
 
     def search(self, probe: Probe, wanted: int, least_score: float = -math.inf) -> Found:
         """The ``wanted`` best vectors other than the query's own, of those that reach ``least_score``."""
+        length = float(np.linalg.norm(probe.vector)) or 1.0
+        direction = (probe.vector / length).astype(np.float32)
+        worst_error = (len(direction) + 4) * float(np.finfo(np.float32).eps)
         vec_ids, scores, verified = np.zeros(0, np.int64), np.zeros(0), 0
         for rows, nearest_left in self.leaves.nearest_first(probe.point, 2 * wanted):
-            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            exact = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), probe.vector)
             verified += len(rows)
-            good = np.flatnonzero(exact >= least_score)
-            good = good[self.vec_ids[rows[good]] != probe.vec_id]
-            if len(good):
-                vec_ids, scores = np.append(vec_ids, self.vec_ids[rows[good]]), np.append(scores, exact[good])
+            rows = rows[self.rough.take(rows, axis=0) @ direction >= least_score / (length * self.scale) - worst_error]
+            rows = rows[self.vec_ids[rows] != probe.vec_id]
+            if len(rows):
+                # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+                exact = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), probe.vector)
+                vec_ids, scores = np.concatenate([vec_ids, self.vec_ids[rows]]), np.concatenate([scores, exact])
                 best = np.lexsort((vec_ids, -scores))[:wanted]
+                best = best[scores[best] >= least_score]
                 vec_ids, scores = vec_ids[best], scores[best]
                 least_score = scores[-1] if len(scores) == wanted else least_score
             if nearest_left > probe.reach(least_score):
