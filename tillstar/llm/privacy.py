@@ -16,7 +16,7 @@ from tillstar.llm.entities import find_mentions, splice
 from tillstar.llm.steps import map_texts, store
 from tillstar.llm.surrogates import restyle, surrogate
 from tillstar.llm.texts import text_slices
-from tillstar.operators.joins import Lookup, look_up
+from tillstar.operators.joins import Lookup, look_up, spread_out
 
 _ATTEMPTS_PER_PASS = 6
 _MOST_PASSES = 20
@@ -65,7 +65,8 @@ def assign_stand_ins(entities: DataFrame, secret: bytes) -> DataFrame:
     real = waiting = store(entities.distinct())
     assigned = real.limit(0).withColumn("stand_in", F.col("value"))
     for first in range(0, _MOST_PASSES * _ATTEMPTS_PER_PASS, _ATTEMPTS_PER_PASS):
-        attempts = waiting.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
+        numbers = F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))
+        attempts = spread_out(waiting, "value").withColumn("attempt", F.explode(numbers))
         claims = attempts.withColumn("stand_in", F.arrow_udf(propose, "string")("kind", "value", "attempt"))
         # Values that are real or already given out claim themselves, ahead of every attempt.
         taken = assigned.select("stand_in").union(real.select("value")).withColumn("attempt", F.lit(-1))
