@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ def test_the_encoder_equals_the_library(name, word_by_word):
     assert encoder.word_by_word == word_by_word
 
     @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
+    @example([f"{chr(point)}: a{chr(point)}b {chr(point)}'s" for point in range(0x500)])
     @settings(database=None, deadline=None, max_examples=300)
     def agrees(texts):
         assert encoder.encode(pa.array(texts)).to_pylist() == encode_each(tokenizer, texts)

@@ -21,9 +21,16 @@ _WORDWISE_NORMALISERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-# Latin and Russian letters, which are letters in every version of Unicode that a tokenizer may go by.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
-_PROBE = " It's  2 40\tthe\n\nend , .\r\n'' - -\x0bÉté\x0ća 中 文 " + " Word".join(string.punctuation)
+# Latin and Russian letters that every version of Unicode knows, but for İ, which in lower case ends in a mark.
+_PLAIN_RANGES = ["A-Z", "a-z", "À-Ö", "Ø-ö", "ø-į", "ı-ſ", "А-я"]
+_PLAIN_WORD = f"^[{''.join(_PLAIN_RANGES)}]+$"
+_PROBE = " ".join(
+    [
+        " It's  2 40\tthe\n\nend , .\r\n'' - -\vÉté\f\u0301a 中 文",
+        *(f"Word{sign}" for sign in string.punctuation),
+        *(f"{chr(point)}:" for first, _, last in _PLAIN_RANGES for point in range(ord(first), ord(last) + 1)),
+    ]
+)
 
 
 class TextEncoder:
