@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import data_dir, day, in_order, make_star, rows_of, values_of
 from tillstar.analytics.market import abc_classes, revenue_bridge
@@ -105,8 +106,11 @@ def test_spark_can_split_the_subtotals_of_a_hot_outlet(spark, as_if_large, confi
     assert "skew=true" in plan_of(report, capsys)
 
 
-def test_validating_parses_once_and_shuffles_once(spark, capsys):
-    plan = plan_of(JOBS["validate_sales"](spark, data_dir("sf0.001")), capsys)
+def test_validating_parses_once_and_shuffles_once(spark, capsys, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
+    result = JOBS["validate_sales"](spark, data_dir("sf0.001"))
+    plan = "".join(plan_of(rows, capsys) for rows in [*written, result])
     assert plan.count("regexp_replace(") == plan.count("hashpartitioning(") == 1
     assert "Python" not in plan and "SortAggregate" not in plan
 
