@@ -15,6 +15,6 @@ WITH lines AS (
     FROM records
     WHERE text <> ''
 )
-SELECT file_id, fields, first(fields) OVER in_file AS header, row_number() OVER in_file > 1 AS is_data
+SELECT file_id, record_no, fields, first(fields) OVER in_file AS header, row_number() OVER in_file > 1 AS is_data
 FROM split
 WINDOW in_file AS (PARTITION BY file_id ORDER BY record_no)

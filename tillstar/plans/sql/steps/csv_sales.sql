@@ -1,3 +1,3 @@
 -- The valid sales of the archived files, which stand in for the feed here.
-WITH sales_feed AS (SELECT row_number() OVER () AS row_no, NULL::TIMESTAMP AS received_at, * FROM ${csv_scan})
+WITH sales_feed AS (SELECT NULL::TIMESTAMP AS received_at, * FROM ${steps/csv_feed})
 SELECT * FROM ${steps/keyed_sales}
