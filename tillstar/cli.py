@@ -16,10 +16,11 @@ from tillstar.schema import FEED_FIELDS, ID_FIELDS
 from tillstar.session import build_session
 from tillstar.sources import database
 from tillstar.sources.csv_feed import read_delivery
+from tillstar.sources.database_rules import audit_rules
 from tillstar.sources.store import Release, Store
 from tillstar.sources.tables import write_table
 from tillstar.streaming.ingest import ingest_csv
-from tillstar.warehouse import loads, merges
+from tillstar.warehouse import loads, merges, repairs
 from tillstar.warehouse.publish import Refusal, control_totals
 
 
@@ -39,7 +40,7 @@ def _database(options: argparse.Namespace) -> database.Database:
     target = database.Database.from_environment()
     if target is None:
         raise SystemExit(f"name a database through the PG* variables or {database.URL_VARIABLE}")
-    given = {name: value for name in ("connections", "batch_size") if (value := getattr(options, name))}
+    given = {name: value for name in ("connections", "batch_size") if (value := getattr(options, name, None))}
     return dataclasses.replace(target, **given)
 
 
@@ -58,13 +59,13 @@ def _show_outcome(store: Store) -> None:
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the warehouse by the sales in CSV files."""
     store = Store(spark, options.warehouse)
-    target = _database(options) if options.send else None
-    if options.reports:
-        loads.load_and_report(spark, options.csv, options.warehouse, _rules(options))
+    if options.send:
+        target = _database(options)
+        release = loads.load_csv_to_database(store, options.csv, target, _rules(options), options.constraints)
     else:
-        loads.load_csv(store, options.csv, _rules(options))
-    if target:
-        database.write_star(store.release().star(), target, options.constraints)
+        release = loads.load_csv(store, options.csv, _rules(options))
+    if options.reports:
+        loads.report_on(release)
     _show_outcome(store)
 
 
@@ -91,6 +92,11 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     merges.compact(Store(spark, options.warehouse))
 
 
+def merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one row of each set of equal products or retailers, and move the facts to it."""
+    control_totals(repairs.merge_duplicate_dimensions(Store(spark, options.warehouse)).star()).show()
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a standard report on the warehouse."""
     _deliver(STANDARD_REPORTS[options.name](_published(spark, options).star()), options)
@@ -109,6 +115,11 @@ def send(spark: SparkSession, options: argparse.Namespace) -> None:
     database.write_star(_published(spark, options).star(), _database(options), options.constraints)
 
 
+def probe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the constraints that the database declares on the star, and try whether it enforces each."""
+    _deliver(audit_rules(spark, _database(options)), options)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
     _deliver(JOBS[options.job](spark, options.data_dir), options)
@@ -150,9 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     command(audit, source, result)
     command(watch, loading).add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     command(compact).add_argument("warehouse", help="the warehouse's folder")
+    command(merge).add_argument("warehouse", help="the warehouse's folder")
     command(report, published, result).add_argument("name", choices=STANDARD_REPORTS)
     command(sql, published, result).add_argument("query")
     command(send, published, sending)
+    command(probe, result)
     listing = "\n".join(f"  {name}: {plan.__doc__.splitlines()[0]}" for name, plan in sorted(JOBS.items()))
     runner = command(run, result, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     runner.add_argument("job", choices=JOBS, metavar="job")

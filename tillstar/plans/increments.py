@@ -10,16 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.analytics.reports import compare_best_sellers
+from tillstar.analytics.reports import compare_best_sellers, with_attributes
 from tillstar.concurrency import concurrently
 from tillstar.operators.cleaning import sound_rows, valid_sales
 from tillstar.operators.star import highest_key
 from tillstar.plans.base import copy_of_warehouse, job, new_store
 from tillstar.plans.star import feed_dates
-from tillstar.schema import DATES, FACTS
+from tillstar.schema import DATES, FACTS, PRODUCTS, RETAILERS
 from tillstar.scratch import materialize, scratch_path, scratch_scope
 from tillstar.sources.tables import read_feed, read_table, save_table
-from tillstar.warehouse import history, loads, merges, publish, replay
+from tillstar.warehouse import history, loads, merges, publish, repairs, replay
 
 
 def _deliveries(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +87,27 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.recovered_rows(store.release())
 
 
+@job
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, take back what was received in March 2024, and show the facts that remain."""
+    store = new_store(spark)
+    repairs.load_with_arrivals(store, read_feed(spark, data_dir), check=False)
+    for _ in range(2):
+        repairs.withdraw_delivery(store, "2024-03-01", "2024-04-01")
+    return with_attributes(store.release().star(), PRODUCTS, RETAILERS).select(
+        "sale_id", "product_id", "retailer_id", "product_name", "retailer_name", "sale_date", "quantity", "price"
+    )
+
+
+@job
+def merge_duplicate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the equal products and retailers of a copy of the warehouse, and show each fact's new and old keys."""
+    store = copy_of_warehouse(spark, data_dir)
+    before = store.release().table(FACTS.name)
+    old_keys = before.selectExpr(FACTS.key, "product_id AS old_product_id", "retailer_id AS old_retailer_id")
+    return repairs.merge_duplicate_dimensions(store).table(FACTS.name).join(old_keys, FACTS.key)
+
+
 @job
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product dimension with validity periods, so that renamed products keep their past."""

@@ -16,6 +16,7 @@ from tillstar.schema import DATES, FACTS, FEED_FIELDS, PRODUCTS, RETAILERS, Star
 from tillstar.scratch import scratch_scope
 from tillstar.sources.catalog import star_by_name, temporary_views
 from tillstar.sources.csv_feed import Delivery, read_delivery
+from tillstar.sources.database import Database, write_star
 from tillstar.sources.store import Draft, Release, Store
 from tillstar.warehouse.publish import FEED_PREFIX, Refusal, by_name, publish_star
 
@@ -74,16 +75,31 @@ def load_csv(store: Store, csv_path: str, rules: FeedRules = STANDARD_RULES) ->
         return publish_star(store, concurrently(store.spark, steps)[0])
 
 
-def load_and_report(
-    spark: SparkSession, csv_path: str, output: str, rules: FeedRules = STANDARD_RULES
-) -> dict[str, DataFrame]:
-    """The complete run: load CSV files into the warehouse at ``output`` and save its standard reports.
+def load_csv_to_database(
+    store: Store, csv_path: str, target: Database, rules: FeedRules = STANDARD_RULES, constraints: bool = False
+) -> Release:
+    """Load CSV files as :func:`load_csv` does, and replace the database's star by theirs, all or nothing.
 
-    The reports go to ``reports/v<release>`` in that folder, so every load keeps its own.
+    Tables that exist keep their definitions and are filled by column name. ``store`` keeps the quarantine and the
+    checked star, which can be sent again from there if the database fails. A refused load reaches neither.
     """
-    release = load_csv(Store(spark, output), csv_path, rules)
+    release = load_csv(store, csv_path, rules)
+    write_star(release.star(), target, constraints)
+    return release
+
+
+def report_on(release: Release) -> dict[str, DataFrame]:
+    """Save the standard reports to ``reports/v<release>`` in the warehouse's folder, so every load keeps its own."""
+    store = release.store
     with temporary_views(release.star()) as prefix:
-        return save_reports(star_by_name(spark, prefix), f"{output}/reports/v{release.version}")
+        return save_reports(star_by_name(store.spark, prefix), f"{store.path}/reports/v{release.version}")
+
+
+def load_and_report(
+    spark: SparkSession, csv_path: str, output: str, rules: FeedRules = STANDARD_RULES
+) -> dict[str, DataFrame]:
+    """The complete run: load CSV files into the warehouse at ``output`` and :func:`report_on` it."""
+    return report_on(load_csv(Store(spark, output), csv_path, rules))
 
 
 def feed_fingerprint(feed: DataFrame) -> str:
