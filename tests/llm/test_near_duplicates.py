@@ -12,7 +12,8 @@ import pytest
 from tests.llm.support import make_docs, prose, words_of
 from tests.support import rows_of
 from tillstar.llm.jobs import near_duplicates
-from tillstar.llm.near_duplicates import near_duplicate_classes
+from tillstar.llm.near_duplicates import _bucket_members, near_duplicate_classes
+from tillstar.llm.near_links import Likeness
 from tillstar.llm.probminhash import probability_jaccard, sketch, weighted_shingles
 from tillstar.numeric import lowest_connected
 
@@ -81,6 +82,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, as_if_large, block_si
     assert rows_of(found.drop("digest")) == expected
 
 
+def test_a_bucket_with_a_third_of_all_texts_is_spread_over_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    nodes = spark.range(6000).selectExpr("id AS node", "1F AS places", "unhex(md5(string(id * sign(id % 3)))) sketch")
+    members = _bucket_members(nodes, Likeness(bands=1), 256).selectExpr("spark_partition_id()")
+    per_task = Counter(rows_of(members))
+    assert per_task.total() == 2000
+    assert max(per_task.values()) < 700
+
+
 def test_odd_rows_keep_one_of_each_class(spark, odd_corpus):
     assert rows_of(near_duplicates(spark, odd_corpus)) == [
         (-(2**63), -(2**63), 1, True),

@@ -101,8 +101,8 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness, block_size: int) -> Da
         .where("nodes > 1")
         .select("bucket", "hub", F.ceil(F.col("all_places") / block_size).alias("blocks"))
     )
-    # A bucket has at most one of a node's many rows here, and adaptive execution splits this plain join further.
-    return banded.join(buckets, "bucket")
+    # Joined straight to the aggregate, a crowded bucket would fill one task: adaptive execution can't split that.
+    return look_up(banded, Lookup(store(buckets), ["bucket"]), spread_by="node")
 
 
 def _block_among(blocks: Column | str) -> Column:
