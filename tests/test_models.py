@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from tests.support import data_dir, day, in_order, make_feed, make_star, query,
 from tillstar.functions.text import plain_words
 from tillstar.matching.products import match_products, with_catalogue_spelling
 from tillstar.models.anomalies import unusual_days
+from tillstar.models.assortment import recommend_products
 from tillstar.models.categories import predict_categories
 from tillstar.models.demand import backtest_demand, coming_demand
 from tillstar.models.prices import category_price_index
@@ -374,3 +376,13 @@ def test_respelling_loses_and_multiplies_no_sale(spark, folder):
     unchanged = "row_no", "sale_id", "product_id", "retailer_name", "quantity", "price"
     respelt, valid = (JOBS[name](spark, folder) for name in ("respell_feed_products", "validate_sales"))
     assert rows_of(respelt, *unchanged) == rows_of(valid, *unchanged)
+
+
+def test_the_candidate_places_of_all_outlets_are_never_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    facts = spark.range(20_000).selectExpr("id % 8 AS retailer_id", "xxhash64(id) AS product_id")
+    recommended = recommend_products(facts)
+    assert len(recommended.collect()) == 80
+    recommended.explain("formatted")
+    broadcasts = re.findall(r"BroadcastExchange\nInput (.*)", capsys.readouterr().out)
+    assert broadcasts and not [columns for columns in broadcasts if "place#" in columns]

@@ -61,8 +61,9 @@ def recommend_products(facts: DataFrame, count: int = 10, groups: int = 16, seed
 
     depths = listings.groupBy("retailer_id").agg((F.count("*") + count).alias("depth"))
     places = _places_to_read(depths.join(peers, "retailer_id"), charts)
+    # Spark sizes the places by the outlets that they are exploded from, and so would broadcast all of them.
     candidates = (
-        look_up(places, Lookup(charts, ["segment", "place"]), spread_by="retailer_id")
+        look_up(places, Lookup(charts.hint("merge"), ["segment", "place"]), spread_by="retailer_id")
         .join(listings, ["retailer_id", "product_id"], "left_anti")
         .groupBy("retailer_id", "product_id")
         .agg(F.max("segment").alias("segment"), F.max_by("place", "segment").alias("place"))
