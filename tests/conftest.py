@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import re
+import threading
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import awkward_rows
 from tests.support import AS_IF_LARGE, session_settings, write_tables
@@ -48,3 +51,19 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shuffles(monkeypatch, capsys):
+    """The column names of each shuffle in the plans of the tables that the test writes."""
+    found, write, explaining = [], DataFrameWriter.parquet, threading.Lock()
+
+    def explain_and_write(writer, path):
+        with explaining:
+            writer._df.explain("formatted")
+            inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return found

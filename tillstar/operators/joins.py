@@ -55,11 +55,41 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Column | str) -> DataF
     spread over several tasks by the hash of ``spread_by``, ideally a row id, and only the lookup rows of
     those keys are copied.
     """
-    large = {",".join(lookup.keys): F.xxhash64(*lookup.keys) for lookup in lookups if not fits_broadcast(lookup.table)}
-    hot_keys = _tasks_of_hot_keys(rows, large) if large else {}
+    large = _hashes_of_large(lookups)
+    return _join_all(rows, lookups, _tasks_of_hot_keys(rows, large) if large else {}, spread_by)
+
+
+def group_and_look_up(
+    rows: DataFrame, fields: Sequence[str], aggregates: Sequence[Column], first: Lookup, *others: Lookup
+) -> DataFrame:
+    """Aggregate ``rows`` by ``fields``, which include all lookup keys, and add the columns of each lookup table.
+
+    The rows are grouped where they meet the ``first`` table, so one shuffle serves both. Hot keys are spread as in
+    :func:`look_up`. If a single group would overfill a task, the groups get a shuffle of their own after all,
+    before which every task collapses its rows.
+    """
+    large, group = _hashes_of_large([first, *others]), F.xxhash64(*fields)
+    hot_keys = _tasks_of_hot_keys(rows, {**large, "*": group}) if large else {}
+    name = ",".join(first.keys)
+    if name not in large or hot_keys.get("*"):
+        return _join_all(rows.groupBy(*fields).agg(*aggregates), [first, *others], hot_keys, group)
+    if tasks := hot_keys.get(name):
+        rows, first = _salted(rows, first, tasks, group)
+        fields = [*fields, "_salt"]
+    grouped = rows.repartition(*first.keys).groupBy(*fields).agg(*aggregates)
+    return _join_all(_join(grouped, first).drop("_salt"), others, hot_keys, group)
+
+
+def _hashes_of_large(lookups: Sequence[Lookup]) -> dict[str, Column]:
+    return {",".join(lookup.keys): F.xxhash64(*lookup.keys) for lookup in lookups if not fits_broadcast(lookup.table)}
+
+
+def _join_all(
+    rows: DataFrame, lookups: Sequence[Lookup], hot_keys: Mapping[str, dict[int, int]], spread_by: Column | str
+) -> DataFrame:
     for lookup in lookups:
         tasks = hot_keys.get(",".join(lookup.keys))
-        rows = _salted_join(rows, lookup, tasks, spread_by) if tasks else _join(rows, lookup)
+        rows = _join(*_salted(rows, lookup, tasks, spread_by)).drop("_salt") if tasks else _join(rows, lookup)
     return rows
 
 
@@ -89,11 +119,13 @@ def _tasks_of_hot_keys(rows: DataFrame, key_hashes: Mapping[str, Column]) -> dic
     return tasks
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, tasks: dict[int, int], spread_by: Column | str) -> DataFrame:
+def _salted(
+    rows: DataFrame, lookup: Lookup, tasks: dict[int, int], spread_by: Column | str
+) -> tuple[DataFrame, Lookup]:
     tasks_by_hash = F.create_map(*(F.lit(number).cast("bigint") for pair in tasks.items() for number in pair))
     # Equal numbers hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
     salts = F.coalesce(F.try_element_at(tasks_by_hash, key_hash), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, lookup._replace(table=copied, keys=[*lookup.keys, "_salt"])).drop("_salt")
+    return salted, lookup._replace(table=copied, keys=[*lookup.keys, "_salt"])

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.functions.calendar import calendar_attributes
 from tillstar.operators.cleaning import typed_values
-from tillstar.operators.joins import Lookup, join_null_safe, look_up
+from tillstar.operators.codes import unique_code
+from tillstar.operators.joins import Lookup, group_and_look_up, join_null_safe, look_up
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import FACTS, PRODUCTS, RETAILERS, Star, Table
 from tillstar.scratch import materialize
@@ -39,6 +41,11 @@ class Dimension:
         """The fields that tell two members apart. One source id with two names is two members."""
         return (self.source_id, *self.attributes)
 
+    @property
+    def code(self) -> str:
+        """The column that stands in for a member's fields until its key is looked up."""
+        return f"{self.key}_code"
+
     def _stored_names(self) -> dict[str, str]:
         names = dict(zip((self.key, *self.attributes), self.table.columns))
         return {**names, self.source_id: "source_id"}
@@ -57,6 +64,24 @@ class Dimension:
 PRODUCT = Dimension(PRODUCTS, "product_key", ("product_name", "brand", "category"))
 RETAILER = Dimension(RETAILERS, "retailer_key", ("retailer_name", "channel", "location"))
 
+# Two coded sales are equal in these exactly if they are equal in all twelve fields.
+CODED_FIELDS = ("sale_id", PRODUCT.code, RETAILER.code, "quantity", "price", "sale_date")
+
+
+class CodedSales(NamedTuple):
+    """Sales with a short code in place of each member's text, and the lookups that lead from codes to keys."""
+
+    rows: DataFrame
+    lookups: list[Lookup]
+
+    def with_keys(self) -> DataFrame:
+        """Every row with its ``product_key`` and ``retailer_key``."""
+        return look_up(self.rows, *self.lookups, spread_by="row_no")
+
+    def without_repeats(self, *aggregates: Column) -> DataFrame:
+        """One row per distinct sale with its two keys, its lowest ``row_no`` and the given aggregates."""
+        return group_and_look_up(self.rows, CODED_FIELDS, [F.min("row_no").alias("row_no"), *aggregates], *self.lookups)
+
 
 def date_dimension(sales: DataFrame) -> DataFrame:
     """One row per date on which something was sold, with its calendar attributes."""
@@ -112,9 +137,40 @@ def rekey(sales: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFr
     return look_up(sales, *lookups, spread_by="row_no").drop(*PRODUCT.attributes, *RETAILER.attributes)
 
 
-def _stored_facts(numbered: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
-    keyed = rekey(numbered, products, retailers)
-    return keyed.select("sale_key", PRODUCT.key, RETAILER.key, "sale_date", "quantity", "price").toDF(*FACTS.columns)
+def coded_sales(sales: DataFrame, products: DataFrame, retailers: DataFrame) -> CodedSales:
+    """Narrow the sales for shuffling. The keyed members must include those of every sale, each once."""
+
+    def code(dimension: Dimension, members: DataFrame) -> tuple[str, Column]:
+        return dimension.code, unique_code(members, [name for name in members.columns if name != dimension.key])
+
+    sides = (PRODUCT, products), (RETAILER, retailers)
+    codes = dict(concurrently(sales.sparkSession, [partial(code, *side) for side in sides]))
+    lookups = [Lookup(rows.select(codes[kind.code].alias(kind.code), kind.key), [kind.code]) for kind, rows in sides]
+    return CodedSales(sales.withColumns(codes).drop(*PRODUCT.identity, *RETAILER.identity), lookups)
+
+
+def number_facts(keyed: DataFrame, *further: Column | str, after: int = 0) -> DataFrame:
+    """As :func:`number_sales`, of only what a fact needs from sales with keys, and of any ``further`` columns."""
+    needed = "row_no", PRODUCT.key, RETAILER.key, "sale_date", "quantity", "price"
+    return number_sales(keyed.select(*needed, *further), after)
+
+
+def _stored_facts(numbered: DataFrame) -> DataFrame:
+    return numbered.select("sale_key", PRODUCT.key, RETAILER.key, "sale_date", "quantity", "price").toDF(*FACTS.columns)
+
+
+def stored_star(numbered: DataFrame, products: DataFrame, retailers: DataFrame) -> Star:
+    """The four tables as the warehouse stores them, from what :func:`number_facts` gives and the keyed members."""
+    return Star(*warehouse_dimensions(numbered, products, retailers), _stored_facts(numbered))
+
+
+def star_without_repeats(sound: DataFrame) -> Star:
+    """The :func:`keyed_star` of the distinct sales among sound feed rows.
+
+    The rows are read more than once instead of being stored, and no sale is shuffled with its members' text.
+    """
+    members = keyed_products_and_retailers(sound)
+    return stored_star(number_facts(coded_sales(sound, *members).without_repeats()), *members)
 
 
 def keyed_star(sales: DataFrame) -> Star:
@@ -124,7 +180,7 @@ def keyed_star(sales: DataFrame) -> Star:
     """
     numbered = sales if "sale_key" in sales.columns else number_sales(sales.drop("sale_id"))
     members = keyed_products_and_retailers(numbered)
-    return Star(*warehouse_dimensions(numbered, *members), _stored_facts(numbered, *members))
+    return Star(*warehouse_dimensions(numbered, *members), _stored_facts(coded_sales(numbered, *members).with_keys()))
 
 
 def highest_key(stored: DataFrame, key: str) -> int:
@@ -166,5 +222,5 @@ def star_additions(star: Star, numbered: DataFrame, last_keys: Mapping[str, int]
         products=new_products,
         retailers=new_retailers,
         dates=absent_rows(date_dimension(numbered), star.dates, "sale_date"),
-        facts=_stored_facts(numbered, products, retailers),
+        facts=_stored_facts(rekey(numbered, products, retailers)),
     )

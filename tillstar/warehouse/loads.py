@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import save_reports
 from tillstar.concurrency import concurrently
-from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, screen_feed, valid_sales
+from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, screen_feed, sound_rows, valid_sales
 from tillstar.operators.joins import union_all
-from tillstar.operators.star import absent_rows, highest_key, keyed_star, number_sales, star_additions
+from tillstar.operators.star import (
+    absent_rows,
+    highest_key,
+    keyed_star,
+    number_sales,
+    star_additions,
+    star_without_repeats,
+)
 from tillstar.schema import DATES, FACTS, FEED_FIELDS, PRODUCTS, RETAILERS, Star
 from tillstar.scratch import scratch_scope
 from tillstar.sources.catalog import star_by_name, temporary_views
@@ -26,7 +33,7 @@ UNREADABLE_RECORDS = "unreadable_records"
 
 def star_of_feed(feed: DataFrame, rules: FeedRules = STANDARD_RULES) -> Star:
     """Clean and validate a raw feed, and build the keyed star of its valid sales."""
-    return keyed_star(valid_sales(feed, rules))
+    return star_without_repeats(sound_rows(feed, rules))
 
 
 def full_refresh(store: Store, feed: DataFrame, rules: FeedRules = STANDARD_RULES, **publishing) -> Release:
