@@ -6,7 +6,7 @@ from tests.support import day, make_feed, make_star, rows_of, values_of
 from tillstar import cli
 from tillstar.analytics.reports import STANDARD_REPORTS
 from tillstar.warehouse.loads import append_feed, full_refresh
-from tillstar.warehouse.publish import Refusal, publish_star
+from tillstar.warehouse.publish import SALE_ARRIVALS, Refusal, publish_star
 from tillstar.warehouse.repairs import load_with_arrivals, merge_duplicate_dimensions, withdraw_delivery
 
 MARCH = "2024-03-01", "2024-04-01"
@@ -82,3 +82,12 @@ def test_merging_one_set_that_holds_most_outlets_and_sales(spark, store, as_if_l
     merged = merge_duplicate_dimensions(store).star()
     assert values_of(merged.retailers, "retailer_id") == [0, *range(90, 100)]
     assert rows_of(merged.facts, "sale_id", "retailer_id") == list(enumerate(key if key >= 90 else 0 for key in keys))
+
+
+def test_every_arrival_is_recorded_without_shuffling_whole_sales(spark, store, shuffles):
+    days = {"1": [1], "2": [1, 1], "3": [2, 1], "4": [1, 2, 2, 3], "5": [1, None]}
+    copies = [{"sale_id": sale, "received_at": each and f"2024-03-0{each}"} for sale in days for each in days[sale]]
+    arrivals = load_with_arrivals(store, make_feed(spark, *copies), check=False).table(SALE_ARRIVALS)
+    expected = [(1, 1), (2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (4, 3), (5, 1), (5, None)]
+    assert rows_of(arrivals.selectExpr("sale_id", "day(received_at)")) == expected
+    assert shuffles and not any({"price", "product_name"} <= columns for columns in shuffles)

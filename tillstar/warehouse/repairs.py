@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
-from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, drop_repeats, sound_rows
+from tillstar.operators.cleaning import STANDARD_RULES, FeedRules, sound_rows
 from tillstar.operators.joins import Lookup, look_up
-from tillstar.operators.star import keyed_star, number_sales
-from tillstar.schema import FACTS, FEED_FIELDS, PRODUCTS, RETAILERS, Table
+from tillstar.operators.star import CODED_FIELDS, coded_sales, keyed_products_and_retailers, number_facts, stored_star
+from tillstar.schema import FACTS, PRODUCTS, RETAILERS, Table
 from tillstar.scratch import materialize, scratch_scope
 from tillstar.sources.store import Release, Store
 from tillstar.warehouse.loads import last_keys
@@ -28,15 +28,31 @@ def load_with_arrivals(store: Store, feed: DataFrame, rules: FeedRules = STANDAR
     That record is what lets :func:`withdraw_delivery` work without the feed.
     """
     with scratch_scope():
-        copies = materialize(sound_rows(feed, rules).select("row_no", "received_at", *FEED_FIELDS))
-        times = F.min("received_at").alias("first_received_at"), (F.count("*") > 1).alias("resent")
-        sales = number_sales(drop_repeats(copies, *times))
-        # Most sales arrive once, so only the others have to be matched with their copies.
-        resent = materialize(sales.where("resent").select("sale_key", *FEED_FIELDS))
-        matched = look_up(copies, Lookup(resent, FEED_FIELDS, nulls_match=True), spread_by="row_no")
-        arrivals = sales.where("NOT resent").select("sale_key", "first_received_at")
-        arrivals = arrivals.union(matched.select("sale_key", "received_at").distinct())
-        return publish_star(store, keyed_star(sales), check, arrivals=arrivals.toDF(FACTS.key, "received_at"))
+        sound = sound_rows(feed, rules)
+        members = keyed_products_and_retailers(sound)
+        copies = coded_sales(sound, *members)
+        distinct = copies.without_repeats(
+            F.min("received_at").alias("first_time"),
+            F.max("received_at").alias("last_time"),
+            F.expr("count(*) > greatest(1, least(2, count(received_at))) AS has_other_times"),
+        )
+        sales = number_facts(
+            distinct,
+            "first_time",
+            F.nullif("last_time", "first_time").alias("last_time"),
+            F.when(F.col("has_other_times"), F.struct(*CODED_FIELDS)).alias("resent"),
+        )
+        # The first and the last arrival are all that most sales have, so only the others are matched with their copies.
+        resent = materialize(sales.where("resent IS NOT NULL").select("sale_key", "resent.*"))
+        matched = look_up(copies.rows, Lookup(resent, CODED_FIELDS, nulls_match=True), spread_by="row_no")
+        plain = sales.where("resent IS NULL")
+        arrivals = (
+            plain.select("sale_key", "first_time")
+            .union(plain.select("sale_key", "last_time").dropna())
+            .union(matched.select("sale_key", "received_at").distinct())
+            .toDF(FACTS.key, "received_at")
+        )
+        return publish_star(store, stored_star(sales, *members), check, arrivals=arrivals)
 
 
 def withdraw_delivery(store: Store, start: str | datetime.date, end: str | datetime.date) -> Release:
