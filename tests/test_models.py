@@ -22,6 +22,7 @@ from tillstar.models.segments import retailer_segments
 from tillstar.models.unreported import completed_market
 from tillstar.operators.cleaning import sound_rows
 from tillstar.plans import JOBS
+from tillstar.scratch import materialize
 from tillstar.sources.tables import read_star
 from tillstar.warehouse.loads import append_sales
 from tillstar.warehouse.publish import publish_star
@@ -386,3 +387,19 @@ def test_the_candidate_places_of_all_outlets_are_never_broadcast(spark, configur
     recommended.explain("formatted")
     broadcasts = re.findall(r"BroadcastExchange\nInput (.*)", capsys.readouterr().out)
     assert broadcasts and not [columns for columns in broadcasts if "place#" in columns]
+
+
+def test_a_feed_is_respelt_and_rid_of_copies_in_one_shuffle(spark, as_if_large, shuffles):
+    catalogue = make_star(spark, products=[(1, "Kettle", "Acme", "Kitchen")]).products
+    sent = ("10", "KETTLE"), ("11", "Ketle"), ("12", "Lamp"), ("10", "KETTLE")
+    feed = make_feed(spark, *({"product_id": source_id, "product_name": name} for source_id, name in sent))
+    others = make_feed(spark, *({"sale_id": str(number)} for number in range(20)), first_row=10)
+    sales = materialize(with_catalogue_spelling(sound_rows(feed.union(others)), catalogue, drop_repeats=True))
+    assert rows_of(sales, "row_no", "product_name", "sent_product_name") == [
+        (1, "Kettle", "KETTLE"),
+        (2, "Kettle", "Ketle"),
+        (3, "Lamp", "Lamp"),
+        *((number, "Kettle", "Kettle") for number in range(10, 30)),
+    ]
+    (of_sales,) = (columns for columns in shuffles if "price" in columns)
+    assert "product_name" not in of_sales

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sums, total_sales
 from tillstar.functions.text import plain_words
+from tillstar.operators.codes import unique_code
 from tillstar.operators.components import group_by_shared_keys
-from tillstar.operators.joins import Lookup, look_up, spread_out, union_all
+from tillstar.operators.joins import Lookup, group_and_look_up, look_up, spread_out, union_all
+from tillstar.operators.sieve import possible_matches
 from tillstar.operators.similarity import with_edit_patterns
 from tillstar.operators.star import PRODUCT
+from tillstar.schema import FEED_FIELDS
 from tillstar.scratch import materialize, materialize_all
 
 # A misspelt name scores the share of its characters that agree, plus a bonus each for an equal brand and category.
@@ -42,48 +47,52 @@ def _with_plain_forms(products: DataFrame, key: str) -> DataFrame:
     return spread_out(products, key).withColumns(forms).withColumn("plain", F.array_join("words", ""))
 
 
-def _name_keys(products: DataFrame, *columns: str) -> DataFrame:
+def _name_keys(products: DataFrame, *columns: str, match_types: Sequence[str]) -> DataFrame:
     """The ``key`` values under which spellings of a product meet, with their ``match_type`` and ``doubt``."""
 
-    def keyed(rows: DataFrame, match_type: str, doubt: Column, *parts: Column | str) -> DataFrame:
+    def keyed(match_type: str, rows: DataFrame, doubt: Column, *parts: Column | str) -> DataFrame:
         labels = F.xxhash64(*parts).alias("key"), F.lit(match_type).alias("match_type"), doubt.alias("doubt")
         return rows.select(*columns, *labels)
 
     named = products.where("plain != ''")
     # Digits tell models apart, so a typo must leave them alone.
     patterns = with_edit_patterns(named.withColumn("digits", F.regexp_replace("plain", "[^0-9]+", "")), "plain")
-    return union_all(
-        [
-            keyed(products, "exact", F.lit(0), F.to_json(F.struct(*PRODUCT.attributes))),
-            keyed(named, "spelling", F.lit(1), "plain"),
-            keyed(patterns, "typo", F.size("words") + 1, "digits", "before", "after"),
-        ]
-    )
+    recipes = {
+        "exact": (products, F.lit(0), F.to_json(F.struct(*PRODUCT.attributes))),
+        "spelling": (named, F.lit(1), "plain"),
+        "typo": (patterns, F.size("words") + 1, "digits", "before", "after"),
+    }
+    return union_all(keyed(match_type, *recipes[match_type]) for match_type in match_types)
 
 
-def _probes(offered: DataFrame) -> DataFrame:
-    """The name keys and brands to try for each feed product, including its name without its last words."""
+def _stem_keys(offered: DataFrame) -> DataFrame:
+    """The keys of each feed product's name without its last words, which meet the catalogue's ``spelling`` keys."""
     shortened = offered.where("size(words) > 1").withColumn("kept", F.expr("explode(sequence(1, size(words) - 1))"))
-    stems = shortened.selectExpr(
+    return shortened.selectExpr(
         "row_no",
         "maker",
         "xxhash64(array_join(slice(words, 1, kept), '')) AS key",
         "'extended_name' AS match_type",
         "size(words) - kept + 1 AS doubt",
     )
+
+
+def _probes(keys: DataFrame) -> DataFrame:
+    """Each name key of a feed product with the brands to try for it."""
     makers = F.posexplode(F.array("maker", F.when(F.col("maker") == "", "*").otherwise("")))
-    keys = _name_keys(offered, "row_no", "maker").unionByName(stems)
     return keys.select("row_no", "key", "match_type", "doubt", makers.alias("brand_doubt", "maker"))
 
 
-def _catalogue_index(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
+def _catalogue_index(catalogue: DataFrame, probes: DataFrame, match_types: Sequence[str]) -> DataFrame:
     """The warehouse product that each probed key and brand leads to, unless they lead to different ones.
 
-    Every product is also filed under the brand ``*``, for feed rows that name none.
+    Every product is also filed under the brand ``*``, for feed rows that name none. A few keys that nobody probes
+    may be listed too.
     """
+    spelt = catalogue.withColumn("spelling", F.xxhash64("plain", "maker"))
+    keys = _name_keys(spelt, PRODUCT.key, "spelling", "maker", match_types=match_types)
     return (
-        _name_keys(catalogue.withColumn("spelling", F.xxhash64("plain", "maker")), PRODUCT.key, "spelling", "maker")
-        .join(materialize(probes.select("key").distinct()), "key", "left_semi")
+        possible_matches(keys, probes, ["key"])
         .withColumn("maker", F.explode(F.array("maker", F.lit("*"))))
         .groupBy("key", "maker")
         .agg(F.min(PRODUCT.key).alias(PRODUCT.key), (F.min("spelling") == F.max("spelling")).alias("unique"))
@@ -111,15 +120,27 @@ def _confirmed(hits: DataFrame, offered: DataFrame, catalogue: DataFrame) -> Dat
     return look_up(materialize(hits), *sides, spread_by="row_no").where(holds)
 
 
+def _best_hits(keys: DataFrame, offered: DataFrame, catalogue: DataFrame, match_types: Sequence[str]) -> DataFrame:
+    """The least doubtful ``hit`` of each feed product's keys among the catalogue's keys of the given types."""
+    index = materialize(_catalogue_index(catalogue, keys, match_types))
+    probes = materialize(_probes(possible_matches(keys, index, ["key"])))
+    hits = _confirmed(look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no"), offered, catalogue)
+    least_doubtful = F.min(F.struct("doubt", "brand_doubt", PRODUCT.key, "match_type"))
+    return hits.groupBy("row_no").agg(least_doubtful.alias("hit"))
+
+
 def _matched_by_name(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct feed products, each with the ``product_key`` and ``match_type`` of its least doubtful hit."""
     members = sound_rows.groupBy(*PRODUCT.identity).agg(F.min("row_no").alias("row_no"))
     stored = PRODUCT.from_stored(products).groupBy(*PRODUCT.attributes).agg(F.min(PRODUCT.key).alias(PRODUCT.key))
     offered, catalogue = materialize_all(_with_plain_forms(members, "row_no"), _with_plain_forms(stored, PRODUCT.key))
-    probes = _probes(offered)
-    index = materialize(_catalogue_index(catalogue, probes))
-    hits = _confirmed(look_up(probes, Lookup(index, ["key", "maker"]), spread_by="row_no"), offered, catalogue)
-    best = hits.groupBy("row_no").agg(F.min(F.struct("doubt", "brand_doubt", PRODUCT.key, "match_type")).alias("hit"))
+    whole_name = "exact", "spelling"
+    keys = _name_keys(offered, "row_no", "maker", match_types=whole_name)
+    sure = materialize(_best_hits(keys, offered, catalogue, whole_name))
+    # No other hit beats those, so only the remaining names are tried with a typo in every place.
+    rest = materialize(spread_out(offered, "row_no").join(sure, "row_no", "left_anti"))
+    keys = _name_keys(rest, "row_no", "maker", match_types=["typo"]).unionByName(_stem_keys(rest))
+    best = sure.unionByName(_best_hits(keys, rest, catalogue, ["spelling", "typo"]))
     return materialize(offered.join(best.select("row_no", "hit.*"), "row_no", "left"))
 
 
@@ -149,20 +170,26 @@ def match_products(sound_rows: DataFrame, products: DataFrame) -> DataFrame:
     return named.select(*PRODUCT.identity, PRODUCT.key, "matched_name", "match_type")
 
 
-def with_catalogue_spelling(sales: DataFrame, products: DataFrame) -> DataFrame:
+def with_catalogue_spelling(sales: DataFrame, products: DataFrame, drop_repeats: bool = False) -> DataFrame:
     """Give each sale of a matched product the warehouse's name, brand and category for it.
 
     Appending such sales then reuses the warehouse's product rather than adding a variant of it. Nothing is
     lost: what the feed said stays in ``sent_product_name``, ``sent_brand`` and ``sent_category``.
+
+    With ``drop_repeats``, ``sales`` are a feed's sound rows and the result has its valid sales. Copies are then
+    dropped in the shuffle that takes the sales to their products, and the feed is read again instead of stored.
     """
-    sales = materialize(sales)
+    sales = sales.select("row_no", *FEED_FIELDS) if drop_repeats else materialize(sales)
     spellings = PRODUCT.from_stored(products).select(PRODUCT.key, F.struct(*PRODUCT.attributes).alias("known"))
-    matches = match_products(sales, products).select(*PRODUCT.identity, PRODUCT.key)
-    known = materialize(look_up(matches, Lookup(spellings, [PRODUCT.key]), spread_by=F.struct(*PRODUCT.identity)))
+    matches = materialize(match_products(sales, products).select(*PRODUCT.identity, PRODUCT.key))
+    code = unique_code(matches, PRODUCT.identity)
+    spelt = materialize(look_up(matches, Lookup(spellings, [PRODUCT.key], "left"), spread_by=code))
+    known = Lookup(spelt.withColumn(PRODUCT.code, code), [PRODUCT.code], "left")
+    coded = sales.withColumn(PRODUCT.code, code).drop(*PRODUCT.identity)
+    if drop_repeats:
+        found = group_and_look_up(coded, coded.drop("row_no").columns, [F.min("row_no").alias("row_no")], known)
+    else:
+        found = look_up(coded, known, spread_by="row_no")
     respelt = F.coalesce("known", F.struct(*PRODUCT.attributes))
     sent = {f"sent_{name}": F.col(name) for name in PRODUCT.attributes}
-    return (
-        look_up(sales, Lookup(known, PRODUCT.identity, "left", nulls_match=True), spread_by="row_no")
-        .withColumns(sent | {name: respelt[name] for name in PRODUCT.attributes})
-        .select(*sales.columns, *sent)
-    )
+    return found.withColumns(sent | {name: respelt[name] for name in PRODUCT.attributes}).select(*sales.columns, *sent)

@@ -48,8 +48,8 @@ def match_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def respell_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales with matched products spelt as in the warehouse, ready to be appended to it."""
-    sales = valid_sales(read_feed(spark, data_dir))
-    return products.with_catalogue_spelling(sales, read_table(spark, data_dir, PRODUCTS))
+    sales = sound_rows(read_feed(spark, data_dir))
+    return products.with_catalogue_spelling(sales, read_table(spark, data_dir, PRODUCTS), drop_repeats=True)
 
 
 @job
