@@ -259,3 +259,15 @@ def test_setting_up_the_catalog_again_keeps_its_rows(spark, tmp_path):
     catalog.insert_star(star, "shop")
     catalog.create_star_tables(spark, "shop", tmp_path)
     assert list(map(rows_of, catalog.star_by_name(spark, "shop."))) == list(map(rows_of, star))
+
+
+def test_a_stopped_load_and_its_restart_shuffle_only_narrow_sales(spark, store, shuffles):
+    def stop(step):
+        raise InterruptedError(step)
+
+    feed = make_feed(spark, {}, {}, {"sale_id": "2"})
+    with pytest.raises(InterruptedError):
+        loads.full_refresh(store, feed, on_step=stop)
+    assert store.versions() == []
+    assert values_of(loads.full_refresh(store, feed).star().facts, "sale_id") == [1, 2]
+    assert shuffles and not any({"price", "product_name"} <= columns for columns in shuffles)
