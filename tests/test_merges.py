@@ -75,3 +75,11 @@ def test_a_replay_loads_each_recovered_sale_once(spark, store):
     assert rows_of(release.table(REJECTED_ROWS), "row_no", "reason") == [(4, "bad_date"), (5, "bad_price")]
     assert rows_of(replay.recovered_rows(release), "row_no", "already_loaded") == [(2, True), (3, False)]
     assert replay.replay_bad_dates(store, ["dd/mm/yyyy"]).version == release.version
+
+
+def test_a_merge_shuffles_only_the_small_months_before_writing(spark, store, as_if_large):
+    feed = make_feed(spark, *({"sale_id": str(n), "sale_date": "1-1-23" if n > 3 else "1-1-99"} for n in range(500)))
+    release = merges.upsert_sales(store, sound_rows(feed))
+    large, small = (release.table(merges.CURRENT_SALES, parts=[month]) for month in ("2023-01", "1999-01"))
+    assert (large.count(), small.count()) == (496, 4)
+    assert len(large.inputFiles()) > len(small.inputFiles()) == 1

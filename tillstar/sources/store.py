@@ -120,10 +120,13 @@ class Draft(Release):
         for folder in self._uncommitted:
             folder.remove()
 
-    def _write(self, name: str, rows: DataFrame, split_by: str | None, kept: list[str]) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, split_by: str | None, kept: list[str], large: Collection[str] = ()
+    ) -> None:
         folder = OwnFolder(self.store.spark, f"{self.store.path}/{name}", f"v{self.version}")
         self._uncommitted.append(folder)
-        write_table(rows, folder.path, [split_by] if split_by else [])
+        in_place = F.col(split_by).isin(*large) if large else None
+        write_table(rows, folder.path, [split_by] if split_by else [], in_place)
         written = [f"{name}/{folder.name}"]
         if split_by:
             written = [f"{name}/{folder.name}/{entry}" for entry in folder.names() if _part_of(entry)]
@@ -138,9 +141,15 @@ class Draft(Release):
         """Make the rows the table's only contents."""
         self._write(name, rows, None, kept=[])
 
-    def replace_parts(self, name: str, rows: DataFrame, split_by: str, parts: Collection[str]) -> None:
-        """Make the rows the contents of the given parts; the files of all other parts stay as they are."""
-        self._write(name, rows, split_by, [folder for folder in self.folders(name) if _part_of(folder) not in parts])
+    def replace_parts(
+        self, name: str, rows: DataFrame, split_by: str, parts: Collection[str], large: Collection[str] = ()
+    ) -> None:
+        """Make the rows the contents of the given parts; the files of all other parts stay as they are.
+
+        The ``large`` parts, of which a task holds enough for a file of its own, are written without a shuffle.
+        """
+        kept = [folder for folder in self.folders(name) if _part_of(folder) not in parts]
+        self._write(name, rows, split_by, kept, large)
 
     def merge_newest(self, name: str, count: int) -> None:
         """Rewrite the ``count`` folders that were added last as one."""

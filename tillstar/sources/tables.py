@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.schema import DATES, FACTS, FEED_SCHEMA, PRODUCTS, RETAILERS, Star, Table
@@ -49,12 +49,16 @@ def read_staged_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.of(lambda table: _read(spark, data_dir, STAGED_NAMES[table.name], table.schema))
 
 
-def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = (), in_place: Column | None = None) -> None:
     """Write to a path that must not exist yet, with one subfolder per value of ``split_by``.
 
-    Rebalancing gathers a small subfolder's rows in one task and spreads a large one's over many.
+    Rebalancing gathers a small subfolder's rows in one task and spreads a large one's over many. Rows for which
+    ``in_place`` holds are spared that shuffle, and written by the task that reads them.
     """
-    if split_by:
+    if in_place is not None:
+        stays = in_place.eqNullSafe(True)
+        rows = rows.where(stays).union(rows.where(~stays).hint("rebalance", *split_by))
+    elif split_by:
         rows = rows.hint("rebalance", *split_by)
     rows.write.partitionBy(*split_by).parquet(path)
 

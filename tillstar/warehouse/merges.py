@@ -5,6 +5,7 @@ Sales are stored by sale month, so that a delivery rewrites only the months in w
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,18 @@ from tillstar.functions.money import total_sales
 from tillstar.operators.joins import join_null_safe, union_all
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.picking import latest
+from tillstar.operators.sieve import possible_matches
 from tillstar.operators.star import RETAILER, highest_key
 from tillstar.schema import ARRIVAL_ORDER, FEED_FIELDS
 from tillstar.scratch import materialize, scratch_scope
-from tillstar.sources.store import Release, Store
+from tillstar.sources.store import Draft, Release, Store
 
 SALES = "sales"
 CURRENT_SALES = "current_sales"
 CURRENT_RETAILERS = "current_retailers"
 SALE_MONTH = "sale_month"
+# Months with a smaller share of a write are gathered first, which bounds the number of files that a task makes.
+LARGE_MONTH_SHARE = 0.01
 
 
 def with_sale_month(sales: DataFrame) -> DataFrame:
@@ -31,9 +35,16 @@ def with_sale_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(SALE_MONTH, F.substring(F.col("sale_date").cast("string"), 1, 7))
 
 
-def _months_of(sales: DataFrame) -> set[str]:
-    """The labels of the months with sales; the calendar bounds their number."""
-    return {month for (month,) in with_sale_month(sales).select(SALE_MONTH).distinct().collect()}
+def _months_of(sales: DataFrame) -> Counter[str]:
+    """The labels of the months with sales, and how many each has; the calendar bounds their number."""
+    return Counter(dict(with_sale_month(sales).groupBy(SALE_MONTH).count().collect()))
+
+
+def _replace_months(draft: Draft, table: str, contents: DataFrame, months: Counter[str]) -> None:
+    """Make the sales the contents of the months, given with their rough sizes. Only small months are shuffled."""
+    least = LARGE_MONTH_SHARE * months.total()
+    large = [month for month, size in months.items() if size >= least]
+    draft.replace_parts(table, with_sale_month(contents), SALE_MONTH, months, large)
 
 
 def unseen_sales(release: Release, sales: DataFrame) -> DataFrame:
@@ -75,18 +86,19 @@ def upsert_sales(store: Store, delivery: DataFrame) -> Release:
     with scratch_scope(), store.draft() as draft:
         offered = materialize(latest(delivery.select(*FEED_FIELDS, *ARRIVAL_ORDER), ["sale_id"]))
         contested = materialize(
-            draft.table(CURRENT_SALES, if_absent=offered.schema)
+            possible_matches(draft.table(CURRENT_SALES, if_absent=offered.schema), offered, ["sale_id"])
             .join(offered.select("sale_id", arrival.alias("offer")), "sale_id")
             .select("sale_id", "sale_date", (F.col("offer") > arrival).alias("replaced"))
         )
-        accepted = offered.join(contested.where("NOT replaced"), "sale_id", "left_anti")
-        replaced = contested.where("replaced")
+        accepted, replaced = offered, materialize(contested.where("replaced"))
+        if not (outdated := contested.where("NOT replaced")).isEmpty():
+            accepted = materialize(offered.join(outdated, "sale_id", "left_anti"))
 
         # A corrected date moves the sale, which changes the month it leaves as well.
         months = _months_of(union_all([accepted, replaced]))
         stored = draft.table(CURRENT_SALES, if_absent=offered.schema, parts=months)
         contents = stored.join(replaced, "sale_id", "left_anti").unionByName(accepted)
-        draft.replace_parts(CURRENT_SALES, with_sale_month(contents), SALE_MONTH, months)
+        _replace_months(draft, CURRENT_SALES, contents, months + _months_of(stored))
         return draft.commit()
 
 
