@@ -83,3 +83,11 @@ def test_a_merge_shuffles_only_the_small_months_before_writing(spark, store, as_
     large, small = (release.table(merges.CURRENT_SALES, parts=[month]) for month in ("2023-01", "1999-01"))
     assert (large.count(), small.count()) == (496, 4)
     assert len(large.inputFiles()) > len(small.inputFiles()) == 1
+
+
+def test_a_large_month_is_reloaded_without_being_gathered(spark, store, as_if_large):
+    for numbers in (range(40), range(30, 50)):
+        feed = make_feed(spark, *({"sale_id": str(number)} for number in numbers), first_row=numbers[0])
+        sales = merges.reload_months(store, valid_sales(feed)).table(merges.SALES)
+        assert len(sales.inputFiles()) > 1
+    assert values_of(sales, "row_no") == list(range(50))

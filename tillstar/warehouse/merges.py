@@ -53,9 +53,8 @@ def unseen_sales(release: Release, sales: DataFrame) -> DataFrame:
     if not release.folders(SALES):
         return sales
     stored = release.table(SALES, parts=_months_of(sales)).select(*FEED_FIELDS)
-    # Narrowing the stored side first lets Spark broadcast a small delivery instead of shuffling the history.
-    resent = join_null_safe(stored, sales.select(*FEED_FIELDS), FEED_FIELDS, "left_semi")
-    return materialize(join_null_safe(sales, resent, FEED_FIELDS, "left_anti"))
+    # However large the history is, only the stored sales that may have been resent are shuffled.
+    return materialize(join_null_safe(sales, possible_matches(stored, sales, FEED_FIELDS), FEED_FIELDS, "left_anti"))
 
 
 def reload_months(store: Store, sales: DataFrame) -> Release:
@@ -63,8 +62,8 @@ def reload_months(store: Store, sales: DataFrame) -> Release:
     with scratch_scope(), store.draft() as draft:
         added = unseen_sales(draft, sales)
         months = _months_of(added)
-        contents = draft.table(SALES, if_absent=added.schema, parts=months).unionByName(added)
-        draft.replace_parts(SALES, with_sale_month(contents), SALE_MONTH, months)
+        stored = draft.table(SALES, if_absent=added.schema, parts=months)
+        _replace_months(draft, SALES, stored.unionByName(added), months + _months_of(stored))
         return draft.commit()
 
 
