@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import HEADER, arrow_table, feed_rows, make_feed, make_star, rows_of, values_of
+from tillstar.operators.cleaning import sound_rows
 from tillstar.operators.constraints import broken_constraints
 from tillstar.schema import FACTS, FEED_SCHEMA
 from tillstar.sources.store import Draft, Release
 from tillstar.streaming import buckets, ingest, reports, sink
 from tillstar.streaming.playback import play_table
 from tillstar.streaming.sink import STATE_SETTINGS
-from tillstar.warehouse.loads import quarantine_summary
+from tillstar.warehouse.loads import additions_to, quarantine_summary
 from tillstar.warehouse.merges import SALES, compact
 
 
@@ -182,3 +183,11 @@ def test_the_folders_of_batches_are_merged_like_the_digits_of_a_counter(spark, s
         sink.append_batch(draft, "rows", spark.range(batch, batch + 1))
         folders.append(len(draft.folders("rows")))
     assert folders == [1, 1, 2, 1, 2, 2, 3, 1] and values_of(draft.table("rows"), "id") == list(range(8))
+
+
+def test_a_batch_is_numbered_and_keyed_without_the_text_of_its_members(spark, store, as_if_large, shuffles):
+    batch = sound_rows(make_feed(spark, {}, {"product_id": "11"}, {"sale_id": "2"}))
+    with store.draft() as draft:
+        added = additions_to(draft, ingest.traced_star(draft), batch)
+        assert rows_of(added.facts, "sale_id", "product_id") == [(1, 1), (2, 2), (3, 1)]
+    assert shuffles and not any({"price", "product_name"} <= columns for columns in shuffles)
