@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import make_docs, odd_documents, prose, records
 from tests.support import rows_of
-from tillstar.llm import anchors, suffixes
+from tillstar.llm import anchors, repeats, suffixes
 from tillstar.llm.anchors import Anchoring
 from tillstar.llm.jobs import repeated_passages
 from tillstar.llm.repeats import remove_repeats
@@ -98,3 +98,16 @@ def test_odd_rows_agree_with_brute_force(spark, odd_corpus):
         for doc_id, text, (spans, kept) in zip(ids, texts, without_repeats(texts, 200))
     ]
     assert Counter(rows_of(repeated_passages(spark, odd_corpus))) == Counter(expected)
+
+
+def test_a_copy_of_a_common_run_gets_its_passages_rather_than_every_window(spark, monkeypatch):
+    tables, look_up = [], repeats.look_up
+
+    def recording(rows, lookup, spread_by):
+        tables.append(lookup.table)
+        return look_up(rows, lookup, spread_by=spread_by)
+
+    monkeypatch.setattr(repeats, "look_up", recording)
+    found = remove_repeats(make_docs(spark, enumerate([prose("passage", 20)] * 5)), 30, runs_per_anchor=3)
+    assert rows_of(found, "kept") == [(b"",)] * 5
+    assert set(Counter(rows_of(tables[-1], "run")).values()) == {1}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.anchors import RUN_SCHEMA, SPAN_SCHEMA, Anchoring
@@ -71,13 +71,26 @@ def _repeated_spans(texts: DataFrame, anchoring: Anchoring, runs_per_anchor: int
         inner = _repeated_spans(store(distinct), Anchoring(anchoring.window, anchoring.window), runs_per_anchor)
     else:
         inner = _sort_suffixes(distinct, anchoring)
-    in_runs = Lookup(store(inner.toDF("run", "start_in_run", "end_in_run").distinct()), ["run"])
+    in_runs = Lookup(store(_merged(inner).toDF("run", "start_in_run", "end_in_run")), ["run"])
     in_texts = look_up(crowd.select("key", "start", "run"), in_runs, spread_by=F.struct("key", "start"))
     return _sort_suffixes(runs.where("crowded IS NULL").drop("crowded"), anchoring).union(
         in_texts.selectExpr("key", "start + start_in_run", "start + end_in_run")
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join each run's spans where they touch, so that a copy of the run gets one row per passage, not per window."""
+    in_run = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reached)
+        .withColumn("passage", F.count_if("opens").over(in_run))
+        .groupBy("key", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
+    )
+
+
 def _runs_with_shared_anchors(texts: DataFrame, anchoring: Anchoring, most_runs: int) -> tuple[DataFrame, DataFrame]:
     """The runs whose anchor occurs more than once, and the anchors that occur more than ``most_runs`` times."""
     # Should two texts share this short name, each would merely offer a few runs more than it has to.
